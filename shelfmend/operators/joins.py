@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup (in rows) that is shipped whole to every executor. Above it the
+# join is left to the planner: a shuffle join, which adaptive execution may still
+# turn into a broadcast from runtime sizes, or split where one key is hot.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``lookup`` for broadcast when it has at most ``max_rows`` rows.
+
+    Counting runs the lookup's plan, so pass a stored (materialized) lookup.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
