@@ -122,6 +122,8 @@ def rank_within_groups(
     carry_df = df.sparkSession.createDataFrame(carries, f"_part int, _carry_key {key_type}, _carry long")
     shifted = local.join(F.broadcast(carry_df), _PART, "left").withColumn(
         rank_col,
-        F.when(group.eqNullSafe(F.col("_carry_key")), F.col(rank_col) + F.col("_carry")).otherwise(F.col(rank_col)),
+        F.when(
+            F.col("_carry").isNotNull() & group.eqNullSafe(F.col("_carry_key")), F.col(rank_col) + F.col("_carry")
+        ).otherwise(F.col(rank_col)),
     )
     return shifted.drop(_PART, _POS, "_carry_key", "_carry")
