@@ -13,15 +13,13 @@ lowest id), repoint book links to it, delete the others and keep two audit table
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pathlib import PurePath
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmend.operators import keys as K
 from shelfmend.operators import merge as M
 from shelfmend.session import materialize
-from shelfmend.sources.catalog import JdbcSource, read_table
+from shelfmend.sources.catalog import JdbcSource, join_path, read_table
 from shelfmend.sources.sinks import write_audit, write_table
 
 Source = str | JdbcSource
@@ -329,7 +327,7 @@ def run_author_merge(
     ``authors_main`` audit tables. Returns the path of each output.
     """
     result = _merged(spark, source, split_initials=split_initials)
-    out = {name: str(PurePath(target_dir) / name) for name in
+    out = {name: join_path(target_dir, name) for name in
            ("authors", "author_book", "authors_map", "authors_duplicates", "authors_main")}
     write_table(result.entities.drop("normalized_name"), out["authors"])
     write_table(result.links, out["author_book"])

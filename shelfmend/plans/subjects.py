@@ -10,8 +10,6 @@ Each public function takes ``(spark, catalog)`` and returns a DataFrame;
 from __future__ import annotations
 
 from dataclasses import dataclass
-from pathlib import PurePath
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from shelfmend.operators import merge as M
 from shelfmend.operators import split as S
 from shelfmend.operators.keys import with_match_key
 from shelfmend.session import materialize
-from shelfmend.sources.catalog import JdbcSource, read_table
+from shelfmend.sources.catalog import JdbcSource, join_path, read_table
 from shelfmend.sources.sinks import write_audit, write_table
 
 Source = str | JdbcSource
@@ -284,7 +282,7 @@ def top_subjects_by_links(spark: SparkSession, source: Source, top: int = 100) -
 def run_subject_job(spark: SparkSession, source: Source, target_dir: str, guard: bool = True) -> dict[str, str]:
     """Run the subject job and write ``subjects`` and ``book_subject`` under ``target_dir``."""
     job = _job(spark, source, guard=guard)
-    out = {name: str(PurePath(target_dir) / name) for name in ("subjects", "book_subject", "subject_id_map")}
+    out = {name: join_path(target_dir, name) for name in ("subjects", "book_subject", "subject_id_map")}
     write_table(job.labels, out["subjects"])
     write_table(job.links_out, out["book_subject"])
     write_table(job.cascade.id_map, out["subject_id_map"])
@@ -294,7 +292,7 @@ def run_subject_job(spark: SparkSession, source: Source, target_dir: str, guard:
 def run_subject_merge(spark: SparkSession, source: Source, target_dir: str) -> dict[str, str]:
     """Merge labels by key and write labels, repointed links and both audit tables."""
     result = merge_subjects_by_key(_subjects(spark, source), _links(spark, source))
-    out = {name: str(PurePath(target_dir) / name) for name in
+    out = {name: join_path(target_dir, name) for name in
            ("subjects", "book_subject", "subjects_duplicates", "subjects_main")}
     write_table(result.entities.drop("normalized_name"), out["subjects"])
     write_table(result.links, out["book_subject"])

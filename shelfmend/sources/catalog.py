@@ -10,8 +10,6 @@ id column.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from pathlib import PurePath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -71,9 +69,14 @@ class JdbcSource:
     partition_bounds: dict[str, tuple[str, int, int]] = field(default_factory=dict)
 
 
+def join_path(base: str, *parts: str) -> str:
+    """Join path parts with '/', keeping URI schemes such as ``hdfs://`` intact."""
+    return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
 def table_path(catalog_dir: str, table: str) -> str:
     """Location of a table in a catalog folder of Parquet files."""
-    return str(PurePath(catalog_dir) / f"{table}.parquet")
+    return join_path(catalog_dir, f"{table}.parquet")
 
 
 def read_table(spark: SparkSession, source: str | JdbcSource, table: str) -> DataFrame:
