@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None
+) -> DataFrame:
     """Mark ``lookup`` for broadcast when it has at most ``max_rows`` rows.
 
-    Counting runs the lookup's plan, so pass a stored (materialized) lookup.
+    Pass ``known_rows`` when the row count is already known; otherwise it is
+    counted, which runs the lookup's plan, so pass a stored (materialized) lookup.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    rows = known_rows if known_rows is not None else lookup.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(lookup)
     return lookup

@@ -39,28 +39,41 @@ def sort_into_ranges(df: DataFrame, order: Sequence[Column], num_partitions: int
 
     Each row gets ``_part`` (its range partition) and ``_pos`` (its place inside that
     partition, from 0). The explicit partition count keeps adaptive execution from
-    regrouping the ranges.
+    regrouping the ranges. The sorted rows are checkpointed: the per-partition
+    sizes and the numbering are two reads that must see the same partitions.
     """
     n = _partition_count(df, num_partitions)
-    ordered = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    ordered = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order), required=True)
     part = F.spark_partition_id()
     return ordered.withColumn(_PART, part).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
     )
 
 
+# Up to this many rows are numbered by one sorted task instead of range partitions.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def assign_sequential_ids(
     df: DataFrame,
     order: Sequence[Column],
     start: int,
     id_col: str = "id",
     num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``id_col`` = start + 1, start + 2, ... following ``order``.
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> tuple[DataFrame, int]:
+    """Add ``id_col`` = start + 1, start + 2, ... following ``order``; return it with the row count.
 
     ``order`` must be a total order over the rows, so the ids do not depend on how
-    the input is partitioned.
+    the input is partitioned. Small inputs (counted first) are sorted in a single
+    task, where a row's position is fixed by the order alone; larger ones are
+    range-partitioned and numbered with per-partition offsets.
     """
+    rows = df.count()
+    if rows <= single_task_rows:
+        single = df.repartition(1).sortWithinPartitions(*order)
+        numbered = single.withColumn(id_col, (F.lit(start) + F.monotonically_increasing_id() + F.lit(1)).cast("long"))
+        return numbered, rows
     ordered = sort_into_ranges(df, order, num_partitions)
     sizes = sorted(
         (row[_PART], row["n"]) for row in ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -74,7 +87,7 @@ def assign_sequential_ids(
     numbered = ordered.join(F.broadcast(offset_df), _PART).withColumn(
         id_col, (F.lit(start) + F.col("_offset") + F.col(_POS) + F.lit(1)).cast("long")
     )
-    return numbered.drop(_PART, _POS, "_offset")
+    return numbered.drop(_PART, _POS, "_offset"), running
 
 
 def rank_within_groups(

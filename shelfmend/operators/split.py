@@ -59,8 +59,8 @@ def resolve_pieces(pieces: DataFrame, labels: DataFrame) -> DataFrame:
     return pieces.join(lookup, "piece", "left")
 
 
-def add_missing_labels(resolved: DataFrame, mark: int) -> DataFrame:
-    """New labels (id, name) for non-empty pieces no label has.
+def add_missing_labels(resolved: DataFrame, mark: int) -> tuple[DataFrame, int]:
+    """New labels (id, name) for non-empty pieces no label has, and how many there are.
 
     Ids are ``mark + 1, mark + 2, ...`` in order of the first (compound id,
     position) where each name occurs, so they do not depend on partitioning.
@@ -70,10 +70,10 @@ def add_missing_labels(resolved: DataFrame, mark: int) -> DataFrame:
         .groupBy(F.col("piece").alias("name"))
         .agg(F.min(F.struct("compound_id", "position")).alias("_first"))
     )
-    ordered = assign_sequential_ids(
+    ordered, count = assign_sequential_ids(
         missing, [F.col("_first.compound_id"), F.col("_first.position")], start=mark, id_col="id"
     )
-    return ordered.select("id", "name")
+    return ordered.select("id", "name"), count
 
 
 @dataclass(frozen=True)
@@ -90,15 +90,17 @@ class SplitPass:
 
 
 def split_pass(labels: DataFrame, separator: str, mark: int) -> SplitPass:
-    """Split every label on ``separator`` (see the module notes)."""
-    compounds = materialize(compound_labels(labels, separator).select("id", "name"))
-    resolved = materialize(resolve_pieces(explode_pieces(compounds, separator), labels))
-    new_labels = materialize(add_missing_labels(resolved, mark))
-    new_count = new_labels.count()
-    lookup_new = new_labels.select(F.col("name").alias("piece"), F.col("id").alias("_new_id"))
-    pieces = (
-        resolved.join(broadcast_if_small(lookup_new), "piece", "left")
-        .select(
+    """Split every label on ``separator`` (see the module notes).
+
+    The resolved pieces (with the ids of new labels) are stored once; the new
+    labels, the compound relation and the next label table are read from them.
+    """
+    compounds = compound_labels(labels, separator).select("id", "name")
+    resolved = resolve_pieces(explode_pieces(compounds, separator), labels)
+    numbered, new_count = add_missing_labels(resolved, mark)
+    lookup_new = numbered.select(F.col("name").alias("piece"), F.col("id").alias("_new_id"))
+    pieces = materialize(
+        resolved.join(broadcast_if_small(lookup_new, known_rows=new_count), "piece", "left").select(
             "compound_id",
             "position",
             "piece",
@@ -106,11 +108,10 @@ def split_pass(labels: DataFrame, separator: str, mark: int) -> SplitPass:
             F.col("_new_id").isNotNull().alias("is_new"),
         )
     )
-    pieces = materialize(pieces)
+    new_labels = pieces.filter(F.col("is_new")).select(F.col("subject_id").alias("id"), F.col("piece").alias("name"))
+    new_labels = new_labels.dropDuplicates(["id"])
     relation = compounds.select(F.col("id").alias("compound_id")).join(
-        pieces.filter(F.col("subject_id").isNotNull()).select(
-            "compound_id", F.col("subject_id").alias("piece_id")
-        ),
+        pieces.filter(F.col("subject_id").isNotNull()).select("compound_id", F.col("subject_id").alias("piece_id")),
         "compound_id",
         "left",
     )
@@ -146,9 +147,7 @@ def compose_id_map(id_map: DataFrame | None, step: SplitPass, input_ids: DataFra
         )
         fresh = fresh.unionByName(stays).unionByName(moved)
     combined = fresh.withColumn("copies", F.when(F.col("new_id").isNull(), F.lit(0)).otherwise(F.col("copies")))
-    return materialize(
-        combined.groupBy("old_id", "new_id").agg(F.sum("copies").cast("long").alias("copies"))
-    )
+    return materialize(combined.groupBy("old_id", "new_id").agg(F.sum("copies").cast("long").alias("copies")))
 
 
 def settle_id_map(id_map: DataFrame) -> DataFrame:
@@ -185,7 +184,7 @@ def split_labels(labels: DataFrame, separators=SEPARATORS, mark: int | None = No
         mark = step.mark
         id_map = compose_id_map(id_map, step, input_ids)
         passes.append(step)
-        maps.append(materialize(settle_id_map(id_map)))
+        maps.append(settle_id_map(id_map))
     return Cascade(current, passes, maps, mark)
 
 

@@ -59,14 +59,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+class CheckpointRequiredError(RuntimeError):
+    """Raised when a step needs stored rows but no shared checkpoint folder is set."""
+
+
+def materialize(df: DataFrame, required: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return the stored copy.
 
     Downstream stages then read the stored rows instead of recomputing the
     whole lineage, and a lost executor costs only the tasks after the cut.
-    Without a configured checkpoint folder the lineage is kept as is.
+    Without a configured checkpoint folder the lineage is kept as is, unless
+    ``required``: steps that number rows by their stored position need the rows
+    to be identical every time they are read, which only a checkpoint guarantees.
     """
     if checkpoint_dir(df.sparkSession) is None:
+        if required:
+            raise CheckpointRequiredError("set spark.checkpoint.dir to a folder shared by the cluster")
         log.warning("spark.checkpoint.dir is not set; keeping the full lineage")
         return df
     return df.checkpoint(eager=True)
