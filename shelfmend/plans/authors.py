@@ -341,3 +341,10 @@ def run_key_backfill(spark: SparkSession, source: Source, target: str) -> str:
     """Resume a key run and write the authors with their ``normalized_name`` keys."""
     write_table(K.backfill_match_key(_authors(spark, source)), target)
     return target
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standard SQL over the table named authors, for the query SQL can state exactly
+# (match keys need Unicode normalization that SQL engines do not share).
+
+UNKEYED_AUTHORS_SQL = "SELECT id, name FROM authors WHERE normalized_name IS NULL"

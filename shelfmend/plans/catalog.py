@@ -139,3 +139,89 @@ def catalog_snapshot(spark: SparkSession, source: Source) -> DataFrame:
             raise ValueError(f"set {SNAPSHOT_DIR_CONF} or spark.checkpoint.dir to a shared folder")
         base = join_path(shared, "snapshots")
     return snapshot_catalog(spark, source, join_path(base, uuid.uuid4().hex))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standard SQL over tables named authors, author_book, subjects and book_subject,
+# stating what the reports above return.
+
+ORPHAN_LINKS_SQL = """
+SELECT 'author_book' AS link_table, l.author_id AS target_id, count(*) AS n_rows,
+       count(DISTINCT l.book_id) AS n_books
+FROM author_book l
+WHERE l.author_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM authors a WHERE a.id = l.author_id)
+GROUP BY l.author_id
+UNION ALL
+SELECT 'book_subject', l.subject_id, count(*), count(DISTINCT l.book_id)
+FROM book_subject l
+WHERE l.subject_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM subjects s WHERE s.id = l.subject_id)
+GROUP BY l.subject_id
+"""
+
+LINK_QUARANTINE_SQL = """
+WITH tagged AS (
+  SELECT 'author_book' AS link_table, book_id, author_id AS target,
+         CASE WHEN book_id IS NULL THEN 'null_book'
+              WHEN author_id IS NULL THEN 'null_target'
+              WHEN NOT EXISTS (SELECT 1 FROM authors a WHERE a.id = l.author_id) THEN 'orphan' END AS reason
+  FROM author_book l
+  UNION ALL
+  SELECT 'book_subject', book_id, subject_id,
+         CASE WHEN book_id IS NULL THEN 'null_book'
+              WHEN subject_id IS NULL THEN 'null_target'
+              WHEN NOT EXISTS (SELECT 1 FROM subjects s WHERE s.id = l.subject_id) THEN 'orphan' END
+  FROM book_subject l
+), pairs AS (
+  SELECT link_table, reason, count(*) AS n_pairs
+  FROM (SELECT DISTINCT link_table, reason, book_id, target FROM tagged WHERE reason IS NOT NULL) d
+  GROUP BY link_table, reason
+)
+SELECT t.link_table, t.reason, count(*) AS n_rows, any_value(p.n_pairs) AS n_pairs
+FROM tagged t JOIN pairs p ON p.link_table = t.link_table AND p.reason = t.reason
+GROUP BY t.link_table, t.reason
+"""
+
+CATALOG_PROFILE_SQL = """
+SELECT
+  (SELECT count(*) FROM authors) AS authors_rows,
+  (SELECT count(*) FROM authors WHERE name IS NULL) AS authors_null_name,
+  (SELECT count(*) FROM subjects) AS subjects_rows,
+  (SELECT count(*) FROM subjects
+    WHERE strpos(name, '--') > 0 OR strpos(name, '->') > 0 OR strpos(name, ' / ') > 0) AS subject_compounds,
+  (SELECT count(*) FROM author_book) AS author_links,
+  (SELECT count(*) FROM book_subject) AS subject_links,
+  (SELECT count(*) FROM author_book)
+    - (SELECT count(*) FROM (SELECT DISTINCT author_id, book_id FROM author_book) d) AS author_link_repeats,
+  (SELECT count(*) FROM book_subject)
+    - (SELECT count(*) FROM (SELECT DISTINCT book_id, subject_id FROM book_subject) d) AS subject_link_repeats,
+  (SELECT count(*) FROM author_book l WHERE author_id IS NOT NULL
+     AND NOT EXISTS (SELECT 1 FROM authors a WHERE a.id = l.author_id)) AS author_link_orphans,
+  (SELECT count(*) FROM book_subject l WHERE subject_id IS NOT NULL
+     AND NOT EXISTS (SELECT 1 FROM subjects s WHERE s.id = l.subject_id)) AS subject_link_orphans,
+  (SELECT count(DISTINCT book_id) FROM (
+     SELECT book_id FROM author_book UNION ALL SELECT book_id FROM book_subject) b) AS books,
+  CAST(COALESCE(
+    (SELECT max(n) FROM (SELECT count(*) AS n FROM book_subject WHERE subject_id IS NOT NULL GROUP BY subject_id) c)
+      / NULLIF((SELECT count(*) FROM book_subject), 0), 0) AS DOUBLE) AS top_subject_share
+"""
+
+BOOK_LINK_PROFILE_SQL = """
+SELECT book_id,
+       CAST(sum(a) AS BIGINT) AS author_links, count(DISTINCT author_id) AS authors,
+       CAST(sum(s) AS BIGINT) AS subject_links, count(DISTINCT subject_id) AS subjects
+FROM (
+  SELECT book_id, author_id, CAST(NULL AS BIGINT) AS subject_id, 1 AS a, 0 AS s FROM author_book
+  UNION ALL
+  SELECT book_id, CAST(NULL AS BIGINT), subject_id, 0, 1 FROM book_subject
+) l
+WHERE book_id IS NOT NULL
+GROUP BY book_id
+"""
+
+TOP_SUBJECT_IDS_SQL = """
+SELECT subject_id, count(*) AS est_count
+FROM book_subject WHERE subject_id IS NOT NULL
+GROUP BY subject_id
+ORDER BY est_count DESC, subject_id
+LIMIT 20
+"""

@@ -299,3 +299,90 @@ def run_subject_merge(spark: SparkSession, source: Source, target_dir: str) -> d
     write_audit(result.duplicates, out["subjects_duplicates"])
     write_audit(result.survivors, out["subjects_main"])
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standard SQL over tables named subjects and book_subject, stating what the
+# queries above return. Tests run them in an embedded SQL engine and compare.
+
+_TRIM_PROPOSAL = "CASE WHEN name LIKE ' %' OR name LIKE '% ' THEN trim(name, ' ') END"
+_CAPITALIZE_PROPOSAL = (
+    "CASE WHEN regexp_matches(name, '^[a-z]') THEN upper(substr(name, 1, 1)) || substr(name, 2) END"
+)
+_STRIP_PERIOD_PROPOSAL = "CASE WHEN name LIKE '%.' THEN substr(name, 1, length(name) - 1) END"
+
+
+def _guarded_step_sql(source: str, proposal: str) -> str:
+    """One guarded rename over the relation ``source`` (id, name)."""
+    return f"""
+    SELECT s.id, COALESCE(w.proposed, s.name) AS name
+    FROM {source} s
+    LEFT JOIN (
+      SELECT min(id) AS id, proposed FROM (
+        SELECT id, {proposal} AS proposed FROM {source}
+      ) p
+      WHERE proposed IS NOT NULL
+        AND proposed NOT IN (SELECT name FROM {source} WHERE name IS NOT NULL)
+      GROUP BY proposed
+    ) w ON w.id = s.id"""
+
+
+def _unguarded_step_sql(source: str, proposal: str) -> str:
+    return f"SELECT id, COALESCE({proposal}, name) AS name FROM {source}"
+
+
+SUBJECT_TRIM_SQL = _guarded_step_sql("subjects", _TRIM_PROPOSAL)
+SUBJECT_CAPITALIZE_SQL = _guarded_step_sql("subjects", _CAPITALIZE_PROPOSAL)
+SUBJECT_STRIP_PERIOD_SQL = _guarded_step_sql("subjects", _STRIP_PERIOD_PROPOSAL)
+
+SUBJECT_CLEAN_SQL = f"""
+WITH trimmed AS ({_guarded_step_sql("subjects", _TRIM_PROPOSAL)}),
+capitalized AS ({_guarded_step_sql("trimmed", _CAPITALIZE_PROPOSAL)})
+{_guarded_step_sql("capitalized", _STRIP_PERIOD_PROPOSAL)}
+"""
+
+SUBJECT_CLEAN_UNGUARDED_SQL = f"""
+WITH trimmed AS ({_unguarded_step_sql("subjects", _TRIM_PROPOSAL)}),
+capitalized AS ({_unguarded_step_sql("trimmed", _CAPITALIZE_PROPOSAL)})
+{_unguarded_step_sql("capitalized", _STRIP_PERIOD_PROPOSAL)}
+"""
+
+
+def _skipped_sql(step: str, source: str, proposal: str) -> str:
+    return f"""
+    SELECT '{step}' AS step, id, name, proposed AS proposed_name FROM (
+      SELECT id, name, {proposal} AS proposed,
+             row_number() OVER (PARTITION BY {proposal} ORDER BY id) AS pick,
+             {proposal} IN (SELECT name FROM {source} WHERE name IS NOT NULL) AS taken
+      FROM {source}
+    ) p
+    WHERE proposed IS NOT NULL AND (taken OR pick > 1)"""
+
+
+SUBJECT_CLEAN_COLLISIONS_SQL = f"""
+WITH trimmed AS ({_guarded_step_sql("subjects", _TRIM_PROPOSAL)}),
+capitalized AS ({_guarded_step_sql("trimmed", _CAPITALIZE_PROPOSAL)})
+{_skipped_sql("trim", "subjects", _TRIM_PROPOSAL)}
+UNION ALL {_skipped_sql("capitalize", "trimmed", _CAPITALIZE_PROPOSAL)}
+UNION ALL {_skipped_sql("strip_period", "capitalized", _STRIP_PERIOD_PROPOSAL)}
+"""
+
+COMPOUND_SUBJECTS_SQL = """
+SELECT t.separator, s.id, s.name
+FROM subjects s, (VALUES ('--'), ('->'), (' / ')) AS t(separator)
+WHERE strpos(s.name, t.separator) > 0
+"""
+
+SUBJECT_LINK_COUNTS_SQL = """
+SELECT s.id, s.name, COALESCE(c.n, 0) AS link_count
+FROM subjects s
+LEFT JOIN (
+  SELECT subject_id, count(*) AS n FROM book_subject WHERE subject_id IS NOT NULL GROUP BY subject_id
+) c ON c.subject_id = s.id
+"""
+
+TOP_SUBJECTS_BY_LINKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY link_count DESC, id) AS INTEGER) AS rank, id, name, link_count
+FROM ({SUBJECT_LINK_COUNTS_SQL}) c
+QUALIFY rank <= 100
+"""
