@@ -314,6 +314,52 @@ def author_merge_until_stable(spark: SparkSession, source: Source) -> DataFrame:
     return result.authors.select(*AUTHOR_OUTPUT).withColumn("rounds", F.lit(result.rounds).cast("int"))
 
 
+# ---------------------------------------------------------------- incremental merge
+
+
+@dataclass(frozen=True)
+class UpsertResult:
+    authors: DataFrame  # the catalog after the batch is merged in, input columns
+    links: DataFrame  # catalog and batch links, repointed
+    merge_map: DataFrame  # duplicate_id -> main_author_id for this batch
+    survivors: DataFrame  # survivor of every group the batch touched
+
+
+def upsert_merge(
+    catalog_authors: DataFrame,
+    catalog_links: DataFrame,
+    batch_authors: DataFrame,
+    batch_links: DataFrame,
+    split_initials: bool = False,
+) -> UpsertResult:
+    """Merge a new batch of authors and links into a catalog that was already merged.
+
+    Only keys that the batch brings are regrouped: catalog authors holding one of
+    them and the batch authors are ranked together by their links in the catalog
+    plus the batch (a batch author may take over as survivor), the others merge
+    into the survivor, and all links are repointed. Groups the batch does not
+    touch were settled by the earlier merge and are left alone, so the work grows
+    with the batch and the touched groups, plus one pass over the links.
+    Stored keys in either table are kept; missing ones are computed.
+    """
+    columns = catalog_authors.columns
+    keyed_catalog = K.backfill_match_key(catalog_authors, split_initials=split_initials)
+    keyed_batch = materialize(K.backfill_match_key(batch_authors.select(*columns), split_initials=split_initials))
+    touched = keyed_batch.filter(F.col("normalized_name").isNotNull()).select("normalized_name").distinct()
+    affected = keyed_catalog.join(touched, "normalized_name", "left_semi")
+    candidates = materialize(affected.unionByName(keyed_batch))
+    links = catalog_links.unionByName(batch_links)
+    result = M.merge_by_key(candidates, links)
+    remaining = catalog_authors.unionByName(batch_authors.select(*columns))
+    remaining = M.drop_merged(remaining, result.merge_map)
+    return UpsertResult(
+        authors=remaining,
+        links=M.repoint_links(links, result.merge_map),
+        merge_map=result.merge_map,
+        survivors=result.survivors,
+    )
+
+
 # ---------------------------------------------------------------- the job with its writes
 
 
