@@ -26,7 +26,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,11 +70,28 @@ def sorted_words(col: Column) -> Column:
     return F.array_join(F.sort_array(words), " ")
 
 
-def match_key(name: Column, split_initials: bool = False) -> Column:
-    """The match key of ``name``; NULL for a NULL name, ``""`` for a name with no words."""
+def folded_words(name: Column, split_initials: bool = False) -> Column:
+    """Steps 1-5: the sorted, space-joined words of ``name`` before compatibility folding."""
     text = name
     if split_initials:
         text = F.regexp_replace(text, GLUED_INITIALS, " ")
     text = F.lower(text)
     text = F.regexp_replace(text, "[^" + KEPT_CLASS + "]", " ")
-    return fold_compatibility(sorted_words(text))
+    return sorted_words(text)
+
+
+def match_key(name: Column, split_initials: bool = False) -> Column:
+    """The match key of ``name``; NULL for a NULL name, ``""`` for a name with no words."""
+    return fold_compatibility(folded_words(name, split_initials))
+
+
+def add_match_key(df: DataFrame, name: Column, key_col: str, split_initials: bool = False) -> DataFrame:
+    """Add ``key_col``, the match key of ``name``.
+
+    The words are computed in their own projection and folded in the next one, so
+    the regular expressions run once per row rather than once for the UDF input
+    and again for the ASCII fallback.
+    """
+    words = "_" + key_col + "_words"
+    staged = df.withColumn(words, folded_words(name, split_initials))
+    return staged.withColumn(key_col, fold_compatibility(F.col(words))).drop(words)

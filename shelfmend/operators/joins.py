@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Largest lookup (in rows) that is shipped whole to every executor. Above it the
 # join is left to the planner: a shuffle join, which adaptive execution may still
 # turn into a broadcast from runtime sizes, or split where one key is hot.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(

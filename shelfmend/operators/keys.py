@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmend.functions.match_key import match_key
+from shelfmend.functions.match_key import add_match_key
 
 
 def with_match_key(
@@ -15,7 +15,7 @@ def with_match_key(
     split_initials: bool = False,
 ) -> DataFrame:
     """Add ``key_col``, the match key of ``name_col``, to every row."""
-    return entities.withColumn(key_col, match_key(F.col(name_col), split_initials))
+    return add_match_key(entities, F.col(name_col), key_col, split_initials)
 
 
 def backfill_match_key(
@@ -34,7 +34,9 @@ def backfill_match_key(
         entities = entities.withColumn(key_col, F.lit(None).cast("string"))
     stored = F.col(key_col)
     pending_name = F.when(stored.isNull(), F.col(name_col))
-    return entities.withColumn(key_col, F.coalesce(stored, match_key(pending_name, split_initials)))
+    computed = "_" + key_col + "_computed"
+    keyed = add_match_key(entities, pending_name, computed, split_initials)
+    return keyed.withColumn(key_col, F.coalesce(stored, F.col(computed))).drop(computed)
 
 
 def unkeyed(entities: DataFrame, key_col: str = "normalized_name") -> DataFrame:
@@ -49,11 +51,11 @@ def stale_keys(
     id_col: str = "id",
 ) -> DataFrame:
     """Stored keys that differ (exactly) from the key the current name would get."""
-    computed = match_key(F.col(name_col))
-    return (
-        entities.filter(F.col(key_col).isNotNull())
-        .select(id_col, name_col, F.col(key_col).alias("stored_key"), computed.alias("computed_key"))
-        .filter(~F.col("stored_key").eqNullSafe(F.col("computed_key")))
+    stored = entities.filter(F.col(key_col).isNotNull()).select(
+        id_col, name_col, F.col(key_col).alias("stored_key")
+    )
+    return add_match_key(stored, F.col(name_col), "computed_key").filter(
+        ~F.col("stored_key").eqNullSafe(F.col("computed_key"))
     )
 
 
@@ -63,6 +65,6 @@ def name_issues(entities: DataFrame, name_col: str = "name", id_col: str = "id")
     A merge would fold all of the ``no_words`` rows into one entity, since they
     share the empty key.
     """
-    key = match_key(F.col(name_col))
-    issue = F.when(F.col(name_col).isNull(), F.lit("null_name")).when(key == F.lit(""), F.lit("no_words"))
-    return entities.select(id_col, name_col, issue.alias("issue")).filter(F.col("issue").isNotNull())
+    keyed = add_match_key(entities.select(id_col, name_col), F.col(name_col), "_key")
+    issue = F.when(F.col(name_col).isNull(), F.lit("null_name")).when(F.col("_key") == F.lit(""), F.lit("no_words"))
+    return keyed.select(id_col, name_col, issue.alias("issue")).filter(F.col("issue").isNotNull())

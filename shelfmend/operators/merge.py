@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmend.operators.joins import broadcast_if_small
 from shelfmend.operators.ranking import rank_within_groups
 from shelfmend.session import materialize
 
@@ -168,16 +169,19 @@ def merge_by_key(keyed: DataFrame, links: DataFrame, cols: MergeColumns = AUTHOR
     """Merge entities that already carry a key in ``cols.key``.
 
     The counted entities, the survivor choice and the merge map are each reused
-    several times, so they are stored once instead of being recomputed.
+    several times, so they are stored once instead of being recomputed. The
+    stored map is counted and broadcast when small, so the link table is
+    repointed where it lies instead of being shuffled on the entity id.
     """
     counted = materialize(link_counts(keyed, links, cols))
     choice = materialize(survivor_choice(counted, cols))
     mapping = materialize(merge_map(counted, choice, cols))
-    remaining = drop_merged(counted, mapping, cols).drop(cols.count)
+    lookup = broadcast_if_small(mapping)
+    remaining = drop_merged(counted, lookup, cols).drop(cols.count)
     return MergeResult(
         counted=counted,
         entities=remaining,
-        links=repoint_links(links, mapping, cols),
+        links=repoint_links(links, lookup, cols),
         duplicates=duplicate_groups(counted, cols),
         survivors=choice.select(cols.key, cols.main),
         merge_map=mapping,
