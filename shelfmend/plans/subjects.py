@@ -386,3 +386,12 @@ SELECT CAST(row_number() OVER (ORDER BY link_count DESC, id) AS INTEGER) AS rank
 FROM ({SUBJECT_LINK_COUNTS_SQL}) c
 QUALIFY rank <= 100
 """
+
+
+# ---------------------------------------------------------------- resuming a stopped split
+
+
+def resume_subject_split(labels: DataFrame, links: DataFrame, stopped_at: str = "--") -> tuple[DataFrame, DataFrame]:
+    """Finish a split that stopped during the ``stopped_at`` pass; return final labels and links."""
+    cascade = S.resume_split(labels, links, stopped_at=stopped_at)
+    return cascade.labels, S.relink(links, cascade.id_map)
