@@ -389,7 +389,7 @@ def run_key_backfill(spark: SparkSession, source: Source, target: str) -> str:
     return target
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Standard SQL over the table named authors, for the query SQL can state exactly
 # (match keys need Unicode normalization that SQL engines do not share).
 

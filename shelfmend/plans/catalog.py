@@ -141,7 +141,7 @@ def catalog_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     return snapshot_catalog(spark, source, join_path(base, uuid.uuid4().hex))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Standard SQL over tables named authors, author_book, subjects and book_subject,
 # stating what the reports above return.
 

@@ -301,7 +301,7 @@ def run_subject_merge(spark: SparkSession, source: Source, target_dir: str) -> d
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Standard SQL over tables named subjects and book_subject, stating what the
 # queries above return. Tests run them in an embedded SQL engine and compare.
 

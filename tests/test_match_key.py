@@ -57,7 +57,7 @@ def test_split_initials(spark):
 
 
 def brute_force_key(name: str) -> str:
-    """Reference model of the key written with Python string operations."""
+    """Model of the key written with plain Python string operations."""
     import regex
 
     text = name.lower()
