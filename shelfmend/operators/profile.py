@@ -1,9 +1,12 @@
 """Validating and profiling catalog tables.
 
 Link tables have no key and may repeat rows, hold NULLs or point at deleted
-entities. These reports find such rows without collecting anything: every count
-is an aggregation with map-side combining, and per-book figures come from one
-grouping over both link tables stacked together instead of a full outer join.
+entities. Every report here starts from one grouping of a link table by its
+(book, target) pair, with the row count of each pair and whether its target
+exists. Repeats, orphans, distinct books and distinct targets all derive from
+those pair counts, so each link table is scanned and shuffled once per report,
+partial aggregation combines repeated rows map-side, and no distinct aggregate
+(which would copy every row once per distinct column) is needed.
 """
 
 from __future__ import annotations
@@ -35,96 +38,123 @@ def one_row_report(parts: Sequence[DataFrame], columns: Sequence[tuple[str, str]
     return wide.select(*[F.coalesce(F.col(n), F.lit(0)).cast(t).alias(n) for n, t in columns])
 
 
-def _known(links: DataFrame, link_col: str, entities: DataFrame) -> DataFrame:
-    """Links with ``_known``: whether a non-NULL target exists among entity ids."""
+def link_pairs(links: DataFrame, link_col: str, entities: DataFrame | None = None) -> DataFrame:
+    """Each distinct (book_id, target) pair with its row count ``n`` (NULLs form pairs too).
+
+    With ``entities``, ``known`` tells whether a non-NULL target is an entity id.
+    The pairs are fewer than the rows where rows repeat, and the existence check
+    joins the pairs, not the raw rows.
+    """
+    pairs = links.groupBy("book_id", link_col).agg(F.count(F.lit(1)).alias("n"))
+    if entities is None:
+        return pairs
     ids = entities.select(F.col("id").alias("_id")).distinct().withColumn("_hit", F.lit(True))
-    joined = links.join(ids, links[link_col] == ids["_id"], "left")
-    return joined.withColumn("_known", F.coalesce(F.col("_hit"), F.lit(False))).drop("_id", "_hit")
+    joined = pairs.join(ids, pairs[link_col] == ids["_id"], "left")
+    return joined.withColumn("known", F.coalesce(F.col("_hit"), F.lit(False))).drop("_id", "_hit")
 
 
 def orphan_targets(links: DataFrame, link_col: str, entities: DataFrame, table: str) -> DataFrame:
     """Per target id that no entity has: link rows and distinct non-NULL books."""
-    orphans = _known(links.filter(F.col(link_col).isNotNull()), link_col, entities).filter(~F.col("_known"))
-    return orphans.groupBy(F.col(link_col).alias("target_id")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.col("book_id")).alias("n_books"),
+    pairs = link_pairs(links.filter(F.col(link_col).isNotNull()), link_col, entities).filter(~F.col("known"))
+    return pairs.groupBy(F.col(link_col).alias("target_id")).agg(
+        F.sum("n").cast("long").alias("n_rows"),
+        F.count("book_id").alias("n_books"),
     ).select(F.lit(table).alias("link_table"), "target_id", "n_rows", "n_books")
 
 
 def quarantine_reason(links: DataFrame, link_col: str, entities: DataFrame) -> DataFrame:
     """Links with ``reason``: null_book, null_target, orphan, or NULL for usable rows."""
-    tagged = _known(links, link_col, entities)
+    ids = entities.select(F.col("id").alias("_id")).distinct().withColumn("_hit", F.lit(True))
+    tagged = links.join(ids, links[link_col] == ids["_id"], "left")
     reason = (
         F.when(F.col("book_id").isNull(), F.lit("null_book"))
         .when(F.col(link_col).isNull(), F.lit("null_target"))
-        .when(~F.col("_known"), F.lit("orphan"))
+        .when(F.col("_hit").isNull(), F.lit("orphan"))
     )
-    return tagged.withColumn("reason", reason).drop("_known")
+    return tagged.withColumn("reason", reason).drop("_id", "_hit")
 
 
-def quarantine_counts(tagged: DataFrame, link_col: str, table: str) -> DataFrame:
+def quarantine_counts(links: DataFrame, link_col: str, entities: DataFrame, table: str) -> DataFrame:
     """Per reason: rows and distinct (book, target) pairs, NULLs comparing equal."""
+    reason = (
+        F.when(F.col("book_id").isNull(), F.lit("null_book"))
+        .when(F.col(link_col).isNull(), F.lit("null_target"))
+        .when(~F.col("known"), F.lit("orphan"))
+    )
+    pairs = link_pairs(links, link_col, entities).withColumn("reason", reason)
     return (
-        tagged.filter(F.col("reason").isNotNull())
+        pairs.filter(F.col("reason").isNotNull())
         .groupBy("reason")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(F.struct(F.col("book_id"), F.col(link_col))).alias("n_pairs"),
-        )
+        .agg(F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_pairs"))
         .select(F.lit(table).alias("link_table"), "reason", "n_rows", "n_pairs")
     )
 
 
 def book_link_profile(author_book: DataFrame, book_subject: DataFrame) -> DataFrame:
     """Per non-NULL book: author links, distinct authors, subject links, distinct subjects."""
-    stacked = author_book.select(
-        "book_id", F.col("author_id"), F.lit(None).cast("long").alias("subject_id"), F.lit(1).alias("_a"),
-        F.lit(0).alias("_s"),
-    ).unionByName(
-        book_subject.select(
-            "book_id", F.lit(None).cast("long").alias("author_id"), F.col("subject_id"), F.lit(0).alias("_a"),
-            F.lit(1).alias("_s"),
-        )
+
+    def per_book(links: DataFrame, link_col: str, rows: str, targets: str) -> DataFrame:
+        pairs = link_pairs(links.filter(F.col("book_id").isNotNull()), link_col)
+        return pairs.groupBy("book_id").agg(F.sum("n").cast("long").alias(rows), F.count(link_col).alias(targets))
+
+    zero = F.lit(0).cast("long")
+    authors = per_book(author_book, "author_id", "author_links", "authors").select(
+        "book_id", "author_links", "authors", zero.alias("subject_links"), zero.alias("subjects")
+    )
+    subjects = per_book(book_subject, "subject_id", "subject_links", "subjects").select(
+        "book_id", zero.alias("author_links"), zero.alias("authors"), "subject_links", "subjects"
     )
     return (
-        stacked.filter(F.col("book_id").isNotNull())
+        authors.unionByName(subjects)
         .groupBy("book_id")
-        .agg(
-            F.sum("_a").cast("long").alias("author_links"),
-            F.count_distinct("author_id").alias("authors"),
-            F.sum("_s").cast("long").alias("subject_links"),
-            F.count_distinct("subject_id").alias("subjects"),
-        )
+        .agg(*[F.sum(c).cast("long").alias(c) for c in ("author_links", "authors", "subject_links", "subjects")])
     )
 
 
+def _link_metrics(pairs: DataFrame, link_col: str, prefix: str) -> list[DataFrame]:
+    summary = pairs.agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.when(F.col(link_col).isNotNull() & ~F.col("known"), F.col("n")).otherwise(0)).alias("orphans"),
+    )
+    return [
+        summary.select(F.col("rows").cast("double").alias("value"), F.lit(f"{prefix}_links").alias("metric")),
+        summary.select(
+            (F.col("rows") - F.col("distinct_rows")).cast("double").alias("value"),
+            F.lit(f"{prefix}_link_repeats").alias("metric"),
+        ),
+        summary.select(F.col("orphans").cast("double").alias("value"), F.lit(f"{prefix}_link_orphans").alias("metric")),
+    ]
+
+
 def catalog_profile(authors: DataFrame, author_book: DataFrame, subjects: DataFrame, book_subject: DataFrame) -> DataFrame:
-    """One row profiling the raw catalog: sizes, NULLs, repeats, orphans, compounds, hot share."""
-    is_compound = None
+    """One row profiling the raw catalog: sizes, NULLs, repeats, orphans, compounds, hot share.
+
+    Each table is aggregated once; the link figures come from the pair counts.
+    """
+    is_compound = F.lit(False)
     for sep in SEPARATORS:
-        has = F.col("name").contains(sep)
-        is_compound = has if is_compound is None else (is_compound | has)
-    books = author_book.select("book_id").unionByName(book_subject.select("book_id")).filter(
-        F.col("book_id").isNotNull()
-    ).distinct()
-    per_subject = (
-        book_subject.filter(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(F.count(F.lit(1)).alias("n"))
+        is_compound = is_compound | F.coalesce(F.col("name").contains(sep), F.lit(False))
+    author_pairs = link_pairs(author_book, "author_id", authors)
+    subject_pairs = link_pairs(book_subject, "subject_id", subjects)
+    books = (
+        author_pairs.select("book_id")
+        .unionByName(subject_pairs.select("book_id"))
+        .filter(F.col("book_id").isNotNull())
+        .distinct()
     )
-    author_orphans = _known(author_book.filter(F.col("author_id").isNotNull()), "author_id", authors)
-    subject_orphans = _known(book_subject.filter(F.col("subject_id").isNotNull()), "subject_id", subjects)
+    per_subject = subject_pairs.filter(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(F.sum("n").alias("n"))
+    author_figures = authors.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("name").isNull()).alias("nulls"))
+    subject_figures = subjects.agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_compound).alias("compounds"))
     parts = [
-        metric(authors, "authors_rows", F.count(F.lit(1))),
-        metric(authors, "authors_null_name", F.count_if(F.col("name").isNull())),
-        metric(subjects, "subjects_rows", F.count(F.lit(1))),
-        metric(subjects, "subject_compounds", F.count_if(F.coalesce(is_compound, F.lit(False)))),
-        metric(author_book, "author_links", F.count(F.lit(1))),
-        metric(book_subject, "subject_links", F.count(F.lit(1))),
-        metric(author_book.distinct(), "author_link_repeats", -F.count(F.lit(1))),
-        metric(author_book, "author_link_repeats", F.count(F.lit(1))),
-        metric(book_subject.distinct(), "subject_link_repeats", -F.count(F.lit(1))),
-        metric(book_subject, "subject_link_repeats", F.count(F.lit(1))),
-        metric(author_orphans, "author_link_orphans", F.count_if(~F.col("_known"))),
-        metric(subject_orphans, "subject_link_orphans", F.count_if(~F.col("_known"))),
+        author_figures.select(F.col("rows").cast("double").alias("value"), F.lit("authors_rows").alias("metric")),
+        author_figures.select(F.col("nulls").cast("double").alias("value"), F.lit("authors_null_name").alias("metric")),
+        subject_figures.select(F.col("rows").cast("double").alias("value"), F.lit("subjects_rows").alias("metric")),
+        subject_figures.select(
+            F.col("compounds").cast("double").alias("value"), F.lit("subject_compounds").alias("metric")
+        ),
+        *_link_metrics(author_pairs, "author_id", "author"),
+        *_link_metrics(subject_pairs, "subject_id", "subject"),
         metric(books, "books", F.count(F.lit(1))),
         metric(per_subject, "top_subject_share", F.coalesce(F.max("n"), F.lit(0))),
     ]
@@ -142,14 +172,8 @@ def catalog_profile(authors: DataFrame, author_book: DataFrame, subjects: DataFr
         ("books", "long"),
         ("top_subject_share", "double"),
     ]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    # Repeats are rows minus distinct rows: both halves are summed per metric.
-    summed = stacked.groupBy("metric").agg(F.sum("value").alias("value"))
-    report = one_row_report([summed], columns)
+    report = one_row_report(parts, columns)
     share = F.when(F.col("subject_links") > 0, F.col("top_subject_share") / F.col("subject_links")).otherwise(
         F.lit(0.0)
     )
     return report.withColumn("top_subject_share", share.cast("double"))
-

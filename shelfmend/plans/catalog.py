@@ -49,9 +49,13 @@ def _quarantine_tagged(spark: SparkSession, source: Source) -> dict[str, tuple[D
 
 def link_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Per link table and reason (null book, null target, orphan): rows and distinct pairs."""
-    tagged = _quarantine_tagged(spark, source)
-    parts = [P.quarantine_counts(df, col, table) for table, (df, col) in tagged.items()]
-    return parts[0].unionByName(parts[1])
+    authors = P.quarantine_counts(
+        _read(spark, source, "author_book"), "author_id", _read(spark, source, "authors"), "author_book"
+    )
+    subjects = P.quarantine_counts(
+        _read(spark, source, "book_subject"), "subject_id", _read(spark, source, "subjects"), "book_subject"
+    )
+    return authors.unionByName(subjects)
 
 
 class CountMismatchError(RuntimeError):
