@@ -170,12 +170,14 @@ def merge_by_key(keyed: DataFrame, links: DataFrame, cols: MergeColumns = AUTHOR
 
     The counted entities, the survivor choice and the merge map are each reused
     several times, so they are stored once instead of being recomputed. The
-    stored map is counted and broadcast when small, so the link table is
-    repointed where it lies instead of being shuffled on the entity id.
+    stored survivor table and map are counted and broadcast when small, so
+    entities are matched to survivors and links repointed where they lie,
+    instead of being shuffled on a key or id that may be hot. Larger ones use a
+    shuffle join, which adaptive execution splits where one key is skewed.
     """
     counted = materialize(link_counts(keyed, links, cols))
     choice = materialize(survivor_choice(counted, cols))
-    mapping = materialize(merge_map(counted, choice, cols))
+    mapping = materialize(merge_map(counted, broadcast_if_small(choice), cols))
     lookup = broadcast_if_small(mapping)
     remaining = drop_merged(counted, lookup, cols).drop(cols.count)
     return MergeResult(
