@@ -23,9 +23,11 @@ decomposed accent splits its word. Keying is therefore not idempotent.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +55,11 @@ def fold_compatibility_text(text: str | None) -> str | None:
     return "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
 
 
+# Ship this module's functions to the Python workers by value, so executors
+# whose path lacks the package (no --py-files) can still run the fold.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _fold_udf(texts: pd.Series) -> pd.Series:
     return texts.map(fold_compatibility_text, na_action="ignore")
