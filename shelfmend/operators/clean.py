@@ -4,9 +4,9 @@ Each cleaning step proposes a new name for some labels. With the guard on
 (catalogs whose label names must stay unique), a proposal is skipped when its
 new name is already the name of some label at the start of the step, and among
 equal proposals only the lowest id is applied. A skipped label is not merged;
-later steps still apply to it. The guard is a set of joins over the label table:
-one anti join against the distinct current names and one aggregation that keeps
-the lowest id per proposed name.
+later steps still apply to it. The guard is one aggregation over the current
+names and the proposed names together, grouped by name, followed by one join
+back to the labels on id.
 """
 
 from __future__ import annotations
@@ -44,15 +44,30 @@ def guarded_rename(
         F.col(id_col), F.col(name_col), propose(F.col(name_col)).alias("proposed_name")
     ).filter(F.col("proposed_name").isNotNull())
     if guard:
-        taken = labels.filter(F.col(name_col).isNotNull()).select(F.col(name_col).alias("proposed_name")).distinct()
-        free = proposals.join(taken, "proposed_name", "left_anti")
-        winners = free.groupBy("proposed_name").agg(F.min(id_col).alias(id_col))
+        # One grouping by name decides every proposal: a name held by some label
+        # is taken; otherwise the lowest id proposing it wins. The aggregates
+        # combine map-side, so a name claimed by many rows stays cheap.
+        id_type = labels.schema[id_col].dataType
+        claims = labels.filter(F.col(name_col).isNotNull()).select(
+            F.col(name_col).alias("_name"), F.lit(None).cast(id_type).alias("_claim"), F.lit(True).alias("_taken")
+        ).unionByName(
+            proposals.select(F.col("proposed_name").alias("_name"), F.col(id_col).alias("_claim"),
+                             F.lit(False).alias("_taken"))
+        )
+        winners = (
+            claims.groupBy("_name")
+            .agg(F.max("_taken").alias("_taken"), F.min("_claim").alias(id_col))
+            .filter(~F.col("_taken") & F.col(id_col).isNotNull())
+            .select(id_col, F.col("_name").alias("proposed_name"))
+        )
         applied = proposals.join(winners, [id_col, "proposed_name"], "left_semi")
         skipped = proposals.join(winners.select(id_col), id_col, "left_anti")
+        new_names = winners
     else:
         applied = proposals
         skipped = proposals.limit(0)
-    renamed = labels.join(applied.select(id_col, F.col("proposed_name").alias("_new")), id_col, "left")
+        new_names = proposals.select(id_col, "proposed_name")
+    renamed = labels.join(new_names.select(id_col, F.col("proposed_name").alias("_new")), id_col, "left")
     renamed = renamed.withColumn(name_col, F.coalesce(F.col("_new"), F.col(name_col))).select(*labels.columns)
     return RenameStep(step, renamed, applied, skipped)
 
