@@ -66,18 +66,25 @@ def link_counts(keyed: DataFrame, links: DataFrame, cols: MergeColumns = AUTHOR_
     )
 
 
-def duplicate_groups(keyed: DataFrame, cols: MergeColumns = AUTHOR_COLUMNS) -> DataFrame:
+def duplicate_groups(
+    keyed: DataFrame, cols: MergeColumns = AUTHOR_COLUMNS, groups: DataFrame | None = None
+) -> DataFrame:
     """Audit rows: every non-NULL key held by two or more entities, with their names.
 
     ``names`` joins the names in id order with ``|||``; NULL names are skipped,
-    equal names are all kept. NULL keys never appear.
+    equal names are all kept. NULL keys never appear. ``groups``, when given,
+    holds the keys already known to have two or more members (such as the
+    survivor choice); rows of other keys are dropped by a semi join before the
+    names are gathered, so single-member keys never reach the aggregation.
     """
     names = F.expr(
         f"listagg(`{cols.name}`, '{NAMES_SEPARATOR}') WITHIN GROUP (ORDER BY `{cols.id}`)"
     )
+    rows = keyed.filter(F.col(cols.key).isNotNull())
+    if groups is not None:
+        rows = rows.join(groups.select(cols.key), cols.key, "left_semi")
     return (
-        keyed.filter(F.col(cols.key).isNotNull())
-        .groupBy(cols.key)
+        rows.groupBy(cols.key)
         .agg(F.count(F.lit(1)).alias("_members"), names.alias("names"))
         .filter(F.col("_members") > 1)
         .select(cols.key, "names")
@@ -177,14 +184,15 @@ def merge_by_key(keyed: DataFrame, links: DataFrame, cols: MergeColumns = AUTHOR
     """
     counted = materialize(link_counts(keyed, links, cols))
     choice = materialize(survivor_choice(counted, cols))
-    mapping = materialize(merge_map(counted, broadcast_if_small(choice), cols))
+    chosen = broadcast_if_small(choice)
+    mapping = materialize(merge_map(counted, chosen, cols))
     lookup = broadcast_if_small(mapping)
     remaining = drop_merged(counted, lookup, cols).drop(cols.count)
     return MergeResult(
         counted=counted,
         entities=remaining,
         links=repoint_links(links, lookup, cols),
-        duplicates=duplicate_groups(counted, cols),
+        duplicates=duplicate_groups(counted, cols, groups=chosen),
         survivors=choice.select(cols.key, cols.main),
         merge_map=mapping,
         choice=choice,
