@@ -11,33 +11,12 @@ partial aggregation combines repeated rows map-side, and no distinct aggregate
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmend.functions.labels import SEPARATORS
 
 
-def metric(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """A one-row aggregate ``(metric, value)`` for ``one_row_report``."""
-    return df.agg(value.cast("double").alias("value")).withColumn("metric", F.lit(name))
-
-
-def one_row_report(parts: Sequence[DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Stack one-value aggregates and turn them into a single row, one column per metric.
-
-    ``columns`` lists (name, type) in output order. Stacking and pivoting keeps
-    every figure a lazy aggregate; no cross join of one-row tables is needed.
-    """
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    names = [n for n, _ in columns]
-    wide = stacked.groupBy().pivot("metric", names).agg(F.first("value"))
-    return wide.select(*[F.coalesce(F.col(n), F.lit(0)).cast(t).alias(n) for n, t in columns])
-
-
 def link_pairs(links: DataFrame, link_col: str, entities: DataFrame | None = None) -> DataFrame:
     """Each distinct (book_id, target) pair with its row count ``n`` (NULLs form pairs too).
 
@@ -111,53 +90,67 @@ def book_link_profile(author_book: DataFrame, book_subject: DataFrame) -> DataFr
     )
 
 
-def _link_metrics(pairs: DataFrame, link_col: str, prefix: str) -> list[DataFrame]:
-    summary = pairs.agg(
-        F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(F.col(link_col).isNotNull() & ~F.col("known"), F.col("n")).otherwise(0)).alias("orphans"),
-    )
+def _tagged(pairs: DataFrame, link_col: str, tag: str) -> DataFrame:
+    """Pair counts of one link table as (book_id, _table, n, _orphan)."""
+    orphan = F.col(link_col).isNotNull() & ~F.col("known")
+    return pairs.select("book_id", F.lit(tag).alias("_table"), "n", orphan.alias("_orphan"))
+
+
+def _per_table(tag: str) -> list[Column]:
+    """Per-book sums of one link table: its rows, distinct pairs and orphan rows."""
+    mine = F.col("_table") == F.lit(tag)
     return [
-        summary.select(F.col("rows").cast("double").alias("value"), F.lit(f"{prefix}_links").alias("metric")),
-        summary.select(
-            (F.col("rows") - F.col("distinct_rows")).cast("double").alias("value"),
-            F.lit(f"{prefix}_link_repeats").alias("metric"),
-        ),
-        summary.select(F.col("orphans").cast("double").alias("value"), F.lit(f"{prefix}_link_orphans").alias("metric")),
+        F.sum(F.when(mine, F.col("n")).otherwise(0)).alias(f"{tag}_links"),
+        F.count_if(mine).alias(f"_{tag}_pairs"),
+        F.sum(F.when(mine & F.col("_orphan"), F.col("n")).otherwise(0)).alias(f"{tag}_link_orphans"),
     ]
 
 
 def catalog_profile(authors: DataFrame, author_book: DataFrame, subjects: DataFrame, book_subject: DataFrame) -> DataFrame:
     """One row profiling the raw catalog: sizes, NULLs, repeats, orphans, compounds, hot share.
 
-    Each table is aggregated once; the link figures come from the pair counts.
+    Each dimension table is aggregated once. The pair counts of both link tables
+    are grouped by book in one shuffle: link rows, distinct pairs and orphan rows
+    are sums, so their totals over the per-book rows equal the totals over the
+    pairs, and the same per-book rows count the distinct books. The hottest
+    subject comes from one grouping of the subject pairs by subject id. The
+    four one-row results are stacked and pivoted into one row.
     """
     is_compound = F.lit(False)
     for sep in SEPARATORS:
         is_compound = is_compound | F.coalesce(F.col("name").contains(sep), F.lit(False))
     author_pairs = link_pairs(author_book, "author_id", authors)
     subject_pairs = link_pairs(book_subject, "subject_id", subjects)
-    books = (
-        author_pairs.select("book_id")
-        .unionByName(subject_pairs.select("book_id"))
-        .filter(F.col("book_id").isNotNull())
-        .distinct()
+    per_book = (
+        _tagged(author_pairs, "author_id", "author")
+        .unionByName(_tagged(subject_pairs, "subject_id", "subject"))
+        .groupBy("book_id")
+        .agg(*_per_table("author"), *_per_table("subject"))
+    )
+    links = per_book.agg(
+        F.count("book_id").alias("books"),
+        *[F.sum(c).alias(c) for t in ("author", "subject") for c in (f"{t}_links", f"_{t}_pairs", f"{t}_link_orphans")],
+    ).select(
+        "books",
+        "author_links",
+        "subject_links",
+        (F.col("author_links") - F.col("_author_pairs")).alias("author_link_repeats"),
+        (F.col("subject_links") - F.col("_subject_pairs")).alias("subject_link_repeats"),
+        "author_link_orphans",
+        "subject_link_orphans",
+    )
+    hottest = (
+        subject_pairs.filter(F.col("subject_id").isNotNull())
+        .groupBy("subject_id")
+        .agg(F.sum("n").alias("n"))
+        .agg(F.max("n").alias("top_subject_share"))
+    )
+    author_figures = authors.agg(
+        F.count(F.lit(1)).alias("authors_rows"), F.count_if(F.col("name").isNull()).alias("authors_null_name")
+    )
+    subject_figures = subjects.agg(
+        F.count(F.lit(1)).alias("subjects_rows"), F.count_if(is_compound).alias("subject_compounds")
     )
-    per_subject = subject_pairs.filter(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(F.sum("n").alias("n"))
-    author_figures = authors.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("name").isNull()).alias("nulls"))
-    subject_figures = subjects.agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_compound).alias("compounds"))
-    parts = [
-        author_figures.select(F.col("rows").cast("double").alias("value"), F.lit("authors_rows").alias("metric")),
-        author_figures.select(F.col("nulls").cast("double").alias("value"), F.lit("authors_null_name").alias("metric")),
-        subject_figures.select(F.col("rows").cast("double").alias("value"), F.lit("subjects_rows").alias("metric")),
-        subject_figures.select(
-            F.col("compounds").cast("double").alias("value"), F.lit("subject_compounds").alias("metric")
-        ),
-        *_link_metrics(author_pairs, "author_id", "author"),
-        *_link_metrics(subject_pairs, "subject_id", "subject"),
-        metric(books, "books", F.count(F.lit(1))),
-        metric(per_subject, "top_subject_share", F.coalesce(F.max("n"), F.lit(0))),
-    ]
     columns = [
         ("authors_rows", "long"),
         ("authors_null_name", "long"),
@@ -172,7 +165,15 @@ def catalog_profile(authors: DataFrame, author_book: DataFrame, subjects: DataFr
         ("books", "long"),
         ("top_subject_share", "double"),
     ]
-    report = one_row_report(parts, columns)
+    stacked = None
+    for part in (author_figures, subject_figures, links, hottest):
+        rows = part.select([F.col(c).cast("double").alias(c) for c in part.columns]).unpivot(
+            [], part.columns, "metric", "value"
+        )
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    names = [n for n, _ in columns]
+    wide = stacked.groupBy().pivot("metric", names).agg(F.first("value"))
+    report = wide.select(*[F.coalesce(F.col(n), F.lit(0)).cast(t).alias(n) for n, t in columns])
     share = F.when(F.col("subject_links") > 0, F.col("top_subject_share") / F.col("subject_links")).otherwise(
         F.lit(0.0)
     )
