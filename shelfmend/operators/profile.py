@@ -70,23 +70,27 @@ def quarantine_counts(links: DataFrame, link_col: str, entities: DataFrame, tabl
 
 
 def book_link_profile(author_book: DataFrame, book_subject: DataFrame) -> DataFrame:
-    """Per non-NULL book: author links, distinct authors, subject links, distinct subjects."""
-
-    def per_book(links: DataFrame, link_col: str, rows: str, targets: str) -> DataFrame:
-        pairs = link_pairs(links.filter(F.col("book_id").isNotNull()), link_col)
-        return pairs.groupBy("book_id").agg(F.sum("n").cast("long").alias(rows), F.count(link_col).alias(targets))
+    """Per non-NULL book: author links, distinct authors, subject links, distinct subjects.
 
+    The (book, target) pair counts of both tables are stacked and grouped by book
+    once: a pair adds its rows to the links and one to the distinct targets (when
+    the target is not NULL). Partial aggregation keeps a hot book cheap.
+    """
     zero = F.lit(0).cast("long")
-    authors = per_book(author_book, "author_id", "author_links", "authors").select(
-        "book_id", "author_links", "authors", zero.alias("subject_links"), zero.alias("subjects")
-    )
-    subjects = per_book(book_subject, "subject_id", "subject_links", "subjects").select(
-        "book_id", zero.alias("author_links"), zero.alias("authors"), "subject_links", "subjects"
+
+    def pair_rows(links: DataFrame, link_col: str, rows: str, targets: str) -> DataFrame:
+        pairs = link_pairs(links.filter(F.col("book_id").isNotNull()), link_col)
+        figures = {
+            "author_links": zero, "authors": zero, "subject_links": zero, "subjects": zero,
+            rows: F.col("n").cast("long"), targets: F.col(link_col).isNotNull().cast("long"),
+        }
+        return pairs.select("book_id", *[value.alias(name) for name, value in figures.items()])
+
+    stacked = pair_rows(author_book, "author_id", "author_links", "authors").unionByName(
+        pair_rows(book_subject, "subject_id", "subject_links", "subjects")
     )
-    return (
-        authors.unionByName(subjects)
-        .groupBy("book_id")
-        .agg(*[F.sum(c).cast("long").alias(c) for c in ("author_links", "authors", "subject_links", "subjects")])
+    return stacked.groupBy("book_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("author_links", "authors", "subject_links", "subjects")]
     )
 
 
