@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+import textwrap
 import unicodedata
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -100,3 +105,33 @@ def test_backfill_adds_missing_column(spark):
 @pytest.mark.parametrize("name", ["Anonymous", "ANONYMOUS", "anonymous "])
 def test_case_and_space_variants_share_a_key(spark, name):
     assert key_of_names(spark, [name]) == ["anonymous"]
+
+
+def test_keys_run_where_workers_lack_the_package(tmp_path):
+    """The accent fold runs in Python workers; they must not need the package on their path."""
+    repo = Path(__file__).resolve().parent.parent
+    script = tmp_path / "keys.py"
+    script.write_text(
+        textwrap.dedent(
+            f"""
+            import sys
+            sys.path.insert(0, {str(repo)!r})
+            from pyspark.sql import SparkSession
+            from shelfmend.operators.keys import with_match_key
+            spark = (
+                SparkSession.builder.master("local[2]")
+                .config("spark.ui.enabled", "false")
+                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+                .getOrCreate()
+            )
+            df = spark.createDataFrame([(1, "\u00c9mile Zola"), (2, "\ufb01ne Art")], "id long, name string")
+            print("|".join(r["match_key"] for r in with_match_key(df).orderBy("id").collect()))
+            """
+        )
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, str(script)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600
+    )
+    assert done.returncode == 0, done.stderr[-3000:]
+    assert done.stdout.strip().splitlines()[-1] == "zola emile|art fine"
