@@ -136,3 +136,19 @@ def test_summary_matches_job(spark, catalog):
     rerun = {r["seq"]: r for r in S.subject_job_rerun(spark, catalog).collect()}
     assert [rerun[i]["applied"] for i in (4, 5, 6)] == [0, 0, 0]
     assert all(rerun[i]["links_after"] == links for i in (4, 5, 6))
+
+
+def _scans_of(df, table):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count(f"/{table}.parquet]")
+
+
+def test_profiles_scan_each_link_table_at_most_twice(spark, data_root):
+    """Pruning must not split the shared pair counts into one copy per figure."""
+    folder = str(data_root / "sf0.001")
+    profile = K.catalog_profile(spark, folder)
+    books = K.book_link_profile(spark, folder)
+    assert _scans_of(profile, "author_book") == 1
+    assert 1 <= _scans_of(profile, "book_subject") <= 2
+    assert _scans_of(books, "author_book") == 1
+    assert _scans_of(books, "book_subject") == 1
