@@ -197,10 +197,9 @@ def job_summary(job: SubjectJob) -> DataFrame:
     id map, so the link table is aggregated once rather than rewritten per pass.
     """
     spark = job.links.sparkSession
-    per_label = materialize(
-        job.links.filter(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(F.count(F.lit(1)).alias("n"))
-    )
-    total = job.links.count()
+    counts = materialize(job.links.groupBy("subject_id").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    per_label = counts.filter(F.col("subject_id").isNotNull())
     rows = []
     for seq, step in enumerate(job.cleaned.steps, start=1):
         rows.append((seq, step.step, step.applied.count(), step.skipped.count(), None, total))
@@ -222,11 +221,13 @@ def subject_normalize_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def subject_job_rerun(spark: SparkSession, source: Source) -> DataFrame:
-    """Summary of a second run of the subject job over the first run's output."""
+    """Summary of a second run of the subject job over the first run's output.
+
+    The first run's labels are already stored by its last split pass; its links
+    are read once, by the summary's per-label count, so they are not stored.
+    """
     first = _job(spark, source)
-    labels = materialize(first.labels)
-    links = materialize(first.links_out)
-    second = normalize_labels(labels, links, mark=first.cascade.mark)
+    second = normalize_labels(first.labels, first.links_out, mark=first.cascade.mark)
     return job_summary(second)
 
 
