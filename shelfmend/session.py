@@ -8,12 +8,10 @@ with a reliable checkpoint in the folder the cluster names in
 
 from __future__ import annotations
 
-import logging
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
 # partition coalescing and skew-join splitting), UTC timestamps and Arrow
 # batches for the one vectorized UDF.
@@ -47,34 +45,34 @@ def build_session(
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the cluster, or None when none is set."""
-    found = spark.sparkContext.getCheckpointDir()
+class CheckpointRequiredError(RuntimeError):
+    """Raised when a step must store rows but no shared checkpoint folder is set."""
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for stored rows that the session names in ``spark.checkpoint.dir``.
+
+    A session in local mode without that setting gets a temporary folder. A cluster
+    must name a folder that all executors share.
+    """
+    context = spark.sparkContext
+    found = context.getCheckpointDir()
     if found:
         return found
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
-
-
-class CheckpointRequiredError(RuntimeError):
-    """Raised when a step needs stored rows but no shared checkpoint folder is set."""
+    if not configured:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise CheckpointRequiredError("set spark.checkpoint.dir to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="checkpoints-")
+    context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
 
 
-def materialize(df: DataFrame, required: bool = False) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return the stored copy.
 
     Downstream stages then read the stored rows instead of recomputing the
     whole lineage, and a lost executor costs only the tasks after the cut.
-    Without a configured checkpoint folder the lineage is kept as is, unless
-    ``required``: steps that number rows by their stored position need the rows
-    to be identical every time they are read, which only a checkpoint guarantees.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        if required:
-            raise CheckpointRequiredError("set spark.checkpoint.dir to a folder shared by the cluster")
-        log.warning("spark.checkpoint.dir is not set; keeping the full lineage")
-        return df
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
