@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
@@ -112,7 +112,8 @@ BASE_KINDS = (
     ),
     Kind(
         "card",
-        r"[0-9](?:[\x20-]?[0-9])++",
+        # Runs that can't hold 16 digits are not worth a match.
+        r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){15,}+",
         "",
         _card,
         0.7,
@@ -241,3 +242,24 @@ def redact(texts: DataFrame, text_col: str = "text") -> DataFrame:
     return found.select("row", new_text.alias("new")).select(
         *[F.col("new").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in texts.columns]
     )
+
+
+def span_digests(texts: DataFrame) -> DataFrame:
+    """``doc_id``, the number of spans of each base kind, a digest of the base spans, and all spans."""
+    found = find_spans(texts.select("doc_id", "text")).select("row.doc_id", "spans")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*[k.name for k in BASE_KINDS]))
+    return found.select(
+        "doc_id",
+        *[number(k.name) for k in BASE_KINDS],
+        F.sha2(spans_text(base), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"),
+    )
+
+
+def document_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents of ``folder``."""
+    return span_digests(spark.read.parquet(f"{folder}/documents.parquet"))

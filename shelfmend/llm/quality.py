@@ -18,7 +18,7 @@ verdicts; other columns are not used (``quality_verdicts``) or pass through unto
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmend.session import materialize
@@ -32,10 +32,10 @@ MOST_REPEATED = 0.5
 #: Transformed statistics that are compared within a group, and the least standard deviation
 #: that each is taken to have, so that groups of alike texts do not reject slight differences.
 FEATURES = {
-    "word_length": (F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)), 0.15),
-    "symbols": (F.sqrt(F.col("n_symbols") / (F.col("n_words") + 1)), 0.12),
-    "repeated_lines": (F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 1)), 0.15),
-    "repeated_words": (F.sqrt(F.col("n_repeat_words") / (F.col("n_words") + 1)), 0.12),
+    "word_length": ("ln((word_chars + 1) / (n_words + 1))", 0.15),
+    "symbols": ("sqrt(n_symbols / (n_words + 1))", 0.12),
+    "repeated_lines": ("sqrt(n_dup_lines / (n_lines + 1))", 0.15),
+    "repeated_words": ("sqrt(n_repeat_words / (n_words + 1))", 0.12),
 }
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 3
@@ -189,7 +189,7 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     judged = stats.withColumn("base_failed", failed).withColumn("grp", F.struct("lang", "source").cast("string"))
     rows = judged.where(~F.col("base_failed")).select(
-        "*", *[value.cast("double").alias(name) for name, (value, _) in FEATURES.items()]
+        "*", *[F.expr(value).cast("double").alias(name) for name, (value, _) in FEATURES.items()]
     )
     names = list(FEATURES)
     distance = _with_group(rows, group_estimates(rows, names)).select(
@@ -203,3 +203,8 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose ``doc_id`` has a kept row, with all their columns."""
     kept = quality_verdicts(documents).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics and verdicts of all documents in ``folder``."""
+    return quality_verdicts(spark.read.parquet(f"{folder}/documents.parquet"))
