@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmend.session import materialize
+from shelfmend.session import store
+
+
+#: Rounds that run as one job.
+ROUNDS = 4
 
 
 def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -17,20 +21,25 @@ def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
     """
     ends = components.select(F.col("id").alias("a"), F.col("comp").alias("x"))
     others = components.select(F.col("id").alias("b"), F.col("comp").alias("y"))
-    edges = materialize(links.join(ends, "a").join(others, "b").where("x <> y").select("x", "y").distinct())
+    edges = store(links.join(ends, "a").join(others, "b").where("x <> y").select("x", "y").distinct())
     turn = 0
     while not edges.isEmpty():
-        turn += 1
-        both = edges.unionByName(edges.select(F.col("y").alias("x"), F.col("x").alias("y")))
-
-        def first(c: str, turn: int = turn) -> Column:
-            return F.struct(F.xxhash64(F.lit(turn), c).alias("h"), F.col(c).alias("c"))
-
-        moves = materialize(both.groupBy("x").agg(F.min(first("y")).alias("m")).select("x", F.least("m", first("x"))["c"].alias("to")))
-        moved = moves.select(F.col("x").alias("comp"), "to")
-        components = materialize(components.join(moved, "comp", "left").select("id", F.coalesce("to", "comp").alias("comp")))
-        left, right = (moves.select(F.col("x").alias(c), F.col("to").alias(c + "2")) for c in ("x", "y"))
-        edges = materialize(
-            edges.join(left, "x").join(right, "y").where("x2 <> y2").select(F.col("x2").alias("x"), F.col("y2").alias("y")).distinct()
-        )
+        for turn in range(turn + 1, turn + 1 + ROUNDS):
+            moves = _moves(edges, turn)
+            moved = moves.select(F.col("x").alias("comp"), "to")
+            components = components.join(moved, "comp", "left").select("id", F.coalesce("to", "comp").alias("comp"))
+            left, right = (moves.select(F.col("x").alias(c), F.col("to").alias(c + "2")) for c in ("x", "y"))
+            ahead = edges.join(left, "x").join(right, "y").where("x2 <> y2")
+            edges = ahead.select(F.col("x2").alias("x"), F.col("y2").alias("y")).distinct()
+        edges, components = store(edges), store(components)
     return components
+
+
+def _moves(edges: DataFrame, turn: int) -> DataFrame:
+    """Where each component ``x`` that has links goes ``to`` in this round."""
+
+    def order(c: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(turn), c).alias("h"), F.col(c).alias("c"))
+
+    both = edges.unionByName(edges.select(F.col("y").alias("x"), F.col("x").alias("y")))
+    return both.groupBy("x").agg(F.min(order("y")).alias("m")).select("x", F.least("m", order("x"))["c"].alias("to"))

@@ -31,7 +31,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmend.session import materialize
+from shelfmend.session import store
 
 # Ship this module's functions to the Python workers by value (see functions.match_key).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -194,9 +194,9 @@ def mix_pieces(packed: DataFrame, slots: DataFrame, block_words: int = BLOCK_WOR
 
 def mixing_report(documents: DataFrame) -> DataFrame:
     """What the mix takes of every document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` words."""
-    sizes = materialize(document_sizes(documents))
-    sources = materialize(source_targets(sizes))
-    packed = materialize(pack(sizes, sources))
+    sizes = store(document_sizes(documents))
+    sources = store(source_targets(sizes))
+    packed = store(pack(sizes, sources))
     taken = mix_pieces(packed, draw_slots(sources)).groupBy("source_no", "first").agg(F.sum("words").alias("taken"))
     some = packed.where("size > 0").join(taken, ["source_no", "first"], "left")
     none = packed.where("size = 0").withColumn("taken", F.lit(0))
@@ -211,8 +211,8 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     ``text`` is cut to them and ``n_chars``, where there is such a column, follows; the other columns
     are those of the document.
     """
-    sizes = materialize(document_sizes(documents))
-    sources = materialize(source_targets(sizes))
+    sizes = store(document_sizes(documents))
+    sources = store(source_targets(sizes))
     pieces = mix_pieces(pack(sizes, sources), draw_slots(sources))
     wanted = pieces.groupBy("row_key").agg(F.collect_list(F.struct("begin", "words")).alias("pieces"))
     keyed = documents.select(_row_key(documents).alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])

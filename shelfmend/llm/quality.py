@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmend.session import materialize
+from shelfmend.session import store
 
 SPACE = r"\x20\x09-\x0D"
 SPACES = " \t\n\x0b\x0c\r"
@@ -173,11 +173,11 @@ def group_estimates(rows: DataFrame, names: list[str]) -> DataFrame:
     spread = [
         F.lit(FEATURES[a][1] ** 2 if a == b else 0.0).alias(f"c_{a}_{b}") for i, b in enumerate(names) for a in names[: i + 1]
     ]
-    groups = materialize(rows.groupBy("grp").agg(*start).select("*", *spread))
+    groups = store(rows.groupBy("grp").agg(*start).select("*", *spread))
     for _ in range(CONCENTRATION_STEPS):
         far = _with_group(rows, groups).select("grp", "doc_id", *names, _squared_distance(names).alias("far"))
         core = far.groupBy("grp").agg(F.percentile_approx("far", CORE_SHARE).alias("most"))
-        groups = materialize(
+        groups = store(
             _with_group(far, core).where(F.col("far") <= F.col("most")).groupBy("grp").agg(*_moments(names))
         )
     return groups
@@ -185,7 +185,7 @@ def group_estimates(rows: DataFrame, names: list[str]) -> DataFrame:
 
 def quality_verdicts(documents: DataFrame) -> DataFrame:
     """``text_statistics`` with ``base_failed``, ``distance`` (null if failed) and ``kept``."""
-    stats = materialize(text_statistics(documents))
+    stats = store(text_statistics(documents))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     judged = stats.withColumn("base_failed", failed).withColumn("grp", F.struct("lang", "source").cast("string"))
     rows = judged.where(~F.col("base_failed")).select(

@@ -31,7 +31,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmend.session import materialize
+from shelfmend.session import store
 
 # Ship this module's functions to the Python workers by value (see functions.match_key).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -271,7 +271,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that are left), ``n_bytes``, ``n_removed`` and ``n_spans``, the runs removed."""
     documents = documents.select("doc_id", "text")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    stretches = materialize(match_stretches(documents, 1 + total // FRAGMENT_BYTES))
+    stretches = store(match_stretches(documents, 1 + total // FRAGMENT_BYTES))
     found = stretches.where("starts IS NOT NULL").select("doc_id", "starts", "ends").unionByName(sort_suffixes(documents, stretches))
     ranges = found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
 

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmend.llm.components import merge_components
-from shelfmend.session import materialize
+from shelfmend.session import store
 
 # Ship this module's functions to the Python workers by value (see functions.match_key).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -252,7 +252,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     # Each set with the one that it most often meets as the lowest id among a shingle's sets.
     met = first.select("id", F.min("id").over(same).alias("other")).where("id <> other").groupBy("id", "other").count()
     pairs = met.groupBy("id").agg(F.max(F.struct("count", "other"))["other"].alias("b")).select(F.col("id").alias("a"), "b")
-    components = merge_components(materialize(sets.select("id", F.col("id").alias("comp"))), _similar(pairs, sets))
+    components = merge_components(store(sets.select("id", F.col("id").alias("comp"))), _similar(pairs, sets))
 
     # Each set with some member of another group, drawn anew for each shingle.
     drawn = F.struct("comp", F.xxhash64("id", "shingle").alias("h"), "id")
@@ -263,7 +263,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
 
     # Every two that share a shingle and are still apart. A shingle's largest group is on one side only.
     apart = in_groups(components).withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("shingle", "comp")))
-    apart = materialize(apart.withColumn("largest", F.max(F.struct("size", "comp")).over(same)["comp"]).drop("size"))
+    apart = store(apart.withColumn("largest", F.max(F.struct("size", "comp")).over(same)["comp"]).drop("size"))
     rest = apart.where("comp <> largest").select("shingle", F.col("id").alias("id2"), F.col("comp").alias("comp2"), F.col("n").alias("n2"))
     close = (F.col("comp") != F.col("comp2")) & (5 * F.least("n", "n2") >= 4 * F.greatest("n", "n2"))
     pairs = apart.join(rest, "shingle").where(close).select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
@@ -273,8 +273,8 @@ def link_sets(sets: DataFrame) -> DataFrame:
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id of the documents that links lead to."""
     documents = documents.select("doc_id", "text")
-    sets = materialize(document_sets(documents))
-    components = link_sets(materialize(comparable_sets(documents, sets)))
+    sets = store(document_sets(documents))
+    components = link_sets(store(comparable_sets(documents, sets)))
     lowest = sets.where("id IS NOT NULL").groupBy("id").agg(F.min("doc_id").alias("lowest"))
     groups = lowest.join(components, "id", "left").withColumn("comp", F.coalesce("comp", "id"))
     of_group = groups.groupBy("comp").agg(F.min("lowest").alias("component_id"))
