@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmend.llm.components import merge_components
+from shelfmend.llm.packing import lists, pack, unpack
 from shelfmend.session import store
 
 # Ship this module's functions to the Python workers by value (see functions.match_key).
@@ -42,7 +43,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE_WORDS = 5
 #: Shingles in a fragment, on average: a task holds one fragment at a time.
-FRAGMENT_SHINGLES = 5_000_000
+FRAGMENT_SHINGLES = 4_000_000
 #: Bytes of text that are hashed at once.
 PART_BYTES = 1 << 20
 #: Bits of a shingle within its fragment, and of the fragment's number.
@@ -128,14 +129,17 @@ def document_sets(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "doc_id long, n long, id long")
 
 
-def repeated_shingles(documents: DataFrame, fragments: int) -> DataFrame:
-    """``id`` of a set and ``shingles`` (array of long): those of its shingles in one fragment that other sets hold too.
+def comparable_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id``, ``n``, ``shingles`` held by other sets too, and how many ``first`` ones of them to look for partners by.
 
-    The numbers sort from rare to common shingles, alike for all sets.
+    Only sets that can be similar to another. The numbers that stand for shingles sort from rare to
+    common ones, alike for all sets.
     """
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    fragments = min(1 << FRAGMENT_BITS, 1 + total // FRAGMENT_SHINGLES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sets to packed fragments: set ids, shingles per set, and five bytes for each shingle."""
+        """Sets to packed fragments: set ids, their sizes, their shingles in the fragment, and five bytes for each of these."""
         seen: set[int] = set()
         ids: list[int] = []
         held: list[np.ndarray] = []
@@ -150,15 +154,13 @@ def repeated_shingles(documents: DataFrame, fragments: int) -> DataFrame:
             low = shingles[order].view(np.uint8).reshape(-1, 8)[:, : LOW_BITS // 8]
             bounds = np.searchsorted(fragment, np.arange(fragments + 1))
             rows = []
-            for f in range(fragments):
+            for f in np.flatnonzero(np.diff(bounds)):
                 a, b = bounds[f], bounds[f + 1]
-                if a < b:
-                    owners, counts = np.unique(owner[a:b], return_counts=True)
-                    rows.append((f, np.array(ids, np.int64)[owners].tobytes(), counts.astype(np.int32).tobytes(), low[a:b].tobytes()))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
-                ["fragment", "ids", "counts", "low"],
-            )
+                owners, counts = np.unique(owner[a:b], return_counts=True)
+                heads = np.array([np.array(ids, np.int64)[owners], sizes[owners], counts]).T
+                rows.append((f, heads.tobytes(), low[a:b].tobytes()))
+            kinds = (pa.int32(), pa.binary(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["part", "heads", "low"])
 
         pending = 0
         for batch in batches:
@@ -180,54 +182,47 @@ def repeated_shingles(documents: DataFrame, fragments: int) -> DataFrame:
 
     def count(group: pa.Table) -> pa.Table:
         """One fragment: which shingles occur in several sets, and in how many (as a power of two)."""
-        fragment = group.column("fragment")[0].as_py()
-
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(x.as_py() for x in group.column(name)), dtype=kind)
-
-        low = np.zeros((group_size := len(joined("low", np.uint8)) // (LOW_BITS // 8), 8), dtype=np.uint8)
-        low[:, : LOW_BITS // 8] = joined("low", np.uint8).reshape(group_size, -1)
+        fragment = group.column("part")[0].as_py()
+        ids, sizes, counts = unpack(group, "heads").reshape(-1, 3).T
+        packed = unpack(group, "low", np.uint8).reshape(-1, LOW_BITS // 8)
+        low = np.zeros((len(packed), 8), dtype=np.uint8)
+        low[:, : LOW_BITS // 8] = packed
         shingle = low.view(np.int64).ravel()
-        owner = np.repeat(joined("ids", np.int64), joined("counts", np.int32))
         order = np.argsort(shingle, kind="stable")
-        shingle, owner = shingle[order], owner[order]
-        _, start, size = np.unique(shingle, return_index=True, return_counts=True)
-        several = np.repeat(size > 1, size)
-        shingle, owner, size = shingle[several], owner[several], size[size > 1]
-        order = np.lexsort((owner, np.repeat(np.arange(len(size)), size)))
-        owner = owner[order]
+        shingle, head = shingle[order], np.repeat(np.arange(len(ids)), counts)[order]
+        same = shingle[1:] == shingle[:-1]
+        several = np.append(same, False) | np.append(False, same)
+        shingle, head = shingle[several], head[several]
         # Copies of one set met in different tasks are one set.
-        new = np.ones(len(owner), dtype=bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])
-        shingle, owner = shingle[new], owner[new]
+        order = np.lexsort((ids[head], shingle))
+        shingle, head = shingle[order], head[order]
+        new = (np.diff(shingle, prepend=-1) != 0) | (np.diff(ids[head], prepend=0) != 0)
+        shingle, head = shingle[new], head[new]
         _, size = np.unique(shingle, return_counts=True)
         sets = np.repeat(size, size)
         level = np.frexp(sets.astype(np.float64))[1].astype(np.int64)
         code = (level << (LOW_BITS + FRAGMENT_BITS)) | (fragment << LOW_BITS) | shingle
-        code, owner = code[sets > 1], owner[sets > 1]
-        order = np.argsort(owner, kind="stable")
-        ids, counts = np.unique(owner, return_counts=True)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(code[order]))
-        return pa.table({"id": pa.array(ids, pa.int64()), "shingles": lists})
-
-    parts = documents.select("text").mapInArrow(cut, "fragment int, ids binary, counts binary, low binary")
-    return parts.groupBy("fragment").applyInArrow(count, "id long, shingles array<long>")
-
-
-def comparable_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """``id``, ``n``, ``shingles`` held by other sets too, and how many ``first`` ones of them to look for partners by.
-
-    Only sets that can be similar to another.
-    """
-    total = sets.agg(F.sum("n")).first()[0] or 0
-    fragments = min(1 << FRAGMENT_BITS, 1 + total // FRAGMENT_SHINGLES)
-    parts = repeated_shingles(documents, fragments)
-    whole = parts.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("shingles"))).alias("shingles"))
-    sizes = sets.where("id IS NOT NULL").groupBy("id").agg(F.first("n").alias("n"))
-    alone = F.col("n") - F.size("shingles")
-    least = F.ceil(F.col("n") * 4 / 5)
-    first = (F.col("n") - least + 1 - alone).cast("int")
-    return whole.join(sizes, "id").select("id", "n", "shingles", first.alias("first")).where("first > 0")
+        code, head = code[sets > 1], head[sets > 1]
+        return pa.Table.from_batches([pack(ids[head] % fragments, ids=ids[head], sizes=sizes[head].astype(np.int32), codes=code)])
+
+    def assemble(group: pa.Table) -> pa.Table:
+        """The shingles of each set from all fragments, for sets that have enough of them."""
+        ids, sizes, codes = unpack(group, "ids"), unpack(group, "sizes", np.int32), unpack(group, "codes")
+        order = np.lexsort((codes, ids))
+        ids, sizes, codes = ids[order], sizes[order].astype(np.int64), codes[order]
+        _, start, held = np.unique(ids, return_index=True, return_counts=True)
+        n = sizes[start]
+        # The first of all its shingles that a similar set must meet, less those that no other set holds.
+        first = n - -(-4 * n // 5) + 1 - (n - held)
+        chosen = np.repeat(first > 0, held)
+        ids, (shingles,) = lists(ids[chosen], codes[chosen])
+        return pa.table(
+            {"id": pa.array(ids, pa.int64()), "n": n[first > 0], "shingles": shingles, "first": pa.array(first[first > 0], pa.int32())}
+        )
+
+    parts = documents.select("text").mapInArrow(cut, "part int, heads binary, low binary")
+    counted = parts.groupBy("part").applyInArrow(count, "part int, ids binary, sizes binary, codes binary")
+    return counted.groupBy("part").applyInArrow(assemble, "id long, n long, shingles array<long>, first int")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -240,33 +235,32 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """``id`` and ``comp``: the group of each of ``comparable_sets``."""
-    first = sets.select("id", "n", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("shingle"))
+    first = sets.select("id", "n", "first", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("shingle"))
     same = Window.partitionBy("shingle")
 
-    def in_groups(components: DataFrame) -> DataFrame:
-        """Occurrences of shingles that more than one group holds, with the group."""
-        known = first.join(components, "id")
-        ends = known.select("*", F.min("comp").over(same).alias("low"), F.max("comp").over(same).alias("high"))
-        return ends.where("low <> high").drop("low", "high")
-
-    # Each set with the one that it most often meets as the lowest id among a shingle's sets.
-    met = first.select("id", F.min("id").over(same).alias("other")).where("id <> other").groupBy("id", "other").count()
+    # Each set with the one that it most often meets as the leader of a shingle's sets: that with
+    # the fewest shingles of its own, which copies are usually made from.
+    leader = F.max(F.struct("first", "id")).over(same)["id"]
+    met = first.select("id", leader.alias("other")).where("id <> other").groupBy("id", "other").count()
     pairs = met.groupBy("id").agg(F.max(F.struct("count", "other"))["other"].alias("b")).select(F.col("id").alias("a"), "b")
     components = merge_components(store(sets.select("id", F.col("id").alias("comp"))), _similar(pairs, sets))
 
-    # Each set with some member of another group, drawn anew for each shingle.
-    drawn = F.struct("comp", F.xxhash64("id", "shingle").alias("h"), "id")
-    ends = in_groups(components).select("id", "comp", F.array(F.min(drawn).over(same), F.max(drawn).over(same)).alias("ends"))
-    partners = ends.select("id", "comp", F.explode("ends").alias("p"))
-    pairs = partners.where("comp <> p.comp").select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
+    def apart(components: DataFrame) -> DataFrame:
+        """Occurrences of shingles that several groups hold, with the shingle's ``largest`` group and a ``drawn`` member of it."""
+        held = first.join(components, "id").withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("shingle", "comp")))
+        drawn = F.max(F.struct("size", "comp", F.xxhash64("id", "shingle").alias("h"), "id")).over(same)
+        known = held.select("*", drawn.alias("top"), F.min("comp").over(same).alias("low"), F.max("comp").over(same).alias("high"))
+        return known.where("low <> high").select("shingle", "id", "n", "comp", F.col("top.comp").alias("largest"), F.col("top.id").alias("drawn"))
+
+    # Each set outside a shingle's largest group with some member of it, another one for each shingle.
+    pairs = apart(components).where("comp <> largest").select(F.col("id").alias("a"), F.col("drawn").alias("b")).distinct()
     components = merge_components(components, _similar(pairs, sets))
 
     # Every two that share a shingle and are still apart. A shingle's largest group is on one side only.
-    apart = in_groups(components).withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("shingle", "comp")))
-    apart = store(apart.withColumn("largest", F.max(F.struct("size", "comp")).over(same)["comp"]).drop("size"))
-    rest = apart.where("comp <> largest").select("shingle", F.col("id").alias("id2"), F.col("comp").alias("comp2"), F.col("n").alias("n2"))
+    rows = store(apart(components))
+    rest = rows.where("comp <> largest").select("shingle", F.col("id").alias("id2"), F.col("comp").alias("comp2"), F.col("n").alias("n2"))
     close = (F.col("comp") != F.col("comp2")) & (5 * F.least("n", "n2") >= 4 * F.greatest("n", "n2"))
-    pairs = apart.join(rest, "shingle").where(close).select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
+    pairs = rows.join(rest, "shingle").where(close).select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
     return merge_components(components, _similar(pairs, sets))
 
 
