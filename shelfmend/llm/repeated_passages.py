@@ -31,6 +31,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmend.llm.packing import lists, pack, unpack
 from shelfmend.session import store
 
 # Ship this module's functions to the Python workers by value (see functions.match_key).
@@ -41,10 +42,10 @@ ANCHOR_BYTES = 32
 #: Bytes of text that are hashed at once.
 PART_BYTES = 1 << 20
 #: Bytes of text whose stretches meet in one task, and stretches whose suffixes are sorted in one.
-FRAGMENT_BYTES = 64_000_000
+FRAGMENT_BYTES = 24_000_000
 FRAGMENT_STRETCHES = 60_000
-
-RANGES = "doc_id long, starts array<int>, ends array<int>"
+#: Texts that are cut or put together at once.
+BATCH_TEXTS = 1_000
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -130,23 +131,18 @@ def _fragment(anchor: np.ndarray, fragments: int) -> np.ndarray:
     return ((anchor >> _U(40)) * _U(fragments) >> _U(24)).astype(np.int64)
 
 
-def _joined(group: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in group.column(name)), dtype=kind)
-
-
-def _lists(owner: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """Rows sorted by owner as one list for each owner and column."""
-    ids, counts = np.unique(owner, return_counts=True)
-    cuts = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-    return ids, [pa.ListArray.from_arrays(cuts, pa.array(c)) for c in columns]
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), BATCH_TEXTS):
+            yield batch.slice(at, BATCH_TEXTS)
 
 
 def match_stretches(documents: DataFrame, fragments: int) -> DataFrame:
-    """Ranges of bytes (``starts``, ``ends``) in stretches equal to an earlier one, by ``doc_id``, and stretches that
-    remain to be looked at: ``firsts`` and ``lasts`` of their strings, with the ``anchors``' hashes."""
+    """Stretches that meet another one with the same anchor, packed by document: ``docs``, the places of their ``firsts``
+    and ``lasts`` strings, and ``anchors``, -1 for a stretch equal to an earlier one."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             held = []
             for at, data, bounds in _parts(batch.column(1)):
@@ -169,33 +165,48 @@ def match_stretches(documents: DataFrame, fragments: int) -> DataFrame:
                 rows.append((f, doc[a:b][runs].tobytes(), np.diff(np.append(runs, b - a)).astype(np.int32).tobytes(), body[a:b].tobytes()))
             kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["fragment", "docs", "counts", "body"]
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["part", "docs", "counts", "body"]
             )
 
     def match(group: pa.Table) -> pa.Table:
-        body = _joined(group, "body", np.uint8).reshape(-1, 17)
-        doc = np.repeat(_joined(group, "docs", np.int64), _joined(group, "counts", np.int32))
+        body = unpack(group, "body", np.uint8).reshape(-1, 17)
+        doc = np.repeat(unpack(group, "docs"), unpack(group, "counts", np.int32))
         anchor, covered, first, length = (_numbers(body[:, a:b]) for a, b in ((0, 5), (5, 12), (12, 16), (16, 17)))
-        order = np.lexsort((first, doc, covered, anchor))
+        order = np.argsort(anchor, kind="stable")
+        same = anchor[order[1:]] == anchor[order[:-1]]
+        order = order[np.append(same, False) | np.append(False, same)]
+        order = order[np.lexsort((first[order], doc[order], covered[order], anchor[order]))]
         doc, anchor, covered, first, last = doc[order], anchor[order], covered[order], first[order], (first + length)[order]
         new_anchor = np.diff(anchor, prepend=-1) != 0
         new = new_anchor | (np.diff(covered, prepend=-1) != 0)
-        kinds = np.bincount(np.cumsum(new_anchor)[new])
-        open_ = new & (kinds[np.cumsum(new_anchor)] > 1)
-        tables = []
-        for chosen, names in ((~new, ("starts", "ends")), (open_, ("firsts", "lasts", "anchors"))):
-            at = np.flatnonzero(chosen)
-            at = at[np.lexsort((first[at], doc[at]))]
-            columns = [first[at].astype(np.int32), (last[at] + (LEAST_BYTES if names[0] == "starts" else 0)).astype(np.int32), anchor[at]]
-            ids, lists = _lists(doc[at], *columns[: len(names)])
-            given = dict(zip(names, lists, strict=True))
-            kinds_ = {"starts": pa.int32(), "ends": pa.int32(), "firsts": pa.int32(), "lasts": pa.int32(), "anchors": pa.int64()}
-            empty = {n: pa.nulls(len(ids), pa.list_(t)) for n, t in kinds_.items() if n not in given}
-            tables.append(pa.table({"doc_id": pa.array(ids, pa.int64())} | {n: (given | empty)[n] for n in kinds_}))
-        return pa.concat_tables(tables)
-
-    packed = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "fragment int, docs binary, counts binary, body binary")
-    return packed.groupBy("fragment").applyInArrow(match, RANGES + ", firsts array<int>, lasts array<int>, anchors array<long>")
+        group_no = np.cumsum(new_anchor)
+        kinds = np.bincount(group_no[new], minlength=1)
+        told = ~new | (kinds[group_no] > 1)
+        packed = pack(
+            doc[told] % fragments,
+            docs=doc[told],
+            firsts=first[told].astype(np.int32),
+            lasts=last[told].astype(np.int32),
+            anchors=np.where(new, anchor, -1)[told],
+        )
+        return pa.Table.from_batches([packed])
+
+    packed = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "part int, docs binary, counts binary, body binary")
+    return packed.groupBy("part").applyInArrow(match, "part int, docs binary, firsts binary, lasts binary, anchors binary")
+
+
+def _by_document(stretches: DataFrame, repeated: bool) -> DataFrame:
+    """The ``repeated`` or the open stretches of each document: ``doc_id``, ``firsts``, ``lasts`` and ``anchors``."""
+
+    def gather(group: pa.Table) -> pa.Table:
+        docs, anchors = unpack(group, "docs"), unpack(group, "anchors")
+        chosen = np.flatnonzero((anchors == -1) == repeated)
+        chosen = chosen[np.argsort(docs[chosen], kind="stable")]
+        columns = [unpack(group, name, np.int32)[chosen] for name in ("firsts", "lasts")]
+        ids, (firsts, lasts, kinds) = lists(docs[chosen], *columns, anchors[chosen])
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "firsts": firsts, "lasts": lasts, "anchors": kinds})
+
+    return stretches.groupBy("part").applyInArrow(gather, "doc_id long, firsts array<int>, lasts array<int>, anchors array<long>")
 
 
 def repeated_suffixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -220,22 +231,20 @@ def repeated_suffixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def sort_suffixes(documents: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Ranges of bytes in open ``stretches`` that stand in an earlier one too."""
-    asked = stretches.where("firsts IS NOT NULL").groupBy("doc_id").agg(
-        *[F.flatten(F.collect_list(c)).alias(c) for c in ("firsts", "lasts", "anchors")]
-    )
-    total = stretches.agg(F.sum(F.when(F.col("firsts").isNotNull(), F.size("firsts")))).first()[0] or 0
-    fragments = 1 + total // FRAGMENT_STRETCHES
+def sort_suffixes(documents: DataFrame, stretches: DataFrame, fragments: int) -> DataFrame:
+    """Runs of strings in open ``stretches`` that stand in an earlier one too, packed by document like the repeated stretches."""
+    asked = store(_by_document(stretches, repeated=False))
+    total = asked.agg(F.sum(F.size("firsts"))).first()[0] or 0
+    parts = 1 + total // FRAGMENT_STRETCHES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The text of each open stretch, packed by its anchor."""
-        for batch in batches:
+        for batch in _slices(batches):
             rows: dict[int, list] = {}
             for doc, text, firsts, lasts, anchors in zip(*map(list, batch.columns), strict=True):
                 data = text.as_py().encode()
-                parts = (np.array(anchors.values) * fragments >> 40).tolist()
-                for part, first, last in zip(parts, firsts.as_py(), lasts.as_py(), strict=True):
+                places = (np.array(anchors.values) * parts >> 40).tolist()
+                for part, first, last in zip(places, firsts.as_py(), lasts.as_py(), strict=True):
                     rows.setdefault(part, []).append((doc.as_py(), first, last, data[first : last + LEAST_BYTES]))
             packed = []
             for part, found in rows.items():
@@ -244,12 +253,12 @@ def sort_suffixes(documents: DataFrame, stretches: DataFrame) -> DataFrame:
             if packed:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*packed, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                    ["fragment", "places", "data"],
+                    ["part", "places", "data"],
                 )
 
     def compare(group: pa.Table) -> pa.Table:
-        doc, first, last = _joined(group, "places", np.int64).reshape(-1, 3).T
-        data = _joined(group, "data", np.uint8)
+        doc, first, last = unpack(group, "places").reshape(-1, 3).T
+        data = unpack(group, "data", np.uint8)
         counts = last - first + 1
         begins = np.cumsum(counts + LEAST_BYTES - 1) - (counts + LEAST_BYTES - 1)
         order = np.lexsort((first, doc))
@@ -258,34 +267,37 @@ def sort_suffixes(documents: DataFrame, stretches: DataFrame) -> DataFrame:
         repeated = repeated_suffixes(data, np.repeat(begins, counts) + step)
         doc, place = np.repeat(doc, counts)[repeated], (np.repeat(first, counts) + step)[repeated]
         new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(place, prepend=-9) != 1))
-        ends = place[np.append(new[1:], len(place)) - 1] + LEAST_BYTES if len(place) else place
-        ids, (starts, ends) = _lists(doc[new], place[new].astype(np.int32), ends.astype(np.int32))
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "starts": starts, "ends": ends})
+        ends = place[np.append(new[1:], len(place)) - 1] if len(place) else place
+        doc = doc[new]
+        packed = pack(
+            doc % fragments, docs=doc, firsts=place[new].astype(np.int32), lasts=ends.astype(np.int32), anchors=np.full(len(doc), -1)
+        )
+        return pa.Table.from_batches([packed])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(asked, "doc_id")
-    packed = texts.select("doc_id", "text", "firsts", "lasts", "anchors").mapInArrow(cut, "fragment int, places binary, data binary")
-    return packed.groupBy("fragment").applyInArrow(compare, RANGES)
+    packed = texts.select("doc_id", "text", "firsts", "lasts", "anchors").mapInArrow(cut, "part int, places binary, data binary")
+    return packed.groupBy("part").applyInArrow(compare, "part int, docs binary, firsts binary, lasts binary, anchors binary")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that are left), ``n_bytes``, ``n_removed`` and ``n_spans``, the runs removed."""
     documents = documents.select("doc_id", "text")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    stretches = store(match_stretches(documents, 1 + total // FRAGMENT_BYTES))
-    found = stretches.where("starts IS NOT NULL").select("doc_id", "starts", "ends").unionByName(sort_suffixes(documents, stretches))
-    ranges = found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
+    fragments = 1 + total // FRAGMENT_BYTES
+    stretches = store(match_stretches(documents, fragments))
+    ranges = _by_document(stretches.unionByName(sort_suffixes(documents, stretches, fragments)), repeated=True)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
-            for doc, text, starts, ends in zip(*map(list, batch.columns), strict=True):
+            for doc, text, firsts, lasts in zip(*map(list, batch.columns), strict=True):
                 data = (text.as_py() or "").encode()
                 kept, at, spans = [], 0, 0
-                for start, end in sorted(zip(starts.as_py() or (), ends.as_py() or (), strict=True)):
+                for start, last in sorted(zip(firsts.as_py() or (), lasts.as_py() or (), strict=True)):
                     if start > at or not spans:
                         kept.append(data[at:start])
                         spans += 1
-                    at = max(at, end)
+                    at = max(at, last + LEAST_BYTES)
                 kept.append(data[at:])
                 left = b"".join(kept)
                 rows.append((doc.as_py(), left, len(data), len(data) - len(left), spans))
@@ -295,7 +307,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     joined = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ranges, "doc_id", "left")
-    return joined.select("doc_id", "text", "starts", "ends").mapInArrow(
+    return joined.select("doc_id", "text", "firsts", "lasts").mapInArrow(
         remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
 
