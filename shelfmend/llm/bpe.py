@@ -37,9 +37,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Merged pieces that a task remembers, and the longest piece worth remembering.
+#: Merged pieces that a worker remembers, and texts that it encodes at once.
 REMEMBERED_PIECES = 400_000
-REMEMBERED_BYTES = 64
+TEXTS_AT_ONCE = 500
 
 
 def read_rank_file(path: str | None = None) -> bytes:
@@ -48,8 +48,10 @@ def read_rank_file(path: str | None = None) -> bytes:
         return file.read()
 
 
-#: What a task has made from the rank file and goes on using.
-_made: dict = {}
+def _made() -> dict:
+    """What a Python worker has made from a rank file. It hangs on ``sys`` because every task brings this
+    module's functions anew, while the worker and the pieces that it has merged stay."""
+    return vars(sys).setdefault("_byte_level_bpe", {})
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -105,29 +107,140 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _MergedPieces(dict):
-    """Pieces to their ids, merged when first asked for."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> list[int]:
-        ids = merge_piece(piece.encode(), self.ranks)
-        if len(piece) <= REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+class ShortPieces:
+    """Merges many short pieces at once: the same segment trees, side by side in numpy arrays."""
 
+    WIDTH = 32
+    BLOCK = 8_192
+    NONE = np.int64(1 << 62)
 
-def text_encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids."""
-    pieces = _MergedPieces(parse_ranks(rank_file))
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.bytes = np.array([ranks.get(bytes([b]), 0) for b in range(256)], dtype=np.int64)
+        pairs = {
+            ranks[token[:i]] << 32 | ranks[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        # An open hash table from two tokens to their joint rank.
+        self.bits = max(4, (4 * len(pairs)).bit_length())
+        self.keys, self.ranks = np.full(1 << self.bits, -1, dtype=np.int64), np.full(1 << self.bits, self.NONE)
+        keys, ranks_ = np.array(list(pairs), dtype=np.int64), np.array(list(pairs.values()), dtype=np.int64)
+        slot = self._slot(keys)
+        while len(keys):
+            free = self.keys[slot] == -1
+            self.keys[slot[free]] = keys[free]
+            placed = self.keys[slot] == keys
+            self.ranks[slot[placed]] = ranks_[placed]
+            keys, ranks_, slot = keys[~placed], ranks_[~placed], (slot[~placed] + 1) & (len(self.keys) - 1)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << 32 | right
+        slot = self._slot(keys)
+        found = self.keys[slot]
+        ranks = np.where(found == keys, self.ranks[slot], self.NONE)
+        rest = np.flatnonzero((found != keys) & (found != -1))
+        while len(rest):
+            slot[rest] = (slot[rest] + 1) & (len(self.keys) - 1)
+            found = self.keys[slot[rest]]
+            hit = found == keys[rest]
+            ranks[rest[hit]] = self.ranks[slot[rest[hit]]]
+            rest = rest[~hit & (found != -1)]
+        return ranks
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has; none has more than ``WIDTH`` bytes."""
+        width, count = 1 << (max(map(len, pieces)) - 1).bit_length(), len(pieces)
+        shift = width.bit_length() - 1
+        data = np.frombuffer(b"".join([p.ljust(width, b"\0") for p in pieces]), dtype=np.uint8).reshape(count, width).T
+        size = np.array([len(p) for p in pieces])
+        place = np.arange(width)[:, None]
+        live = place < size
+        # Position i of piece p is entry i * count + p of these arrays, and node k of its tree entry k * count + p.
+        token = self.bytes[data].ravel()
+        after, before = (np.repeat(place + step, count, axis=1).ravel() for step in (1, -1))
+        tree = np.full((2 * width, count), self.NONE)
+        both = live[1:].ravel()
+        first = token[: (width - 1) * count][both]
+        ranks = self.rank(first, token[count:][both])
+        leaves = np.full((width - 1) * count, self.NONE)
+        leaves[both] = np.where(ranks == self.NONE, ranks, ranks << shift | np.repeat(place[:-1], count, axis=1).ravel()[both])
+        tree[width:-1] = leaves.reshape(width - 1, count)
+        for node in range(width - 1, 0, -1):
+            np.minimum(tree[2 * node], tree[2 * node + 1], out=tree[node])
+        tree, live = tree.ravel(), live.ravel()
+        piece = np.arange(count)
+        while True:
+            lowest = tree[count + piece]
+            going = lowest != self.NONE
+            piece, lowest = piece[going], lowest[going]
+            if not len(piece):
+                break
+            i, merged = lowest & (width - 1), lowest >> shift
+            at = i * count + piece
+            gone = after[at]
+            beyond = after[gone * count + piece]
+            live[gone * count + piece] = False
+            after[at], token[at] = beyond, merged
+            tree[(width + gone) * count + piece] = self.NONE
+            tree[(width + i) * count + piece] = self.NONE
+            more = np.flatnonzero(beyond < size[piece])
+            next_at = beyond[more] * count + piece[more]
+            before[next_at] = i[more]
+            left = np.flatnonzero(before[at] >= 0)
+            previous = before[at][left]
+            starts = np.concatenate([i[more], previous])
+            owner = np.concatenate([piece[more], piece[left]])
+            ranks = self.rank(
+                np.concatenate([merged[more], token[previous * count + piece[left]]]), np.concatenate([token[next_at], merged[left]])
+            )
+            tree[(width + starts) * count + owner] = np.where(ranks == self.NONE, ranks, ranks << shift | starts)
+            for leaf, p in ((gone, piece), (i, piece), (previous, piece[left])):
+                node = width + leaf
+                for _ in range(shift):
+                    node = node >> 1
+                    below = 2 * node * count + p
+                    tree[node * count + p] = np.minimum(tree[below], tree[below + count])
+        live = live.reshape(width, count).T
+        return token.reshape(width, count).T[live].astype(np.int32), live.sum(axis=1)
+
+
+def text_encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to the ids of all, one after another, and where each text's ids begin and end."""
+    ranks = parse_ranks(rank_file)
+    short = ShortPieces(ranks)
     cut = regex.compile(pattern).findall
-
-    def encode(text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(pieces.__getitem__, cut(text))), dtype=np.int32)
+    known: dict[str, int] = {}
+    # Piece number k has counts[k] ids, from ids[starts[k]] on.
+    ids, counts = np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal ids, counts
+        if len(known) > REMEMBERED_PIECES:
+            known.clear()
+            ids, counts = ids[:0], counts[:0]
+        pieces = [cut(text) for text in texts]
+        missing = sorted([(len(data := p.encode()), p, data) for p in set(chain.from_iterable(pieces)).difference(known)])
+        few = next((i for i, m in enumerate(missing) if m[0] > short.WIDTH), len(missing))
+        merged = [short.merge([m[2] for m in missing[at : min(at + short.BLOCK, few)]]) for at in range(0, few, short.BLOCK)]
+        for _, _, data in missing[few:]:
+            long = np.array(merge_piece(data, ranks), np.int32)
+            merged.append((long, np.array([len(long)])))
+        known.update(zip([m[1] for m in missing], range(len(counts), len(counts) + len(missing)), strict=True))
+        ids = np.concatenate([ids, *[m[0] for m in merged]])
+        counts = np.concatenate([counts, *[m[1] for m in merged]])
+        starts = np.cumsum(counts) - counts
+        number = np.fromiter(map(known.__getitem__, chain.from_iterable(pieces)), dtype=np.int64)
+        sizes = counts[number]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        found = ids[np.repeat(starts[number] - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[np.cumsum([0, *map(len, pieces)])]
+        for _, p, _ in missing[few:]:
+            del known[p]
+        return found, bounds
 
     return encode
 
@@ -138,14 +251,16 @@ def encode_text(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) ->
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         key = (rank_file, pattern)
-        if key not in _made:
-            _made[key] = text_encoder(rank_file, pattern)
-        encoder = _made[key]
-        ids = [encoder(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        encoder = _made().get(key) or _made().setdefault(key, text_encoder(rank_file, pattern))
+        ids, ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            found, bounds = encoder([text or "" for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist()])
+            ids.append(found)
+            ends.append(bounds[1:] + ends[-1][-1])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(ids)))
 
-    return encode(text)
+    # Otherwise the planner would encode once for each expression that uses the ids.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, rank_file: bytes) -> Column:
@@ -153,10 +268,15 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batch: pa.Array) -> pa.Array:
-        if rank_file not in _made:
-            _made[rank_file] = {rank: token for token, rank in parse_ranks(rank_file).items()}
-        tokens = _made[rank_file]
-        return pa.array([b"".join([tokens.get(i, b"") for i in (row.as_py() or ())]) for row in batch], pa.binary())
+        if rank_file not in _made():
+            _made()[rank_file] = {rank: token for token, rank in parse_ranks(rank_file).items()}
+        tokens = _made()[rank_file]
+        values = batch.values.to_numpy(zero_copy_only=False)
+        texts = []
+        for row in range(len(batch)):
+            here = values[batch.offsets[row].as_py() : batch.offsets[row + 1].as_py()] if batch[row].is_valid else ()
+            texts.append(b"".join([tokens.get(i, b"") for i in (here.tolist() if len(here) else ())]))
+        return pa.array(texts, pa.binary())
 
     return decode(ids)
 

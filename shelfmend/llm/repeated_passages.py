@@ -40,9 +40,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAST_BYTES = 100
 ANCHOR_BYTES = 32
 #: Bytes of text that are hashed at once.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 17
 #: Bytes of text whose stretches meet in one task, and stretches whose suffixes are sorted in one.
-FRAGMENT_BYTES = 24_000_000
+FRAGMENT_BYTES = 16_000_000
 FRAGMENT_STRETCHES = 60_000
 #: Texts that are cut or put together at once.
 BATCH_TEXTS = 1_000
@@ -131,6 +131,10 @@ def _fragment(anchor: np.ndarray, fragments: int) -> np.ndarray:
     return ((anchor >> _U(40)) * _U(fragments) >> _U(24)).astype(np.int64)
 
 
+def _list(numbers: pa.ListScalar) -> list[int]:
+    return numbers.values.to_numpy(zero_copy_only=False).tolist() if numbers.is_valid else []
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), BATCH_TEXTS):
@@ -244,7 +248,7 @@ def sort_suffixes(documents: DataFrame, stretches: DataFrame, fragments: int) ->
             for doc, text, firsts, lasts, anchors in zip(*map(list, batch.columns), strict=True):
                 data = text.as_py().encode()
                 places = (np.array(anchors.values) * parts >> 40).tolist()
-                for part, first, last in zip(places, firsts.as_py(), lasts.as_py(), strict=True):
+                for part, first, last in zip(places, _list(firsts), _list(lasts), strict=True):
                     rows.setdefault(part, []).append((doc.as_py(), first, last, data[first : last + LEAST_BYTES]))
             packed = []
             for part, found in rows.items():
@@ -293,7 +297,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             for doc, text, firsts, lasts in zip(*map(list, batch.columns), strict=True):
                 data = (text.as_py() or "").encode()
                 kept, at, spans = [], 0, 0
-                for start, last in sorted(zip(firsts.as_py() or (), lasts.as_py() or (), strict=True)):
+                for start, last in sorted(zip(_list(firsts), _list(lasts), strict=True)):
                     if start > at or not spans:
                         kept.append(data[at:start])
                         spans += 1

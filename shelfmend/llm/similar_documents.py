@@ -45,7 +45,7 @@ SHINGLE_WORDS = 5
 #: Shingles in a fragment, on average: a task holds one fragment at a time.
 FRAGMENT_SHINGLES = 4_000_000
 #: Bytes of text that are hashed at once.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 17
 #: Bits of a shingle within its fragment, and of the fragment's number.
 LOW_BITS, FRAGMENT_BITS = 40, 17
 
