@@ -30,6 +30,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmend.llm.packing import read_texts_in_small_batches
+
 # Ship this module's functions to the Python workers by value (see functions.match_key).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,7 +40,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Merged pieces that a worker remembers, and texts that it encodes at once.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 TEXTS_AT_ONCE = 500
 
 
@@ -245,55 +247,62 @@ def text_encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[li
     return encode
 
 
-def encode_text(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """The token ids (array of int) of a text column."""
+def _encode(texts: pa.Array, rank_file: bytes, pattern: str) -> pa.ListArray:
+    key = (rank_file, pattern)
+    encoder = _made().get(key) or _made().setdefault(key, text_encoder(rank_file, pattern))
+    ids, ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        found, bounds = encoder([text or "" for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist()])
+        ids.append(found)
+        ends.append(bounds[1:] + ends[-1][-1])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(ids)))
+
+
+def _decode(batch: pa.ListArray, rank_file: bytes) -> pa.Array:
+    if rank_file not in _made():
+        _made()[rank_file] = {rank: token for token, rank in parse_ranks(rank_file).items()}
+    tokens = _made()[rank_file]
+    ids = (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else () for row in batch)
+    return pa.array([b"".join([tokens.get(i, b"") for i in row]) for row in ids], pa.binary())
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        key = (rank_file, pattern)
-        encoder = _made().get(key) or _made().setdefault(key, text_encoder(rank_file, pattern))
-        ids, ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            found, bounds = encoder([text or "" for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist()])
-            ids.append(found)
-            ends.append(bounds[1:] + ends[-1][-1])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(ids)))
 
+def encode_text(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """The token ids (array of int) of a text column."""
+    encode = F.arrow_udf(lambda texts: _encode(texts, rank_file, pattern), "array<int>")
     # Otherwise the planner would encode once for each expression that uses the ids.
     return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, rank_file: bytes) -> Column:
     """The bytes that a column of token ids stands for."""
+    return F.arrow_udf(lambda batch: _decode(batch, rank_file), "binary")(ids)
+
+
+def encode_and_decode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of the ``ids`` of a text and the bytes ``decoded`` from them, made by one Python worker."""
 
-    @F.arrow_udf("binary")
-    def decode(batch: pa.Array) -> pa.Array:
-        if rank_file not in _made():
-            _made()[rank_file] = {rank: token for token, rank in parse_ranks(rank_file).items()}
-        tokens = _made()[rank_file]
-        values = batch.values.to_numpy(zero_copy_only=False)
-        texts = []
-        for row in range(len(batch)):
-            here = values[batch.offsets[row].as_py() : batch.offsets[row + 1].as_py()] if batch[row].is_valid else ()
-            texts.append(b"".join([tokens.get(i, b"") for i in (here.tolist() if len(here) else ())]))
-        return pa.array(texts, pa.binary())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, rank_file, pattern)
+        return pa.StructArray.from_arrays([ids, _decode(ids, rank_file)], ["ids", "decoded"])
 
-    return decode(ids)
+    return F.arrow_udf(both, "ids array<int>, decoded binary").asNondeterministic()(text)
 
 
 def encode_documents(documents: DataFrame, rank_file: bytes, text_col: str = "text") -> DataFrame:
     """``row`` (all columns of the input as one struct) and the ``ids`` of its text."""
+    read_texts_in_small_batches(documents)
     return documents.select(F.struct("*").alias("row"), encode_text(F.col(text_col), rank_file).alias("ids"))
 
 
 def token_digests(documents: DataFrame, rank_file: bytes) -> DataFrame:
     """Encode and decode every text: token count and digests of the ids and of the decoded bytes."""
-    encoded = encode_documents(documents.select("doc_id", "text"), rank_file).select("row.doc_id", "ids")
-    return encoded.select(
+    read_texts_in_small_batches(documents)
+    coded = documents.select("doc_id", encode_and_decode(F.col("text"), rank_file).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), rank_file), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -34,6 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shelfmend.llm.packing import read_texts_in_small_batches
+
 # Ship this module's functions to the Python workers by value (see functions.match_key).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -284,5 +286,6 @@ def main_text(html: Column, model: dict[str, tuple[float, float]]) -> Column:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of all pages in ``folder``, by a model trained on them."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    read_texts_in_small_batches(pages)
     texts = pages.select("page_id", "url", main_text(F.col("html"), train(pages)).alias("text"))
     return texts.select("*", F.length("text").cast("long").alias("n_chars"))

@@ -1,4 +1,5 @@
-"""Many small numpy records in few rows: one row for each place that they are sent to."""
+"""Moving texts and records between Spark and Python: texts in small batches, and many small numpy
+records in few rows, one for each place that they are sent to."""
 
 from __future__ import annotations
 
@@ -7,11 +8,25 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 # Ship this module's functions to the Python workers by value (see functions.match_key).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+BATCH_BYTES = 8 << 20
+
+
+def read_texts_in_small_batches(documents: DataFrame) -> None:
+    """Have the session send at most ``BATCH_BYTES`` to a Python worker at a time, unless it is set to less.
+
+    An executor holds each batch several times, on both sides. This changes a setting of the session.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(documents.sparkSession.conf.get(setting).rstrip("b")) > BATCH_BYTES:
+        documents.sparkSession.conf.set(setting, str(BATCH_BYTES))
+
+
 def pack(to: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each number in ``to``, with the bytes of its records' values in each column."""
     order = np.argsort(to, kind="stable")

@@ -31,7 +31,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmend.llm.packing import lists, pack, unpack
+from shelfmend.llm.packing import lists, pack, read_texts_in_small_batches, unpack
 from shelfmend.session import store
 
 # Ship this module's functions to the Python workers by value (see functions.match_key).
@@ -285,6 +285,7 @@ def sort_suffixes(documents: DataFrame, stretches: DataFrame, fragments: int) ->
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes that are left), ``n_bytes``, ``n_removed`` and ``n_spans``, the runs removed."""
+    read_texts_in_small_batches(documents)
     documents = documents.select("doc_id", "text")
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = 1 + total // FRAGMENT_BYTES

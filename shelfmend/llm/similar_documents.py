@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmend.llm.components import merge_components
-from shelfmend.llm.packing import lists, pack, unpack
+from shelfmend.llm.packing import lists, pack, read_texts_in_small_batches, unpack
 from shelfmend.session import store
 
 # Ship this module's functions to the Python workers by value (see functions.match_key).
@@ -235,7 +235,9 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """``id`` and ``comp``: the group of each of ``comparable_sets``."""
-    first = sets.select("id", "n", "first", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("shingle"))
+    held = F.posexplode(F.slice("shingles", F.lit(1), F.col("first"))).alias("place", "shingle")
+    # What a set can share at most with one that has this shingle as the first in common.
+    first = sets.select("id", "n", "first", F.size("shingles").alias("most"), held).withColumn("most", F.col("most") - F.col("place"))
     same = Window.partitionBy("shingle")
 
     # Each set with the one that it most often meets as the leader of a shingle's sets: that with
@@ -250,7 +252,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
         held = first.join(components, "id").withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("shingle", "comp")))
         drawn = F.max(F.struct("size", "comp", F.xxhash64("id", "shingle").alias("h"), "id")).over(same)
         known = held.select("*", drawn.alias("top"), F.min("comp").over(same).alias("low"), F.max("comp").over(same).alias("high"))
-        return known.where("low <> high").select("shingle", "id", "n", "comp", F.col("top.comp").alias("largest"), F.col("top.id").alias("drawn"))
+        return known.where("low <> high").select("shingle", "id", "n", "most", "comp", F.col("top.comp").alias("largest"), F.col("top.id").alias("drawn"))
 
     # Each set outside a shingle's largest group with some member of it, another one for each shingle.
     pairs = apart(components).where("comp <> largest").select(F.col("id").alias("a"), F.col("drawn").alias("b")).distinct()
@@ -258,14 +260,16 @@ def link_sets(sets: DataFrame) -> DataFrame:
 
     # Every two that share a shingle and are still apart. A shingle's largest group is on one side only.
     rows = store(apart(components))
-    rest = rows.where("comp <> largest").select("shingle", F.col("id").alias("id2"), F.col("comp").alias("comp2"), F.col("n").alias("n2"))
-    close = (F.col("comp") != F.col("comp2")) & (5 * F.least("n", "n2") >= 4 * F.greatest("n", "n2"))
+    rest = rows.where("comp <> largest").select("shingle", F.col("id").alias("id2"), *[F.col(c).alias(c + "2") for c in ("comp", "n", "most")])
+    # An overlap of four fifths of the union is one of four ninths of both sizes.
+    close = (F.col("comp") != F.col("comp2")) & (9 * F.least("most", "most2") >= 4 * (F.col("n") + F.col("n2")))
     pairs = rows.join(rest, "shingle").where(close).select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
     return merge_components(components, _similar(pairs, sets))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id of the documents that links lead to."""
+    read_texts_in_small_batches(documents)
     documents = documents.select("doc_id", "text")
     sets = store(document_sets(documents))
     components = link_sets(store(comparable_sets(documents, sets)))
