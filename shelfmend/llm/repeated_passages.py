@@ -42,10 +42,10 @@ ANCHOR_BYTES = 32
 #: Bytes of text that are hashed at once.
 PART_BYTES = 1 << 17
 #: Bytes of text whose stretches meet in one task, and stretches whose suffixes are sorted in one.
-FRAGMENT_BYTES = 16_000_000
-FRAGMENT_STRETCHES = 60_000
+FRAGMENT_BYTES = 8_000_000
+FRAGMENT_STRETCHES = 30_000
 #: Texts that are cut or put together at once.
-BATCH_TEXTS = 1_000
+BATCH_TEXTS = 500
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -139,6 +139,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), BATCH_TEXTS):
             yield batch.slice(at, BATCH_TEXTS)
+        pa.default_memory_pool().release_unused()
 
 
 def match_stretches(documents: DataFrame, fragments: int) -> DataFrame:
