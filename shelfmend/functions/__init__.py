@@ -9,7 +9,7 @@ from shelfmend.functions.labels import (
     strip_period_proposal,
     trim_proposal,
 )
-from shelfmend.functions.match_key import fold_compatibility, fold_compatibility_text, match_key
+from shelfmend.functions.match_key import fold_compatibility, fold_compatibility_texts, match_key
 
 __all__ = [
     "CLEAN_STEPS",
@@ -17,7 +17,7 @@ __all__ = [
     "capitalize_proposal",
     "clean_piece",
     "fold_compatibility",
-    "fold_compatibility_text",
+    "fold_compatibility_texts",
     "match_key",
     "split_pieces",
     "strip_period_proposal",

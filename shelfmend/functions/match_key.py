@@ -48,11 +48,13 @@ GLUED_INITIALS = r"(?<=[a-zA-Z])(?=[A-Z])"
 NON_ASCII = r"[^\x{00}-\x{7F}]"
 
 
-def fold_compatibility_text(text: str | None) -> str | None:
-    """NFKD, then drop characters with a non-zero canonical combining class."""
-    if text is None:
-        return None
-    return "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
+# Every character with a combining class, mapped to nothing for str.translate.
+COMBINING_MARKS = dict.fromkeys(filter(lambda code: unicodedata.combining(chr(code)), range(sys.maxunicode + 1)))
+
+
+def fold_compatibility_texts(texts: pd.Series) -> pd.Series:
+    """NFKD, then drop characters with a non-zero canonical combining class; nulls stay."""
+    return texts.str.normalize("NFKD").str.translate(COMBINING_MARKS)
 
 
 # Ship this module's functions to the Python workers by value, so executors
@@ -62,7 +64,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @F.pandas_udf(T.StringType())
 def _fold_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(fold_compatibility_text, na_action="ignore")
+    return fold_compatibility_texts(texts) if texts.notna().any() else texts
 
 
 def fold_compatibility(col: Column) -> Column:

@@ -24,9 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmend.operators.joins import broadcast_if_small
 from shelfmend.operators.ranking import rank_within_groups
-from shelfmend.session import materialize
+from shelfmend.session import materialize, store
 
 NAMES_SEPARATOR = "|||"
 
@@ -71,7 +70,7 @@ def duplicate_groups(
 ) -> DataFrame:
     """Audit rows: every non-NULL key held by two or more entities, with their names.
 
-    ``names`` joins the names in id order with ``|||``; NULL names are skipped,
+    ``names`` joins the names in id order with ``|||``; NULL names are skipped (``""`` if all are),
     equal names are all kept. NULL keys never appear. ``groups``, when given,
     holds the keys already known to have two or more members (such as the
     survivor choice); rows of other keys are dropped by a semi join before the
@@ -85,7 +84,7 @@ def duplicate_groups(
         rows = rows.join(groups.select(cols.key), cols.key, "left_semi")
     return (
         rows.groupBy(cols.key)
-        .agg(F.count(F.lit(1)).alias("_members"), names.alias("names"))
+        .agg(F.count(F.lit(1)).alias("_members"), F.coalesce(names, F.lit("")).alias("names"))
         .filter(F.col("_members") > 1)
         .select(cols.key, "names")
     )
@@ -183,16 +182,14 @@ def merge_by_key(keyed: DataFrame, links: DataFrame, cols: MergeColumns = AUTHOR
     shuffle join, which adaptive execution splits where one key is skewed.
     """
     counted = materialize(link_counts(keyed, links, cols))
-    choice = materialize(survivor_choice(counted, cols))
-    chosen = broadcast_if_small(choice)
-    mapping = materialize(merge_map(counted, chosen, cols))
-    lookup = broadcast_if_small(mapping)
-    remaining = drop_merged(counted, lookup, cols).drop(cols.count)
+    choice = store(survivor_choice(counted, cols))
+    mapping = store(merge_map(counted, choice, cols))
+    remaining = drop_merged(counted, mapping, cols).drop(cols.count)
     return MergeResult(
         counted=counted,
         entities=remaining,
-        links=repoint_links(links, lookup, cols),
-        duplicates=duplicate_groups(counted, cols, groups=chosen),
+        links=repoint_links(links, mapping, cols),
+        duplicates=duplicate_groups(counted, cols, groups=choice),
         survivors=choice.select(cols.key, cols.main),
         merge_map=mapping,
         choice=choice,

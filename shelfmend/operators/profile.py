@@ -27,7 +27,7 @@ def link_pairs(links: DataFrame, link_col: str, entities: DataFrame | None = Non
     pairs = links.groupBy("book_id", link_col).agg(F.count(F.lit(1)).alias("n"))
     if entities is None:
         return pairs
-    ids = entities.select(F.col("id").alias("_id")).distinct().withColumn("_hit", F.lit(True))
+    ids = entities.select(F.col("id").alias("_id")).withColumn("_hit", F.lit(True))
     joined = pairs.join(ids, pairs[link_col] == ids["_id"], "left")
     return joined.withColumn("known", F.coalesce(F.col("_hit"), F.lit(False))).drop("_id", "_hit")
 
@@ -43,7 +43,7 @@ def orphan_targets(links: DataFrame, link_col: str, entities: DataFrame, table:
 
 def quarantine_reason(links: DataFrame, link_col: str, entities: DataFrame) -> DataFrame:
     """Links with ``reason``: null_book, null_target, orphan, or NULL for usable rows."""
-    ids = entities.select(F.col("id").alias("_id")).distinct().withColumn("_hit", F.lit(True))
+    ids = entities.select(F.col("id").alias("_id")).withColumn("_hit", F.lit(True))
     tagged = links.join(ids, links[link_col] == ids["_id"], "left")
     reason = (
         F.when(F.col("book_id").isNull(), F.lit("null_book"))

@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmend.functions.labels import SEPARATORS, split_pieces
-from shelfmend.operators.joins import broadcast_if_small
 from shelfmend.operators.ranking import assign_sequential_ids
-from shelfmend.session import materialize
+from shelfmend.session import materialize, store
 
 
 def compound_labels(labels: DataFrame, separator: str) -> DataFrame:
@@ -96,11 +95,11 @@ def split_pass(labels: DataFrame, separator: str, mark: int) -> SplitPass:
     labels, the compound relation and the next label table are read from them.
     """
     compounds = compound_labels(labels, separator).select("id", "name")
-    resolved = resolve_pieces(explode_pieces(compounds, separator), labels)
-    numbered, new_count = add_missing_labels(resolved, mark)
+    resolved = store(resolve_pieces(explode_pieces(compounds, separator), labels))
+    numbered, _ = add_missing_labels(resolved, mark)
     lookup_new = numbered.select(F.col("name").alias("piece"), F.col("id").alias("_new_id"))
     pieces = materialize(
-        resolved.join(broadcast_if_small(lookup_new, known_rows=new_count), "piece", "left").select(
+        resolved.join(lookup_new, "piece", "left").select(
             "compound_id",
             "position",
             "piece",
@@ -201,7 +200,7 @@ def relink(links: DataFrame, id_map: DataFrame, link_col: str = "subject_id") ->
             F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies").cast("int"))).otherwise(F.array(F.lit(0)))
         ).alias("_copy"),
     ).drop("_copy")
-    fan = broadcast_if_small(materialize(fan))
+    fan = store(fan)
     joined = links.join(fan, links[link_col] == fan["_old"], "left")
     kept = joined.filter(F.col("_old").isNull() | F.col("_new").isNotNull())
     return kept.withColumn(link_col, F.coalesce(F.col("_new"), F.col(link_col))).select(*links.columns)

@@ -278,25 +278,25 @@ class StableMerge:
     rounds: int
 
 
-def merge_until_stable(authors: DataFrame, links: DataFrame, max_rounds: int = 50) -> StableMerge:
+def merge_until_stable(authors: DataFrame, links: DataFrame) -> StableMerge:
     """Re-run the merge on its own output until a round finds no duplicate group.
 
     Round 1 is the normal job (stored keys kept). Later rounds key every author
     from its name and count links as the previous round left them. Counts and the
     merge map are carried on the author table round to round; the link table is
-    repointed once at the end through the composed map.
+    repointed once at the end through the composed map. From the second round on, keys come from
+    names that no round changes, so the rounds always end.
     """
     first = merge_authors(authors, links)
     total_map = first.merge_map
     current = _counts_after_merge(first.counted, first.merge_map).drop("normalized_name")
     rounds = 1
-    while True:
-        if rounds >= max_rounds:
-            raise RuntimeError(f"merge did not settle after {max_rounds} rounds")
+    merged = not total_map.isEmpty()
+    while merged:
         rounds += 1
         counted = materialize(K.with_match_key(current, key_col="normalized_name"))
         choice = materialize(M.survivor_choice(counted))
-        if choice.limit(1).count() == 0:
+        if choice.isEmpty():
             break
         step_map = materialize(M.merge_map(counted, choice))
         current = _counts_after_merge(counted, step_map).drop("normalized_name")

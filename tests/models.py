@@ -9,21 +9,31 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter, defaultdict
 
-import regex
-
 SEPARATORS = ("--", "->", " / ")
-_KEPT = regex.compile(r"[^\p{L}\p{N}_\p{White_Space}\x1c-\x1fЀ-ӿ؀-ۿ一-鿿]")
-_GLUED = regex.compile(r"(?<=[a-zA-Z])(?=[A-Z])")
+BLOCKS = ((0x0400, 0x04FF), (0x0600, 0x06FF), (0x4E00, 0x9FFF))  # Cyrillic, Arabic, CJK
 
 
 def key(name, split_initials=False):
+    """The match key by its written rules, one character at a time."""
     if name is None:
         return None
-    if split_initials:
-        name = _GLUED.sub(" ", name)
-    text = _KEPT.sub(" ", name.lower())
-    joined = " ".join(sorted(text.split()))
-    return "".join(c for c in unicodedata.normalize("NFKD", joined) if not unicodedata.combining(c))
+    spaced = ""
+    for at, char in enumerate(name):
+        glued = at > 0 and name[at - 1].isascii() and name[at - 1].isalpha() and "A" <= char <= "Z"
+        spaced += " " + char if split_initials and glued else char
+    words, word = [], ""
+    for char in spaced.lower() + " ":
+        in_block = any(low <= ord(char) <= high for low, high in BLOCKS)
+        if char == "_" or in_block or unicodedata.category(char)[0] in "LN":
+            word += char
+        elif word:
+            words.append(word)
+            word = ""
+    folded = []
+    for char in unicodedata.normalize("NFKD", " ".join(sorted(words))):
+        if unicodedata.combining(char) == 0:
+            folded.append(char)
+    return "".join(folded)
 
 
 def merge(authors, links, keys):
@@ -50,13 +60,17 @@ def merge(authors, links, keys):
     return survivors, mapping, out_links, names
 
 
-def python_capitalize(piece):
-    return piece.capitalize()
-
-
 def pieces(name, sep):
-    parts = [p.rstrip(".").strip().capitalize() for p in name.split(sep)]
-    return list(dict.fromkeys(parts))
+    """Pieces between separators: final periods go, then outer white space; the first letter is a capital, the others small."""
+    found = []
+    for part in name.split(sep):
+        while part.endswith("."):
+            part = part[:-1]
+        part = part.strip()
+        label = part[:1].title() + part.lower()[len(part[:1].lower()) :]
+        if label not in found:
+            found.append(label)
+    return found
 
 
 def guarded(labels, propose, guard=True):

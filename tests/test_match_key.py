@@ -6,7 +6,6 @@ import os
 import subprocess
 import sys
 import textwrap
-import unicodedata
 from pathlib import Path
 
 import pytest
@@ -14,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfmend.operators.keys import backfill_match_key, with_match_key
+from tests import models
 
 # (name, expected key, what the case pins)
 KEY_CASES = [
@@ -61,19 +61,6 @@ def test_split_initials(spark):
     assert got == ["j lee r r", "j lee r r", "kay mc", "jrr lee", None]
 
 
-def brute_force_key(name: str) -> str:
-    """Model of the key written with plain Python string operations."""
-    import regex
-
-    text = name.lower()
-    text = regex.sub(
-        r"[^\p{L}\p{N}_\p{White_Space}\x1c-\x1f\u0400-\u04ff\u0600-\u06ff\u4e00-\u9fff]", " ", text
-    )
-    words = sorted(text.split())
-    joined = " ".join(words)
-    return "".join(c for c in unicodedata.normalize("NFKD", joined) if not unicodedata.combining(c))
-
-
 ALPHABET = st.sampled_from(
     list("abcXYZ .,-'_09\t")
     + ["\u00a0", "\u001f", "\u00e9", "\u0301", "\u0142", "\u0130", "\u00df", "\ufb01", "\u0416"]
@@ -85,7 +72,7 @@ ALPHABET = st.sampled_from(
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=20))
 def test_key_matches_brute_force(spark, names):
     got = key_of_names(spark, names)
-    assert got == [brute_force_key(n) for n in names]
+    assert got == [models.key(n) for n in names]
 
 
 def test_backfill_keeps_stored_keys(spark):

@@ -88,9 +88,8 @@ def test_new_ids_do_not_depend_on_partitioning(spark):
     rows = [(f"n{i}", i // 3, i % 3) for i in range(300)]
     df = spark.createDataFrame(rows, "name string, c long, p int")
     order = [F.col("c"), F.col("p")]
-    runs = [{r["name"]: r["id"] for r in assign_sequential_ids(df, order, 40, num_partitions=n, single_task_rows=limit)[0].collect()}
-            for n, limit in ((1, 0), (5, 0), (16, 0), (8, 10**6))]
-    assert runs[0] == runs[1] == runs[2] == runs[3]
+    runs = [{r["name"]: r["id"] for r in assign_sequential_ids(df, order, 40, num_partitions=n)[0].collect()} for n in (1, 5, 16)]
+    assert runs[0] == runs[1] == runs[2]
     assert sorted(runs[0].values()) == list(range(41, 341))
 
 
