@@ -31,7 +31,7 @@ def pack(to: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row for each number in ``to``, with the bytes of its records' values in each column."""
     order = np.argsort(to, kind="stable")
     places, starts = np.unique(to[order], return_index=True)
-    ends = np.append(starts[1:], len(to))
+    ends = np.append(starts[1:], len(to))[: len(starts)]
     packed = {name: values[order] for name, values in columns.items()}
     arrays = [pa.array([v[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()) for v in packed.values()]
     return pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), *arrays], ["part", *columns])
