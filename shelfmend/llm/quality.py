@@ -41,8 +41,9 @@ CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 3
 #: Documents that the least standard deviations weigh as much as, in the spread of a group.
 PRIOR_DOCUMENTS = 50
-#: Squared distance at which a document is rejected (chi-squared with 4 degrees of freedom: 1 in 10^11).
-MOST_DISTANCE = 56.0
+#: Squared distance at which a document is rejected: chi-squared with one degree of freedom for each of the four
+#: features, passed by 1 in 10^5 documents that are like the rest of their group.
+MOST_DISTANCE = 28.47
 
 _SALTS = 32
 

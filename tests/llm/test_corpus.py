@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmend.llm import bpe, chat, main_text, merkle, mixture, personal_data, quality, repeated_passages, similar_documents, url_rules
 
@@ -117,6 +118,14 @@ def test_statistics_and_spans(spark):
     assert not verdicts[1].kept and not verdicts[2].kept
 
 
+def test_outliers_are_mostly_those_labelled_bad(spark, data_root):
+    folder = data_root / "sf0.1"
+    verdicts = quality.quality_verdicts(spark.read.parquet(f"{folder}/documents.parquet")).where("NOT base_failed")
+    labelled = verdicts.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    shares = {r.quality: r.rejected for r in labelled.groupBy("quality").agg(F.avg((~F.col("kept")).cast("int")).alias("rejected")).collect()}
+    assert shares[1] < 0.001 and shares[0] > 0.7
+
+
 def test_chat_reads_back(spark):
     # Made-up turns that quote the control strings.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nhi"), (1, 1, "assistant", r"<\|x|> ok"), (2, 0, None, None)]
