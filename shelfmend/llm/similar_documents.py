@@ -64,8 +64,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes of words, each the sum of its bytes' values times powers by place in the word."""
     values = _random_words(256 + 1)
+    # White space before the first word belongs to no word.
+    data, starts, ends = data[starts[0] :], starts - starts[0], ends - starts[0]
     place = np.arange(len(data), dtype=np.int64)
-    place -= np.repeat(starts, np.diff(np.append(starts, len(data)))) if len(starts) else 0
+    place -= np.repeat(starts, np.diff(np.append(starts, len(data))))
     longest = int((ends - starts).max())
     powers = np.cumprod(np.full(longest + 1, values[256]), dtype=np.uint64)
     inside = place < np.repeat(ends - starts, np.diff(np.append(starts, len(data))))

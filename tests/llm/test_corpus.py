@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,14 @@ def test_groups_equal_all_pairs(documents, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_white_space_before_the_first_word_changes_no_set(spark):
+    text = "one two three four five six"
+    (plain,), (led,) = (similar_documents.shingle_sets(pa.array([t])) for t in (text, "\n " + text))
+    assert plain.tolist() == led.tolist()
+    rows = similar_documents.similar_groups(spark.createDataFrame([(1, "\n " + text)], "doc_id long, text string")).collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 1)]
+
+
 def test_removed_bytes_equal_a_scan_of_all_strings(documents, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
