@@ -19,8 +19,8 @@ Texts are read in parts of a few megabytes, and every table but the fragments is
 
 Defined results for odd input: A-Z counts as a-z; a text with fewer words than a shingle is one
 shingle; a null text and one without words are similar to nothing; repeated rows are similar to
-each other; other columns do not matter; an empty table gives an empty result. ``doc_id`` should not
-be null; rows that share one are in one result row each.
+each other; other columns do not matter; an empty table gives an empty result. Rows that share a
+``doc_id`` are in one result row each. A null ``doc_id`` is never the lowest of a group with others.
 """
 
 from __future__ import annotations
@@ -128,7 +128,8 @@ def document_sets(documents: DataFrame) -> DataFrame:
             sizes, keys = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "n", "id"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "doc_id long, n long, id long")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, n long, id long")
 
 
 def comparable_sets(documents: DataFrame, sets: DataFrame) -> DataFrame:
@@ -271,8 +272,12 @@ def link_sets(sets: DataFrame) -> DataFrame:
 
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id of the documents that links lead to."""
+    return _groups(documents.select(F.col("doc_id").cast("long"), "text"))
+
+
+def _groups(documents: DataFrame) -> DataFrame:
+    """``similar_groups`` for a ``doc_id`` of any type that has an order."""
     read_texts_in_small_batches(documents)
-    documents = documents.select("doc_id", "text")
     sets = store(document_sets(documents))
     components = link_sets(store(comparable_sets(documents, sets)))
     lowest = sets.where("id IS NOT NULL").groupBy("id").agg(F.min("doc_id").alias("lowest"))
@@ -285,9 +290,21 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` with the lowest ``doc_id`` of their group."""
-    kept = similar_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])
+    """One row of ``documents`` from each group, that with the lowest ``doc_id``, and all rows without words.
+
+    Null ids come last. Among rows that share an id, a hash of all their columns decides.
+    """
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns])
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), row_hash.alias("hash"))
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    first = _groups(keyed.select(F.col("key").alias("doc_id"), "row.text")).where("doc_id = component_id")
+    kept = store(first.groupBy(F.col("doc_id").alias("key")).agg((F.sum(F.sign("n_shingles")) > 1).alias("repeated")))
+    # Rows that are equal in every column share a key. They are few or none, and only they are compared again.
+    repeated = store(kept.where("repeated").select("key"))
+    rows = keyed.join(kept.where("NOT repeated"), "key", "left_semi").unionByName(
+        keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    )
+    return rows.select(*[F.col(f"row.`{c}`") for c in documents.columns])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,6 +78,15 @@ def test_white_space_before_the_first_word_changes_no_set(spark):
     assert [tuple(r) for r in rows] == [(1, 2, 1)]
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    one, other, third = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(None, one, "x"), (None, other, "x"), (7, other, "x"), (5, third, "x"), (5, third, "x"), (5, third, "y"), (5, one + " more", "z")]
+    rows += [(None, None, "x"), (None, None, "x"), (8, " ", "x")]
+    kept = similar_documents.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()
+    found = sorted((r.doc_id or 0, r.text or "") for r in kept)
+    assert found == sorted([(5, one + " more"), (7, other), (5, third), (0, ""), (0, ""), (8, " ")])
+
+
 def test_removed_bytes_equal_a_scan_of_all_strings(documents, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
