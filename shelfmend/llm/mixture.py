@@ -8,7 +8,7 @@ length. The mix is a list of slots, each of which takes one block:
    draw, and sends each slot through a pseudorandom permutation of the source's block
    numbers. A source is used up before any of its blocks comes again.
 3. ``mix_pieces`` joins slots and blocks by source and block number: which words of which
-   document stand where. ``mix_documents`` cuts their text out.
+   document stand where. ``mix_documents`` cuts their text out and puts it in that order.
 
 Draws and permutations depend only on the seed, the source and its size, so a rerun, also of a
 single lost task, gives the same mix. One small row for each source is handled in one task; all
@@ -209,22 +209,28 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     """The mix as rows of ``documents``: each holds the words that one slot takes from one document.
 
     ``text`` is cut to them and ``n_chars``, where there is such a column, follows; the other columns
-    are those of the document.
+    are those of the document. Each partition, and so each file written from it, holds whole shards one
+    after the other, and their rows in the order of their places.
     """
     sizes = store(document_sizes(documents))
     sources = store(source_targets(sizes))
     pieces = mix_pieces(pack(sizes, sources), draw_slots(sources))
-    wanted = pieces.groupBy("row_key").agg(F.collect_list(F.struct("begin", "words")).alias("pieces"))
+    wanted = pieces.groupBy("row_key").agg(F.collect_list(F.struct("shard", "place", "first", "begin", "words")).alias("pieces"))
     keyed = documents.select(_row_key(documents).alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
     parts = keyed.join(wanted, "row_key").select("row", "pieces", _words(F.col("row.text")).alias("parts"))
-    texts = parts.select(
-        "row",
-        F.explode(
-            F.transform("pieces", lambda p: F.array_join(F.slice("parts", (p["begin"] + 1).cast("int"), p["words"].cast("int")), ""))
-        ).alias("text"),
+
+    def cut(piece: Column) -> Column:
+        text = F.array_join(F.slice("parts", (piece["begin"] + 1).cast("int"), piece["words"].cast("int")), "")
+        return F.struct(*[piece[c].alias(c) for c in ("shard", "place", "first")], text.alias("text"))
+
+    texts = parts.select("row", F.explode(F.transform("pieces", cut)).alias("piece"))
+    # Only the columns of the result go with the pieces, not the whole text of their document.
+    others = F.struct(*[F.col(f"row.`{c}`").alias(c) for c in documents.columns if c not in ("text", "n_chars")])
+    ordered = (
+        texts.select("piece.*", others.alias("row")).repartition("shard").sortWithinPartitions("shard", "place", "first")
     )
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return texts.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns])
+    return ordered.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns])
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,6 +113,17 @@ def test_mix_meets_targets(documents, texts):
     assert all(r.text in texts[r.doc_id] and r.row == "clash" for r in mixture.mix_documents(documents).collect())
 
 
+def test_mix_stands_by_shard_and_place(documents, monkeypatch):
+    monkeypatch.setattr(mixture, "SHARD_SLOTS", 4)
+    sizes = mixture.document_sizes(documents)
+    sources = mixture.source_targets(sizes)
+    pieces = mixture.mix_pieces(mixture.pack(sizes, sources), mixture.draw_slots(sources)).orderBy("shard", "place", "first").collect()
+    shards = {p.shard: [q.words for q in pieces if q.shard == p.shard] for p in pieces}
+    found = [len(WORD.findall(r.text)) for r in mixture.mix_documents(documents).collect()]
+    assert len(shards) > 1 and len(found) == len(pieces)
+    assert all(any(found[at : at + len(words)] == words for at in range(len(found))) for words in shards.values())
+
+
 def test_fingerprints_show_equality_and_edits():
     text = "\n".join(f"Paragraph {i} says something about number {i} and what comes after." for i in range(9))
     edited = text.replace("number 4", "number five")
