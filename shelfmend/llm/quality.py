@@ -129,23 +129,30 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return dealt.join(copies, ["grp", "salt"]).drop("salt")
 
 
-def _squared_distance(names: list[str]) -> Column:
-    """Mahalanobis distance from the group's ``m_*`` centre under its ``c_*`` covariances.
+def _with_factor(groups: DataFrame, names: list[str]) -> DataFrame:
+    """``groups`` with the Cholesky factor ``f_*`` of their covariance matrix in place of the covariances ``c_*``.
 
-    The Cholesky factor of the covariance matrix, and forward substitution with it, written out.
+    Each entry is a column of its own that the next ones refer to. Written out in full, they would make
+    plans that fill the memory of the driver.
     """
-    factor: dict[tuple[int, int], Column] = {}
-    scaled: list[Column] = []
     for i, a in enumerate(names):
-        for j in range(i + 1):
-            rest = F.col(f"c_{names[j]}_{a}")
-            for k in range(j):
-                rest = rest - factor[i, k] * factor[j, k]
-            factor[i, j] = F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / factor[j, j]
+        for j, b in enumerate(names[: i + 1]):
+            rest = F.col(f"c_{b}_{a}")
+            for c in names[:j]:
+                rest = rest - F.col(f"f_{a}_{c}") * F.col(f"f_{b}_{c}")
+            entry = F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / F.col(f"f_{b}_{b}")
+            groups = groups.withColumn(f"f_{a}_{b}", entry)
+    return groups.drop(*[f"c_{b}_{a}" for i, a in enumerate(names) for b in names[: i + 1]])
+
+
+def _squared_distance(names: list[str]) -> Column:
+    """Mahalanobis distance from the group's ``m_*`` centre: forward substitution with the factor ``f_*``."""
+    scaled: list[Column] = []
+    for a in names:
         gap = F.col(a) - F.col(f"m_{a}")
-        for k in range(i):
-            gap = gap - factor[i, k] * scaled[k]
-        scaled.append(gap / factor[i, i])
+        for c, z in zip(names, scaled, strict=False):
+            gap = gap - F.col(f"f_{a}_{c}") * z
+        scaled.append(gap / F.col(f"f_{a}_{a}"))
     total = F.lit(0.0)
     for z in scaled:
         total = total + z * z
@@ -165,7 +172,7 @@ def _moments(names: list[str]) -> list[Column]:
 
 
 def group_estimates(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Robust centre and covariances of each ``grp``: concentration steps from its medians.
+    """Robust centre of each ``grp`` and factor of its covariances: concentration steps from its medians.
 
     Each step keeps the nearest ``CORE_SHARE`` of a group and estimates anew from them, which
     never raises the determinant of the covariance matrix.
@@ -174,13 +181,12 @@ def group_estimates(rows: DataFrame, names: list[str]) -> DataFrame:
     spread = [
         F.lit(FEATURES[a][1] ** 2 if a == b else 0.0).alias(f"c_{a}_{b}") for i, b in enumerate(names) for a in names[: i + 1]
     ]
-    groups = store(rows.groupBy("grp").agg(*start).select("*", *spread))
+    groups = store(_with_factor(rows.groupBy("grp").agg(*start).select("*", *spread), names))
     for _ in range(CONCENTRATION_STEPS):
         far = _with_group(rows, groups).select("grp", "doc_id", *names, _squared_distance(names).alias("far"))
         core = far.groupBy("grp").agg(F.percentile_approx("far", CORE_SHARE).alias("most"))
-        groups = store(
-            _with_group(far, core).where(F.col("far") <= F.col("most")).groupBy("grp").agg(*_moments(names))
-        )
+        kept = _with_group(far, core).where(F.col("far") <= F.col("most"))
+        groups = store(_with_factor(kept.groupBy("grp").agg(*_moments(names)), names))
     return groups
 
 
