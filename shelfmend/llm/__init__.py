@@ -12,7 +12,10 @@ Every module holds one operator that takes and returns DataFrames:
 * ``quality``            text statistics and outlier rejection
 * ``repeated_passages``  removal of passages seen earlier in the corpus
 * ``mixture``            a corpus mixed to weights per source
+* ``vector_clusters``    exact k-means over embeddings
+* ``phrases``            phrases whose words stand together more often than by chance
+* ``token_files``        token ids as files of equal-length sequences
 
-``queries`` applies them to the tables of a folder. Nothing outside this package
-imports it.
+Each also has a function that applies it to the tables of a folder. Nothing outside this
+package imports it.
 """
