@@ -9,10 +9,10 @@ Counting goes by prefix-free parsing, so that text which occurs many times is lo
 3. N-grams are counted in the dictionary, weighted by frequency. One that begins in the last window
    of a chunk belongs to the next chunk and is counted there only.
 
-A phrase is as frequent as ``min_count`` only if all its words and pairs are. Their hashes are counted
-first and set bits in a filter of fixed size; phrases that pass it are then counted by their text. The
-filter may let rarer ones through, which their exact count removes. It never holds a frequent one back,
-whatever the size of the corpus.
+A phrase occurs ``min_count`` times only if all its words, pairs and triples do. Their hashes are counted
+first, one length after the other, and set bits in filters of fixed size; phrases that pass them are then
+counted by their text. A filter may let rarer ones through, which their exact count removes. It never holds
+a frequent one back, whatever the size of the corpus.
 
 Defined results for odd input: a null text holds nothing; a null language is ``und``; rows that repeat
 count each time; other columns do not matter; an empty table gives no phrases.
@@ -48,7 +48,7 @@ TOP = 2000
 #: Symbols in a chunk, on average.
 CHUNK_SYMBOLS = 64
 
-#: The frequent words or pairs of a corpus set bits in this many 64-bit numbers, 8 MB in all.
+#: The frequent words, pairs or triples of a corpus set bits in this many 64-bit numbers, 8 MB in all.
 FILTER_SLOTS = 1 << 20
 
 _OVERLAP = LONGEST - 1
@@ -60,10 +60,10 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 
 
 def _mix(*parts: np.ndarray) -> np.ndarray:
-    """One well spread 64-bit hash of up to four columns of numbers."""
+    """One well spread hash of 40 bits, or a few more, of up to four columns of numbers."""
     h = sum(part.astype(np.uint64) * factor for part, factor in zip(parts, _FACTORS, strict=False))
     h = (h ^ (h >> np.uint64(32))) * _FACTORS[3]
-    return h ^ (h >> np.uint64(29))
+    return h >> np.uint64(24)
 
 
 def chunks_of(text: bytes) -> Iterator[tuple[bytes, int]]:
@@ -123,7 +123,7 @@ class _Symbols:
         self.code, self.lang_code = codes(self.vocabulary)[self.ids], codes(self.langs)[self.lang]
 
     def hashes(self, length: int) -> np.ndarray:
-        """The hash of the words or pairs of words that begin at each place, with their language."""
+        """The hash of the ``length`` words that begin at each place, with their language."""
         n = len(self.ids) - length + 1
         return _mix(self.lang_code[:n], *(self.code[i : n + i] for i in range(length)))
 
@@ -133,9 +133,9 @@ class _Symbols:
         return np.logical_and.reduce([self.word[i : n + i] for i in range(length)])
 
     def passing(self, length: int, known: np.ndarray) -> np.ndarray:
-        """Whether the words or pairs that begin at each place may be frequent."""
+        """Whether the ``length`` words that begin at each place may be frequent."""
         h = self.hashes(length)
-        bits = known[(h >> np.uint64(44)).astype(np.int64)] >> (h >> np.uint64(38) & np.uint64(63))
+        bits = known[(h >> np.uint64(20)).astype(np.int64)] >> (h >> np.uint64(14) & np.uint64(63))
         return self.whole(length) & (bits & np.uint64(1)).astype(bool)
 
 
@@ -146,15 +146,15 @@ def _sum_by(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[firsts], np.add.reduceat(weights[order], firsts) if len(firsts) else weights[:0]
 
 
-def _count_hashes(length: int, words: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_hashes(length: int, shorter: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             symbols = _Symbols(batch)
             n = len(symbols.ids) - length + 1
             fits = symbols.whole(length) & symbols.own[:n]
-            if words is not None:
-                frequent = symbols.passing(1, words.value)
-                fits &= frequent[:n] & frequent[length - 1 :]
+            if shorter is not None:
+                frequent = symbols.passing(length - 1, shorter.value)
+                fits &= frequent[:-1] & frequent[1:]
             hashes = symbols.hashes(length)[fits].view(np.int64)
             firsts, sums = _sum_by(hashes, symbols.weight[:n][fits])
             yield pa.RecordBatch.from_arrays([pa.array(hashes[firsts]), pa.array(sums)], ["h", "n"])
@@ -162,24 +162,24 @@ def _count_hashes(length: int, words: Broadcast | None) -> Callable[[Iterator[pa
     return count
 
 
-def _frequent(chunks: DataFrame, length: int, min_count: int, words: Broadcast | None) -> Broadcast:
-    """The filter that all words (or pairs, of words in ``words``) with ``min_count`` occurrences pass."""
-    counts = chunks.select("lang", "chunk", "n").mapInArrow(_count_hashes(length, words), "h long, n long")
+def _frequent(chunks: DataFrame, length: int, min_count: int, shorter: Broadcast | None) -> Broadcast:
+    """The filter that each run of ``length`` words with ``min_count`` occurrences passes, given that for one word less."""
+    counts = chunks.select("lang", "chunk", "n").mapInArrow(_count_hashes(length, shorter), "h long, n long")
     frequent = counts.groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    bit = F.expr("shiftleft(1L, CAST(shiftrightunsigned(h, 38) & 63 AS INT))")
-    slots = frequent.groupBy(F.shiftrightunsigned("h", 44).alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bit = F.expr("shiftleft(1L, CAST(shiftright(h, 14) & 63 AS INT))")
+    slots = frequent.groupBy(F.shiftright("h", 20).alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
     known = np.zeros(FILTER_SLOTS, dtype=np.uint64)
     known[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
     return chunks.sparkSession.sparkContext.broadcast(known)
 
 
-def _count_phrases(words: Broadcast, pairs: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_phrases(words: Broadcast, pairs: Broadcast, triples: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             symbols = _Symbols(batch)
             size = len(symbols.vocabulary)
             starts = np.flatnonzero(symbols.passing(1, words.value) & symbols.own)
-            pair = np.append(symbols.passing(2, pairs.value), False)
+            pair, triple = symbols.passing(2, pairs.value), symbols.passing(3, triples.value)
             keys = symbols.lang[starts] * size + symbols.ids[starts]
             for length in range(1, LONGEST + 1):
                 firsts, sums = _sum_by(keys, symbols.weight[starts])
@@ -189,7 +189,7 @@ def _count_phrases(words: Broadcast, pairs: Broadcast) -> Callable[[Iterator[pa.
                 lang = symbols.langs.take(pa.array(symbols.lang[at]))
                 yield pa.RecordBatch.from_arrays([lang, phrase, pa.array(sums)], ["lang", "phrase", "n"])
                 if length < LONGEST:
-                    longer = pair[starts + length - 1]
+                    longer = pair[starts] if length == 1 else triple[starts + length - 2]
                     keys, starts = np.unique(keys[longer], return_inverse=True)[1], starts[longer]
                     keys = keys * size + symbols.ids[starts + length]
 
@@ -200,7 +200,8 @@ def phrase_counts(chunks: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``phrase`` and ``f`` of all phrases of 1 to ``LONGEST`` words that occur ``min_count`` times."""
     words = _frequent(chunks, 1, min_count, None)
     pairs = _frequent(chunks, 2, min_count, words)
-    counted = chunks.select("lang", "chunk", "n").mapInArrow(_count_phrases(words, pairs), "lang string, phrase string, n long")
+    count = _count_phrases(words, pairs, _frequent(chunks, 3, min_count, pairs))
+    counted = chunks.select("lang", "chunk", "n").mapInArrow(count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
 
 
