@@ -53,8 +53,12 @@ def name_lookup(labels: DataFrame) -> DataFrame:
 
 
 def resolve_pieces(pieces: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pieces with the id of the existing label of the same name (NULL when none)."""
-    lookup = name_lookup(labels).withColumnRenamed("name", "piece")
+    """Pieces with the id of the existing label of the same name (NULL when none).
+
+    The lookup is stored first. A join right on top of its grouping would have to keep all pieces of one
+    name in one task; joined to a stored table, a name that many compounds hold is spread over several.
+    """
+    lookup = store(name_lookup(labels).withColumnRenamed("name", "piece"))
     return pieces.join(lookup, "piece", "left")
 
 

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from shelfmend.operators import keys as K
 from shelfmend.operators import merge as M
 from shelfmend.session import materialize
-from shelfmend.sources.catalog import JdbcSource, join_path, read_table
-from shelfmend.sources.sinks import write_audit, write_table
-
-Source = str | JdbcSource
+from shelfmend.sources.catalog import Source, read_table
+from shelfmend.sources.sinks import write_table
+from shelfmend.sources.versions import publish
 
 AUTHOR_OUTPUT = ["id", "name", "created_at", "updated_at"]
 
@@ -175,6 +174,11 @@ def author_merge_ci(spark: SparkSession, source: Source) -> DataFrame:
     return _merged(spark, source, collation="UNICODE_CI_AI").entities.select(*AUTHOR_OUTPUT)
 
 
+def author_merge_ci_links(spark: SparkSession, source: Source) -> DataFrame:
+    """author_book after the case- and accent-insensitive merge."""
+    return _merged(spark, source, collation="UNICODE_CI_AI").links.select("author_id", "book_id")
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -366,21 +370,24 @@ def upsert_merge(
 def run_author_merge(
     spark: SparkSession, source: Source, target_dir: str, split_initials: bool = False
 ) -> dict[str, str]:
-    """Run the author job and write its outputs under ``target_dir``.
+    """Run the author job and publish its tables in ``target_dir``; return the path of each.
 
-    Writes ``authors`` (survivors without the key column), ``author_book``
-    (repointed), ``authors_map`` and replaces the ``authors_duplicates`` and
-    ``authors_main`` audit tables. Returns the path of each output.
+    They are ``authors`` (survivors without the key column), ``author_book`` (repointed), ``authors_map``,
+    and the audits ``authors_duplicates`` and ``authors_main``, which replace those of the run before.
     """
-    result = _merged(spark, source, split_initials=split_initials)
-    out = {name: join_path(target_dir, name) for name in
-           ("authors", "author_book", "authors_map", "authors_duplicates", "authors_main")}
-    write_table(result.entities.drop("normalized_name"), out["authors"])
-    write_table(result.links, out["author_book"])
-    write_table(result.merge_map, out["authors_map"])
-    write_audit(result.duplicates, out["authors_duplicates"])
-    write_audit(result.survivors, out["authors_main"])
-    return out
+    tables = author_tables(_merged(spark, source, split_initials=split_initials))
+    return publish(spark, tables, target_dir).paths(tables)
+
+
+def author_tables(result: M.MergeResult) -> dict[str, DataFrame]:
+    """The tables that an author merge leaves, by name."""
+    return {
+        "authors": result.entities.select(*AUTHOR_OUTPUT),
+        "author_book": result.links,
+        "authors_map": result.merge_map,
+        "authors_duplicates": result.duplicates,
+        "authors_main": result.survivors,
+    }
 
 
 def run_key_backfill(spark: SparkSession, source: Source, target: str) -> str:

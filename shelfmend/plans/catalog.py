@@ -15,11 +15,9 @@ from shelfmend.operators import profile as P
 from shelfmend.operators import sketches as K
 from shelfmend.plans.authors import author_key_backfill, author_link_counts
 from shelfmend.session import checkpoint_dir
-from shelfmend.sources.catalog import CATALOG_SCHEMAS, JdbcSource, join_path, read_table
+from shelfmend.sources.catalog import CATALOG_SCHEMAS, Source, join_path, read_table
 from shelfmend.sources.sinks import write_table
 
-Source = str | JdbcSource
-
 
 def _read(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return read_table(spark, source, table)

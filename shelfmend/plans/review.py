@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfmend.operators.merge import MergeResult
 from shelfmend.operators.similar_keys import count_shared, initials_pairs, single_edit_pairs
-from shelfmend.plans.authors import Source, merge_authors
+from shelfmend.plans.authors import merge_authors
 from shelfmend.plans.subjects import normalize_labels
 from shelfmend.session import store
-from shelfmend.sources.catalog import read_table
+from shelfmend.sources.catalog import Source, read_table
 
 
 def _merged_by_name(spark: SparkSession, source: Source) -> tuple[MergeResult, DataFrame]:

@@ -19,10 +19,8 @@ from shelfmend.operators import merge as M
 from shelfmend.operators import split as S
 from shelfmend.operators.keys import with_match_key
 from shelfmend.session import materialize
-from shelfmend.sources.catalog import JdbcSource, join_path, read_table
-from shelfmend.sources.sinks import write_audit, write_table
-
-Source = str | JdbcSource
+from shelfmend.sources.catalog import Source, read_table
+from shelfmend.sources.versions import latest_version, publish
 
 LABEL_OUTPUT = ["id", "name", "created_at", "updated_at"]
 
@@ -55,7 +53,7 @@ def subject_strip_period(spark: SparkSession, source: Source) -> DataFrame:
 
 def subject_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Labels after the three guarded cleaning steps."""
-    return C.clean_labels(_subjects(spark, source)).labels.select("id", "name")
+    return C.clean_labels(_subjects(spark, source)).labels.select(*LABEL_OUTPUT)
 
 
 def subject_clean_unguarded(spark: SparkSession, source: Source) -> DataFrame:
@@ -246,6 +244,12 @@ def subject_merge_by_key(spark: SparkSession, source: Source) -> DataFrame:
     return result.entities.select(*LABEL_OUTPUT)
 
 
+def subject_merge_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Each match key that several labels hold, with their spellings and the label that survives."""
+    result = merge_subjects_by_key(_subjects(spark, source), _links(spark, source))
+    return result.duplicates.join(result.survivors, "normalized_name").select("normalized_name", "names", "main_subject_id")
+
+
 def subject_merge_by_key_links(spark: SparkSession, source: Source) -> DataFrame:
     """book_subject with links of merged-away labels repointed to their survivor."""
     result = merge_subjects_by_key(_subjects(spark, source), _links(spark, source))
@@ -281,25 +285,27 @@ def top_subjects_by_links(spark: SparkSession, source: Source, top: int = 100) -
 
 
 def run_subject_job(spark: SparkSession, source: Source, target_dir: str, guard: bool = True) -> dict[str, str]:
-    """Run the subject job and write ``subjects`` and ``book_subject`` under ``target_dir``."""
-    job = _job(spark, source, guard=guard)
-    out = {name: join_path(target_dir, name) for name in ("subjects", "book_subject", "subject_id_map")}
-    write_table(job.labels, out["subjects"])
-    write_table(job.links_out, out["book_subject"])
-    write_table(job.cascade.id_map, out["subject_id_map"])
-    return out
+    """Run the subject job and publish its tables in ``target_dir``; return the path of each.
+
+    New labels get ids above all that earlier runs into the same target gave out.
+    """
+    earlier = latest_version(spark, target_dir)
+    mark = earlier.highest_subject_id if earlier else None
+    job = normalize_labels(_subjects(spark, source), _links(spark, source), guard=guard, mark=mark)
+    tables = {"subjects": job.labels, "book_subject": job.links_out, "subject_id_map": job.cascade.id_map}
+    return publish(spark, tables, target_dir, job.cascade.mark).paths(tables)
 
 
 def run_subject_merge(spark: SparkSession, source: Source, target_dir: str) -> dict[str, str]:
-    """Merge labels by key and write labels, repointed links and both audit tables."""
+    """Merge labels by key and publish labels, repointed links and both audit tables."""
     result = merge_subjects_by_key(_subjects(spark, source), _links(spark, source))
-    out = {name: join_path(target_dir, name) for name in
-           ("subjects", "book_subject", "subjects_duplicates", "subjects_main")}
-    write_table(result.entities.drop("normalized_name"), out["subjects"])
-    write_table(result.links, out["book_subject"])
-    write_audit(result.duplicates, out["subjects_duplicates"])
-    write_audit(result.survivors, out["subjects_main"])
-    return out
+    tables = {
+        "subjects": result.entities.drop("normalized_name"),
+        "book_subject": result.links,
+        "subjects_duplicates": result.duplicates,
+        "subjects_main": result.survivors,
+    }
+    return publish(spark, tables, target_dir).paths(tables)
 
 
 # ---------------------------------------------------------------- result SQL
@@ -338,8 +344,9 @@ SUBJECT_STRIP_PERIOD_SQL = _guarded_step_sql("subjects", _STRIP_PERIOD_PROPOSAL)
 
 SUBJECT_CLEAN_SQL = f"""
 WITH trimmed AS ({_guarded_step_sql("subjects", _TRIM_PROPOSAL)}),
-capitalized AS ({_guarded_step_sql("trimmed", _CAPITALIZE_PROPOSAL)})
-{_guarded_step_sql("capitalized", _STRIP_PERIOD_PROPOSAL)}
+capitalized AS ({_guarded_step_sql("trimmed", _CAPITALIZE_PROPOSAL)}),
+stripped AS ({_guarded_step_sql("capitalized", _STRIP_PERIOD_PROPOSAL)})
+SELECT id, stripped.name, created_at, updated_at FROM stripped JOIN subjects USING (id)
 """
 
 SUBJECT_CLEAN_UNGUARDED_SQL = f"""

@@ -8,6 +8,7 @@ from shelfmend.sources.catalog import (
     SUBJECTS_SCHEMA,
     Catalog,
     JdbcSource,
+    SchemaMismatchError,
     read_catalog,
     read_table,
     table_path,
@@ -22,6 +23,7 @@ __all__ = [
     "SUBJECTS_SCHEMA",
     "Catalog",
     "JdbcSource",
+    "SchemaMismatchError",
     "SourceOverwriteError",
     "check_target",
     "read_catalog",

@@ -46,6 +46,14 @@ BOOK_SUBJECT_SCHEMA = T.StructType(
     ]
 )
 
+NEW_BOOKS_SCHEMA = T.StructType(
+    [
+        T.StructField("import_id", T.LongType()),
+        T.StructField("book_id", T.LongType()),
+        T.StructField("headings", T.ArrayType(T.StringType())),
+    ]
+)
+
 CATALOG_SCHEMAS = {
     "authors": AUTHORS_SCHEMA,
     "author_book": AUTHOR_BOOK_SCHEMA,
@@ -53,6 +61,15 @@ CATALOG_SCHEMAS = {
     "book_subject": BOOK_SUBJECT_SCHEMA,
 }
 
+DELIVERY_SCHEMAS = {"new_books": NEW_BOOKS_SCHEMA}
+
+# Columns that a table may lack: they are read as NULL.
+OPTIONAL_COLUMNS = {"normalized_name"}
+
+
+class SchemaMismatchError(ValueError):
+    """Raised when a stored table lacks a declared column or holds it in another type."""
+
 
 @dataclass(frozen=True)
 class JdbcSource:
@@ -69,25 +86,45 @@ class JdbcSource:
     partition_bounds: dict[str, tuple[str, int, int]] = field(default_factory=dict)
 
 
+#: Where a job reads its tables.
+Source = str | dict[str, str] | JdbcSource
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path parts with '/', keeping URI schemes such as ``hdfs://`` intact."""
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
-def table_path(catalog_dir: str, table: str) -> str:
-    """Location of a table in a catalog folder of Parquet files."""
-    return join_path(catalog_dir, f"{table}.parquet")
+def table_path(catalog: str | dict[str, str], table: str) -> str:
+    """Location of a table: ``<table>.parquet`` in a catalog folder, or as a published version lists it."""
+    return join_path(catalog, f"{table}.parquet") if isinstance(catalog, str) else catalog[table]
 
 
-def read_table(spark: SparkSession, source: str | JdbcSource, table: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Read one catalog table with its declared schema.
 
-    ``source`` is a folder of ``<table>.parquet`` files or a ``JdbcSource``.
+    ``source`` is a folder of ``<table>.parquet`` files, a dict of table paths (such as the tables
+    of a published version) or a ``JdbcSource``. The files' own columns
+    are compared with the declared ones first: read with a schema, a renamed column would be all NULL.
     """
-    schema = CATALOG_SCHEMAS[table]
+    schema = (CATALOG_SCHEMAS | DELIVERY_SCHEMAS)[table]
     if isinstance(source, JdbcSource):
         return _read_jdbc(spark, source, table, schema)
-    return spark.read.schema(schema).parquet(table_path(source, table))
+    path = table_path(source, table)
+    check_schema(spark.read.parquet(path).schema, schema, path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def check_schema(stored: T.StructType, declared: T.StructType, path: str) -> None:
+    """Refuse a table without a declared column, or with another type in it."""
+    types = {f.name: f.dataType.simpleString() for f in stored}
+    wrong = [
+        f"{f.name} is {types.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+        for f in declared
+        if types.get(f.name) != f.dataType.simpleString() and not (f.name in OPTIONAL_COLUMNS and f.name not in types)
+    ]
+    if wrong:
+        raise SchemaMismatchError(f"{path}: {'; '.join(wrong)}")
 
 
 def _read_jdbc(spark: SparkSession, source: JdbcSource, table: str, schema: T.StructType) -> DataFrame:
@@ -121,6 +158,6 @@ class Catalog:
     book_subject: DataFrame
 
 
-def read_catalog(spark: SparkSession, source: str | JdbcSource) -> Catalog:
+def read_catalog(spark: SparkSession, source: Source) -> Catalog:
     """Read all four catalog tables from ``source``."""
     return Catalog(**{name: read_table(spark, source, name) for name in CATALOG_SCHEMAS})

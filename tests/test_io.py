@@ -11,7 +11,7 @@ import pytest
 from shelfmend.plans import authors as A
 from shelfmend.plans import catalog as K
 from shelfmend.plans import subjects as S
-from shelfmend.sources import SourceOverwriteError, read_catalog, read_table, write_table
+from shelfmend.sources import SchemaMismatchError, SourceOverwriteError, read_catalog, read_table, write_table
 from shelfmend.sources.catalog import AUTHORS_SCHEMA, join_path
 
 
@@ -72,6 +72,19 @@ def test_subject_job_writes_labels_and_links(spark, small_catalog):
     assert links == Counter(tuple(r) for r in S.subject_normalize_links(spark, small_catalog).collect())
 
 
+def test_renamed_or_retyped_column_stops_the_read(spark, tmp_path):
+    spark.createDataFrame([(1, 2)], "author_id long, book long").write.parquet(f"{tmp_path}/author_book.parquet")
+    with pytest.raises(SchemaMismatchError, match="book_id is missing"):
+        read_table(spark, str(tmp_path), "author_book")
+    spark.createDataFrame([(1, "2")], "subject_id long, book_id string").write.parquet(f"{tmp_path}/book_subject.parquet")
+    with pytest.raises(SchemaMismatchError, match="book_id is string"):
+        read_table(spark, str(tmp_path), "book_subject")
+    spark.createDataFrame([(1, "a", None, None)], "id long, name string, created_at timestamp, updated_at timestamp").write.parquet(
+        f"{tmp_path}/authors.parquet"
+    )
+    assert read_table(spark, str(tmp_path), "authors").first()["normalized_name"] is None
+
+
 def test_quarantine_run_keeps_every_row(spark, small_catalog):
     target = tempfile.mkdtemp(prefix="quarantine-")
     out = K.run_link_quarantine(spark, small_catalog, f"{target}/run")

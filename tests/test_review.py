@@ -42,9 +42,9 @@ def test_pairs_of_made_up_keys(spark):
     assert len(got) > 3
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def catalog(request, data_root):
-    return str(data_root / request.param)
+@pytest.fixture(scope="module")
+def catalog(small_catalog):
+    return small_catalog
 
 
 @pytest.fixture(scope="module")
