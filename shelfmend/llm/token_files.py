@@ -27,6 +27,7 @@ import re
 import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -53,7 +54,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: What a byte-level tokenizer encodes apart: endings, words, numbers, signs and white space.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-_MOST_PIECES = 1 << 19
+_MOST_PIECES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -70,7 +71,8 @@ class PieceEncoder:
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.width = np.dtype(self.code).type
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -81,7 +83,7 @@ class PieceEncoder:
             self.known = {}
             new = list(set(chain.from_iterable(split)))
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, dtype=self.width).tobytes()
+            self.known[piece] = array(self.code, found.ids).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype=self.width) for pieces in split]
 
 
