@@ -346,7 +346,8 @@ SUBJECT_CLEAN_SQL = f"""
 WITH trimmed AS ({_guarded_step_sql("subjects", _TRIM_PROPOSAL)}),
 capitalized AS ({_guarded_step_sql("trimmed", _CAPITALIZE_PROPOSAL)}),
 stripped AS ({_guarded_step_sql("capitalized", _STRIP_PERIOD_PROPOSAL)})
-SELECT id, stripped.name, created_at, updated_at FROM stripped JOIN subjects USING (id)
+SELECT id, stripped.name, created_at AT TIME ZONE 'UTC' AS created_at, updated_at AT TIME ZONE 'UTC' AS updated_at
+FROM stripped JOIN subjects USING (id)
 """
 
 SUBJECT_CLEAN_UNGUARDED_SQL = f"""

@@ -4,20 +4,18 @@ Each function turns streaming DataFrames into the streaming result of one job
 step; ``shelfmend.plans.streams`` starts them against a catalog folder. Row-wise
 steps (keys, pieces, relinking through a fixed map) are plain streaming
 projections and stream-static joins. Running counts are streaming aggregations.
-Survivor choice needs every author's key and link count together, so each
-micro-batch stores what it received and recomputes only the groups it touched.
+Survivor choice builds on one of those: a running key and link count per entity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmend.operators import merge as M
 from shelfmend.operators.keys import backfill_match_key, with_match_key
 from shelfmend.operators.split import compound_labels, explode_pieces, relink
 from shelfmend.session import materialize
-from shelfmend.sources.catalog import join_path
 
 
 def keyed_authors(authors: DataFrame) -> DataFrame:
@@ -69,50 +67,15 @@ def names_of_group(batch: DataFrame) -> DataFrame:
     )
 
 
-def survivor_events(authors: DataFrame, links: DataFrame) -> DataFrame:
-    """Authors (with their backfilled key) and link rows as one stream of events."""
-    keyed = backfill_match_key(authors.select("id", "name", "normalized_name"))
-    author_events = keyed.select(
-        F.lit("author").alias("kind"), F.col("id").alias("author_id"), "normalized_name"
-    )
-    link_events = links.filter(F.col("author_id").isNotNull()).select(
-        F.lit("link").alias("kind"), "author_id", F.lit(None).cast("string").alias("normalized_name")
-    )
-    return author_events.unionByName(link_events)
+def member_totals(keyed: DataFrame, links: DataFrame, cols: M.MergeColumns) -> DataFrame:
+    """Running key and link count of every id seen in either stream: the id, the key and the count column.
 
-
-def survivor_updater(spark: SparkSession, state_dir: str):
-    """A foreachBatch function keeping the survivor of every touched duplicate group current.
-
-    Each batch stores its author keys and per-author link counts under
-    ``epoch=<id>`` (overwritten on replay), then recomputes the survivor of every
-    key that gained a member or whose members gained links.
+    Entities and links feed one aggregation, so links may come before the entity that they point at. Its
+    state lies in the checkpoint: a restarted stream goes on from there and counts no row twice.
     """
-    keys_dir, counts_dir, out_dir = (join_path(state_dir, p) for p in ("keys", "counts", "survivors"))
-
-    def update(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        authors = batch.filter(F.col("kind") == "author").select("author_id", "normalized_name")
-        counts = (
-            batch.filter(F.col("kind") == "link").groupBy("author_id").agg(F.count(F.lit(1)).alias("book_count"))
-        )
-        authors.write.mode("overwrite").parquet(join_path(keys_dir, f"epoch={epoch}"))
-        counts.write.mode("overwrite").parquet(join_path(counts_dir, f"epoch={epoch}"))
-        all_keys = spark.read.parquet(keys_dir).select("author_id", "normalized_name")
-        all_counts = spark.read.parquet(counts_dir).groupBy("author_id").agg(F.sum("book_count").alias("book_count"))
-        touched = (
-            authors.select("normalized_name")
-            .unionByName(all_keys.join(counts.select("author_id"), "author_id", "left_semi").select("normalized_name"))
-            .filter(F.col("normalized_name").isNotNull())
-            .distinct()
-        )
-        members = all_keys.join(touched, "normalized_name", "left_semi")
-        counted = members.join(all_counts, "author_id", "left").select(
-            F.col("author_id").alias("id"),
-            "normalized_name",
-            F.coalesce(F.col("book_count"), F.lit(0)).cast("long").alias("book_count"),
-        )
-        M.survivors(counted).write.mode("overwrite").parquet(join_path(out_dir, f"epoch={epoch}"))
-        batch.unpersist()
-
-    return update
+    members = keyed.select(cols.id, cols.key, F.lit(0).alias("links"))
+    pointing = links.where(F.col(cols.link).isNotNull()).select(
+        F.col(cols.link).alias(cols.id), F.lit(None).cast("string").alias(cols.key), F.lit(1).alias("links")
+    )
+    totals = members.unionByName(pointing).groupBy(cols.id)
+    return totals.agg(F.max(cols.key).alias(cols.key), F.sum("links").cast("long").alias(cols.count))

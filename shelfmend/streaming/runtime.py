@@ -11,6 +11,7 @@ Two sink shapes are used:
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from collections.abc import Callable, Sequence
@@ -44,15 +45,16 @@ def stream_table(spark: SparkSession, catalog_dir: str, table: str, max_files_pe
     return reader.parquet(path)
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a stream: ``<shelfmend.stream.dir or checkpoint dir>/<name>/<id>``."""
+def run_folder(spark: SparkSession, name: str, catalog_dir: str) -> str:
+    """The folder for the results and checkpoints of one stream over one catalog.
+
+    Below ``shelfmend.stream.dir`` it is the same in every call, so that a stream goes on where it
+    stopped. Without that setting it is a new one below the shared checkpoint folder.
+    """
     base = spark.conf.get(STREAM_DIR_CONF, None)
-    if not base:
-        shared = checkpoint_dir(spark)
-        if not shared:
-            raise ValueError(f"set {STREAM_DIR_CONF} or spark.checkpoint.dir to a shared folder")
-        base = join_path(shared, "streams")
-    return join_path(base, name, uuid.uuid4().hex)
+    if base:
+        return join_path(base, name, hashlib.sha256(catalog_dir.encode()).hexdigest()[:32])
+    return join_path(checkpoint_dir(spark), "streams", name, uuid.uuid4().hex)
 
 
 def start_append(df: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

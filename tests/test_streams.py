@@ -12,7 +12,7 @@ from shelfmend.plans import streams as ST
 from shelfmend.plans import subjects as S
 from shelfmend.sources.catalog import read_table
 from shelfmend.streaming import catalog_streams as CS
-from shelfmend.streaming.runtime import latest_per_key, start_append, start_updates, stream_table
+from shelfmend.streaming.runtime import STREAM_DIR_CONF, latest_per_key, start_append, start_updates, stream_table
 
 
 def _bag(df):
@@ -27,6 +27,7 @@ def _bag(df):
         (ST.stream_merged_author_links, A.merged_author_links),
         (ST.stream_author_duplicate_groups, A.author_duplicate_groups),
         (ST.stream_author_survivors, A.author_survivors),
+        (ST.stream_subject_survivors, lambda *a: S.subject_merge_audit(*a).select("normalized_name", "main_subject_id")),
     ],
 )
 def test_stream_equals_batch(spark, small_catalog, stream, batch):
@@ -93,3 +94,23 @@ def test_keys_resume_without_repeats(spark, small_catalog):
     got = spark.read.parquet(f"{work}/out")
     assert got.count() == len(rows)
     assert _bag(got.select("id", "name", "match_key")) == _bag(A.author_match_keys(spark, small_catalog))
+
+
+def test_a_later_call_goes_on_with_new_files(spark, small_catalog, tmp_path):
+    """Labels and links arrive in turns, links first; every call reads what came since the one before."""
+    catalog = f"{tmp_path}/catalog"
+    tables = {name: read_table(spark, small_catalog, name) for name in ("subjects", "book_subject")}
+    parts = {name: df.randomSplit([0.4, 0.6], 3) for name, df in tables.items()}
+    parts["subjects"][0].limit(0).write.parquet(f"{catalog}/subjects.parquet")
+    spark.conf.set(STREAM_DIR_CONF, f"{tmp_path}/streams")
+    try:
+        for name, part in (("book_subject", 0), ("subjects", 0), ("book_subject", 1), ("subjects", 1)):
+            parts[name][part].write.mode("append").parquet(f"{catalog}/{name}.parquet")
+            survivors = _bag(ST.stream_subject_survivors(spark, catalog))
+        counts = _bag(ST.stream_subject_link_counts(spark, catalog))
+        assert _bag(ST.stream_subject_link_counts(spark, catalog)) == counts
+    finally:
+        spark.conf.unset(STREAM_DIR_CONF)
+    assert survivors == _bag(S.subject_merge_audit(spark, small_catalog).select("normalized_name", "main_subject_id"))
+    epochs = [p for p in tmp_path.glob("streams/subject_survivors/*/out/epoch=*")]
+    assert len(epochs) == 4
