@@ -27,7 +27,6 @@ import re
 import sys
 import uuid
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -51,10 +50,21 @@ BATCH_SEQUENCES = 256
 END_ID = 0
 VOCABULARY = "byte_bpe_50k.json"
 
-#: What a byte-level tokenizer encodes apart: endings, words, numbers, signs and white space.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WHITE = "\t-\r \x85\xa0"
 
-_MOST_PIECES = 1 << 20
+
+def _pieces(letters: str, numbers: str, white: str) -> str:
+    """What a byte-level tokenizer encodes apart: endings, words, numbers, signs and white space."""
+    signs = f"[^{white}{letters}{numbers}]"
+    return f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?{signs}+|[{white}]+(?![^{white}])|[{white}]+"
+
+
+#: For any text, and the same for texts whose characters all lie below U+0100, which is faster.
+PIECES = regex.compile(_pieces(r"\p{L}", r"\p{N}", _WHITE + "\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+LATIN_PIECES = re.compile(_pieces("A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", _WHITE))
+
+_MOST_PIECES = 1 << 19
+_DOCUMENTS_AT_ONCE = 256
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -65,27 +75,48 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return PIECES.findall(text)
+    return LATIN_PIECES.findall(text)
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers pieces, up to a fixed number."""
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.width = np.dtype(self.code).type
+        self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        (self.newline,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [PIECES.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+        split = list(map(split_pieces, texts))
+        new = set(chain.from_iterable(split)).difference(self.known)
         if len(self.known) + len(new) > _MOST_PIECES:
             self.known = {}
-            new = list(set(chain.from_iterable(split)))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = array(self.code, found.ids).tobytes()
+            new = set(chain.from_iterable(split))
+        self._learn(new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype=self.width) for pieces in split]
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces in one call, a line each; those of white space alone by themselves."""
+        blank = {piece for piece in pieces if piece.isspace()}
+        lines = list(pieces - blank)
+        for text, parts in [("\n".join(lines), lines), *((piece, [piece]) for piece in blank)]:
+            (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(found.ids, dtype=self.width)
+            cuts = np.flatnonzero(ids == self.newline) if parts is lines else np.zeros(0, np.int64)
+            flat, size = ids.tobytes(), ids.itemsize
+            starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(flat)]
+            if parts:
+                self.known.update((piece, flat[a:b]) for piece, a, b in zip(parts, starts, ends, strict=True))
+
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
@@ -151,9 +182,11 @@ def _write_files(folder: str, tokenizer: str, length: int, end_id: int) -> Calla
         with system.open_output_stream(inner) as sink:
             file = SequenceFile(sink, encoder.width, length)
             for batch in batches:
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
-                    file.add(doc_id, np.concatenate([ids, end]))
-                    documents, tokens = documents + 1, tokens + len(ids) + 1
+                for at in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+                    few = batch.slice(at, _DOCUMENTS_AT_ONCE)
+                    for doc_id, ids in zip(few["doc_id"].to_pylist(), encoder.encode(few["text"].to_pylist()), strict=True):
+                        file.add(doc_id, np.concatenate([ids, end]))
+                        documents, tokens = documents + 1, tokens + len(ids) + 1
             file.close()
         if documents:
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "documents": [documents], "tokens": [tokens]})

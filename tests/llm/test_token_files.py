@@ -15,8 +15,9 @@ from shelfmend.llm.token_files import BATCH_SEQUENCES, file_digests, read_file,
 
 def _texts():
     draw = random.Random(2)
-    signs = ["word", " the", "  ", "\n", "\n\n ", "'s", "'", "don't", " 42", "½", "...", "é", "中文", "\U0001f600", "\t", "\xa0", "<|endoftext|>"]
-    texts = ["".join(draw.choices(signs, k=draw.randint(1, 60))) for _ in range(300)]
+    signs = ["word", " the", "  ", "\n", "\n\n ", "'s", "'", "don't", " 42", "½", "...", "é", "中文", "\U0001f600", "\t", "\xa0", "\x1c", "\x85", "\u2003", "²", "_", "\x00", "<|endoftext|>"]
+    latin = [sign for sign in signs if max(sign) < "\u0100"]
+    texts = ["".join(draw.choices(kind, k=draw.randint(1, 60))) for _ in range(300) for kind in (signs, latin)]
     return [None, "", " ", "<|endoftext|>", *texts, "long text of words " * 3000, "x" * 5000]
 
 
