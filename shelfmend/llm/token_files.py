@@ -14,7 +14,8 @@ the file of one range of ids, under a name of its own, and reports it in one row
 Spark takes as finished get into the stored list of files, so a lost or repeated task leaves at most a file
 that nobody reads.
 
-Distinct pieces of text are encoded once for each worker, since the tokenizer treats each apart.
+Each worker process keeps one encoder, as a broadcast value, with the pieces of text that it has met: the
+tokenizer treats each piece apart, so they are encoded once for many tasks.
 
 Defined results for odd input: a null or empty text holds the end id alone; documents without id come first;
 documents that share an id stand in no fixed order; other columns do not matter; an empty table gives no files.
@@ -35,6 +36,7 @@ import pyarrow as pa
 import regex
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,7 +65,7 @@ def _pieces(letters: str, numbers: str, white: str) -> str:
 PIECES = regex.compile(_pieces(r"\p{L}", r"\p{N}", _WHITE + "\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 LATIN_PIECES = re.compile(_pieces("A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", _WHITE))
 
-_MOST_PIECES = 1 << 19
+_MOST_PIECES = 1 << 20
 _DOCUMENTS_AT_ONCE = 256
 
 Batches = Iterator[pa.RecordBatch]
@@ -172,9 +174,9 @@ class SequenceFile:
         self.docs, self.ends = self.docs[done:], (ends[done:] - used).tolist()
 
 
-def _write_files(folder: str, tokenizer: str, length: int, end_id: int) -> Callable[[Batches], Batches]:
+def _write_files(folder: str, encoders: Broadcast, length: int, end_id: int) -> Callable[[Batches], Batches]:
     def write(batches: Batches) -> Batches:
-        encoder = PieceEncoder(tokenizer)
+        encoder: PieceEncoder = encoders.value
         part, path = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}.arrow"
         system, inner = open_folder(path)
         documents = tokens = 0
@@ -209,7 +211,8 @@ def write_token_files(
     system.create_dir(inner, recursive=True)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     spread = texts.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
-    written = spread.mapInArrow(_write_files(folder, tokenizer, length, end_id), "part long, path string, documents long, tokens long")
+    encoders = documents.sparkSession.sparkContext.broadcast(PieceEncoder(tokenizer))
+    written = spread.mapInArrow(_write_files(folder, encoders, length, end_id), "part long, path string, documents long, tokens long")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = store(written)
     return files.select("path", "documents", "tokens", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
