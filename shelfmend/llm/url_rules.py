@@ -6,9 +6,10 @@
 with the label ``block`` become rules. ``match_token_rules`` looks up each token of a URL in an
 inverted index from the rarest token of each rule to the rule.
 
-A mined rule covers at least ``LEAST_SUPPORT`` of the labelled URLs, and ``LEAST_URLS`` of them. A URL has at most ``MOST_TOKENS``
-tokens, so the number of rules has a bound that does not grow with the input, and the index is a
-constant of the plan.
+A mined rule covers at least ``LEAST_SUPPORT`` of the labelled URLs, and ``LEAST_URLS`` of them. Of a labelled
+URL with more than ``MOST_TOKENS`` tokens that are as frequent, the most frequent ones are mined. So the number of
+rules has a bound that does not grow with the input, and the index is a constant of the plan. URLs are matched by
+all their tokens.
 
 Defined results for odd input: a null URL, or one without ``://``, has an empty host and path, no
 tokens and no rule, and is allowed; URLs are judged one by one, so repeated rows get equal verdicts
@@ -80,7 +81,20 @@ def url_tokens(host: Column, path: Column) -> Column:
     """
     names = F.transform(F.split(host, r"\."), lambda x: F.concat(x, F.lit(".")))
     parts = F.transform(F.split(path, r"[/.]"), lambda x: F.concat(F.lit("/"), x))
-    return F.slice(F.array_distinct(F.filter(F.concat(names, parts), lambda x: x.rlike(r"\p{L}"))), 1, MOST_TOKENS)
+    return F.array_distinct(F.filter(F.concat(names, parts), lambda x: x.rlike(r"\p{L}")))
+
+
+def _constant(value: dict, kind: str) -> Column:
+    """A map of a size that does not grow with the input, as a constant of the plan."""
+    return F.from_json(F.lit(json.dumps(value)), f"map<string,{kind}>")
+
+
+def frequent_tokens(tokens: Column, frequency: dict[str, int]) -> Column:
+    """The tokens that ``frequency`` holds, the ``MOST_TOKENS`` most frequent ones at most."""
+    ranks = {token: rank for rank, token in enumerate(sorted(frequency, key=lambda t: (-frequency[t], t)))}
+    ranked = F.transform(tokens, lambda t: F.struct(F.try_element_at(_constant(ranks, "int"), t).alias("rank"), t.alias("token")))
+    known = F.sort_array(F.filter(ranked, lambda t: t["rank"].isNotNull()))
+    return F.transform(F.slice(known, 1, MOST_TOKENS), lambda t: t["token"])
 
 
 def mine_token_rules(
@@ -92,15 +106,16 @@ def mine_token_rules(
     fewer of the same tokens is as sure.
     """
     label = "= "
-    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(label), "verdict"))).alias("items"))
-    labelled_urls = items.count()
+    labelled_urls = labelled.count()
     if labelled_urls < LEAST_URLS:
         return []
     least_support = max(least_support, LEAST_URLS / labelled_urls)
+    counts = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequency = dict(counts.where(F.col("count") >= least_support * labelled_urls).collect())
+    tokens = frequent_tokens(F.col("tokens"), frequency)
+    items = labelled.select(F.concat(tokens, F.array(F.concat(F.lit(label), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(items)
     found = model.associationRules.where(F.col("consequent")[0] == label + BLOCK).select("antecedent", "confidence").collect()
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0], "freq").collect()
-    frequency = {item: freq for item, freq in single}
     rules: list[dict] = []
     for tokens, confidence in sorted(map(tuple, found), key=lambda r: (len(r[0]), sorted(r[0]))):
         if not any(set(r["tokens"]) < set(tokens) and r["confidence"] >= confidence for r in rules):
@@ -113,7 +128,7 @@ def match_token_rules(tokens: Column, rules: list[dict]) -> Column:
     index: dict[str, list[dict]] = {}
     for rule in rules:
         index.setdefault(rule["tokens"][0], []).append({"confidence": rule["confidence"], "tokens": rule["tokens"]})
-    by_token = F.from_json(F.lit(json.dumps(index)), "map<string,array<struct<confidence:double,tokens:array<string>>>>")
+    by_token = _constant(index, "array<struct<confidence:double,tokens:array<string>>>")
     proposed = F.flatten(F.filter(F.transform(tokens, lambda t: F.try_element_at(by_token, t)), lambda r: r.isNotNull()))
     return F.array_max(F.filter(proposed, lambda r: F.size(F.array_except(r["tokens"], tokens)) == 0))
 
