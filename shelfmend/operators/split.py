@@ -17,7 +17,7 @@ label twice), so a link repeated k times fans out k times, as the passes would.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -218,43 +218,15 @@ def full_id_map(labels: DataFrame, id_map: DataFrame) -> DataFrame:
     )
 
 
-def fanned_out_compounds(links: DataFrame, step: SplitPass) -> DataFrame:
-    """Compounds of ``step`` whose piece links are already in ``links`` (compound_id).
-
-    A split that stopped after inserting a compound's piece links but before
-    deleting its old links leaves, for every link (b, c), the links (b, p) for
-    each resolved piece p at least as often. Such compounds only need their old
-    links and their label removed. Pairs are counted once over the link table;
-    NULL book ids compare equal.
-    """
-    pairs = (
-        links.filter(F.col("subject_id").isNotNull())
-        .groupBy("book_id", "subject_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    pieces = step.relation.filter(F.col("piece_id").isNotNull())
-    to_compound = pairs.join(pieces.select("compound_id").distinct(), pairs["subject_id"] == F.col("compound_id"))
-    needed = to_compound.join(pieces, "compound_id").select(
-        "compound_id", F.col("book_id").alias("_book"), "piece_id", F.col("_n").alias("_need")
-    )
-    have = pairs.select(F.col("book_id").alias("_hb"), F.col("subject_id").alias("_hp"), F.col("_n").alias("_have"))
-    checked = needed.join(
-        have, F.col("_book").eqNullSafe(F.col("_hb")) & (F.col("piece_id") == F.col("_hp")), "left"
-    ).withColumn("_covered", F.coalesce(F.col("_have"), F.lit(0)) >= F.col("_need"))
-    return checked.groupBy("compound_id").agg(F.min(F.col("_covered").cast("int")).alias("_all")).filter(
-        F.col("_all") == 1
-    ).select("compound_id")
-
-
 def resume_split(
-    labels: DataFrame, links: DataFrame, stopped_at: str = SEPARATORS[0], separators=SEPARATORS
+    labels: DataFrame, journal: DataFrame, stopped_at: str = SEPARATORS[0], separators=SEPARATORS
 ) -> Cascade:
     """Finish split passes that stopped partway through the pass on ``stopped_at``.
 
-    Compounds the stopped run already removed are gone from ``labels``; the
-    others are split again. In the stopped pass, compounds whose piece links were
-    already inserted (see ``fanned_out_compounds``) lose their old links without
-    gaining the piece links a second time. Passes after it run as usual.
+    ``journal`` (compound_id) lists the compounds whose piece links the stopped run has written. It must be
+    written together with those links, as tables of one published version are: the links alone can't tell
+    a piece link that the split made from one that the book had before. Listed compounds that are still in
+    ``labels`` lose their old links and gain nothing; all others are split as usual, and so are later passes.
     """
     mark = highest_id(labels)
     input_ids = labels.select("id")
@@ -262,14 +234,10 @@ def resume_split(
     for separator in separators:
         step = split_pass(current, separator, mark)
         if separator == stopped_at:
-            links_now = links if id_map is None else relink(links, settle_id_map(id_map))
-            done = materialize(fanned_out_compounds(links_now, step))
-            relation = step.relation.join(done.withColumn("_done", F.lit(True)), "compound_id", "left")
-            relation = relation.select(
-                "compound_id", F.when(F.col("_done").isNull(), F.col("piece_id")).alias("piece_id")
-            ).distinct()
-            step = SplitPass(step.separator, step.compounds, step.pieces, step.new_labels, step.labels, relation,
-                             step.mark)
+            done = journal.select("compound_id", F.lit(True).alias("_done")).distinct()
+            piece = F.when(F.col("_done").isNull(), F.col("piece_id")).alias("piece_id")
+            relation = step.relation.join(done, "compound_id", "left").select("compound_id", piece).distinct()
+            step = replace(step, relation=relation)
         current = materialize(step.labels)
         mark = step.mark
         id_map = compose_id_map(id_map, step, input_ids)

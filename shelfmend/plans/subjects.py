@@ -400,7 +400,12 @@ QUALIFY rank <= 100
 # ---------------------------------------------------------------- resuming a stopped split
 
 
-def resume_subject_split(labels: DataFrame, links: DataFrame, stopped_at: str = "--") -> tuple[DataFrame, DataFrame]:
-    """Finish a split that stopped during the ``stopped_at`` pass; return final labels and links."""
-    cascade = S.resume_split(labels, links, stopped_at=stopped_at)
+def resume_subject_split(
+    labels: DataFrame, links: DataFrame, journal: DataFrame, stopped_at: str = "--"
+) -> tuple[DataFrame, DataFrame]:
+    """Finish a split that stopped during the ``stopped_at`` pass; return final labels and links.
+
+    ``journal`` holds the ``compound_id`` of every compound whose piece links are already in ``links``.
+    """
+    cascade = S.resume_split(labels, journal, stopped_at=stopped_at)
     return cascade.labels, S.relink(links, cascade.id_map)

@@ -72,6 +72,17 @@ def test_cascade_case(spark):
                            (103, 21), (103, 22), (105, 15), (105, 16)])
 
 
+def test_resume_keeps_links_that_books_had_before(spark):
+    """Compound 3 is written, 4 is not, though its only book has all of its pieces already."""
+    labels = _labels(spark, [(1, "Art"), (2, "Maps"), (3, "Art--Maps"), (4, "Maps--Art")])
+    links = _links(spark, [(7, 3), (7, 1), (7, 2), (8, 4), (8, 1), (8, 2)])
+    journal = spark.createDataFrame([(3,)], "compound_id long")
+    final_labels, final_links = P.resume_subject_split(labels, links, journal)
+    assert sorted(tuple(r) for r in final_labels.collect()) == [(1, "Art"), (2, "Maps")]
+    got = Counter(tuple(r) for r in final_links.collect())
+    assert got == Counter([(7, 1), (7, 2), (8, 1), (8, 1), (8, 2), (8, 2)])
+
+
 def test_lookup_corner_cases(spark):
     labels = _labels(spark, [(1, ""), (2, "Art"), (3, "Art"), (4, "art--")])
     links = _links(spark, [(100, 4)])
