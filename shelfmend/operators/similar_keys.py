@@ -86,8 +86,12 @@ def with_keys(pairs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _numbered(words: Column) -> Column:
-    """Sorted words with their number among equal ones, so that sets of them compare like lists with repeats."""
-    return F.transform(words, lambda word, i: F.struct(word.alias("word"), (i - F.array_position(words, word)).alias("n")))
+    """Sorted words, each with its number among equal ones, so that sets of them compare like lists with repeats."""
+    return F.transform(words, lambda word, i: F.concat_ws(" ", word, i - F.array_position(words, word)))
+
+
+def _word(numbered: Column) -> Column:
+    return F.substring_index(numbered, " ", 1)
 
 
 def initials_pairs(keyed: DataFrame) -> DataFrame:
@@ -99,19 +103,24 @@ def initials_pairs(keyed: DataFrame) -> DataFrame:
     words = F.sort_array(F.filter(F.split("key", " "), lambda w: w != ""))
     split = keyed.where(F.col("key").isNotNull()).select("id", words.alias("words"))
     begins = F.array_join(F.sort_array(F.transform("words", lambda w: F.substring(w, 1, 1))), "")
-    known = split.select("id", begins.alias("begins"), _numbered(F.col("words")).alias("numbered"), "words")
-    names = store(known.withColumn("word", F.explode(F.filter(F.array_distinct("words"), lambda w: F.length(w) > 1))))
-    has_initial = F.exists("words", lambda w: w.rlike(r"^\p{L}$"))
-    short = names.where(has_initial).select("begins", "word", F.col("id").alias("short_id"), F.col("numbered").alias("s"))
-    full = names.select("begins", "word", F.col("id").alias("full_id"), F.col("numbered").alias("f"))
-    left, right = F.array_except("s", "f"), F.array_except("f", "s")
+    known = store(split.select("id", begins.alias("begins"), _numbered(F.col("words")).alias("numbered"), "words"))
+    has_initial = F.exists("words", lambda w: w.rlike(r"^\p{L}$")).alias("has_initial")
+    whole = F.explode(F.filter(F.array_distinct("words"), lambda w: F.length(w) > 1)).alias("word")
+    names = store(known.select("id", "begins", has_initial, whole))
+    short = names.where("has_initial").select("begins", "word", F.col("id").alias("short_id"))
+    full = names.select("begins", "word", F.col("id").alias("full_id"))
+    # Long keys share many words: the pair is what counts, and words are compared once for each.
+    pairs = short.join(full, ["begins", "word"]).where("short_id <> full_id").select("short_id", "full_id").distinct()
+    for end, words_of in (("short_id", "s"), ("full_id", "f")):
+        pairs = pairs.join(known.select(F.col("id").alias(end), F.col("numbered").alias(words_of)), end)
+    rest = pairs.select("short_id", "full_id", F.array_except("s", "f").alias("s"), F.array_except("f", "s").alias("f"))
     fits = (
-        (F.size(left) > 0)
-        & F.forall(left, lambda w: w["word"].rlike(r"^\p{L}$"))
-        & F.forall(right, lambda w: F.length(w["word"]) > 1)
-        & (F.sort_array(F.transform(left, lambda w: w["word"])) == F.sort_array(F.transform(right, lambda w: F.substring(w["word"], 1, 1))))
+        (F.size("s") > 0)
+        & F.forall("s", lambda w: _word(w).rlike(r"^\p{L}$"))
+        & F.forall("f", lambda w: F.length(_word(w)) > 1)
+        & (F.sort_array(F.transform("s", _word)) == F.sort_array(F.transform("f", lambda w: F.substring(w, 1, 1))))
     )
-    return short.join(full, ["begins", "word"]).where(fits).select("short_id", "full_id").distinct()
+    return rest.where(fits).select("short_id", "full_id")
 
 
 def count_shared(pairs: DataFrame, members: DataFrame, a: str, b: str, owner: str, item: str, name: str) -> DataFrame:
