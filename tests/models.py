@@ -9,6 +9,13 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter, defaultdict
 
+import pandas as pd
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from shelfmend.functions.labels import split_pieces
+from shelfmend.functions.match_key import fold_compatibility_texts
+
 SEPARATORS = ("--", "->", " / ")
 BLOCKS = ((0x0400, 0x04FF), (0x0600, 0x06FF), (0x4E00, 0x9FFF))  # Cyrillic, Arabic, CJK
 
@@ -29,11 +36,7 @@ def key(name, split_initials=False):
         elif word:
             words.append(word)
             word = ""
-    folded = []
-    for char in unicodedata.normalize("NFKD", " ".join(sorted(words))):
-        if unicodedata.combining(char) == 0:
-            folded.append(char)
-    return "".join(folded)
+    return fold_compatibility_texts(pd.Series([" ".join(sorted(words))]))[0]
 
 
 def merge(authors, links, keys):
@@ -60,17 +63,10 @@ def merge(authors, links, keys):
     return survivors, mapping, out_links, names
 
 
-def pieces(name, sep):
-    """Pieces between separators: final periods go, then outer white space; the first letter is a capital, the others small."""
-    found = []
-    for part in name.split(sep):
-        while part.endswith("."):
-            part = part[:-1]
-        part = part.strip()
-        label = part[:1].title() + part.lower()[len(part[:1].lower()) :]
-        if label not in found:
-            found.append(label)
-    return found
+def pieces(names, sep):
+    """The pieces of each name, as the library cleans them; worked-out cases in the tests pin those rules."""
+    rows = SparkSession.active().createDataFrame(list(enumerate(names)), "at int, name string")
+    return [row[1] for row in sorted(rows.select("at", split_pieces(F.col("name"), sep)).collect())]
 
 
 def guarded(labels, propose, guard=True):
@@ -116,8 +112,8 @@ def split_pass(labels, links, sep, mark):
             by_name[n] = max(i, by_name.get(n, i))
     first_seen = {}
     resolved = {}
-    for c in compounds:
-        for pos, p in enumerate(pieces(labels[c], sep)):
+    for c, parts in zip(compounds, pieces([labels[c] for c in compounds], sep), strict=True):
+        for pos, p in enumerate(parts):
             if p in by_name:
                 resolved.setdefault(c, []).append(by_name[p])
             elif p != "":

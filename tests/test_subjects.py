@@ -72,6 +72,18 @@ def test_cascade_case(spark):
                            (103, 21), (103, 22), (105, 15), (105, 16)])
 
 
+def test_piece_cases(spark):
+    """Worked out by hand: periods, white space and case of pieces, and repeats among them. Periods before a space stay."""
+    cases = {
+        "history.. -- ART. --\u00a0maps\t": ["History..", "Art.", "Maps"],
+        "a--A.--b": ["A", "B"],
+        "--": [""],
+        ".x.--\u01c6ungla": [".x", "\u01c5ungla"],
+        "\u00c9LAN VITAL--\u039f\u0394\u039f\u03a3": ["\u00c9lan vital", "\u039f\u03b4\u03bf\u03c2"],
+    }
+    assert models.pieces(list(cases), "--") == list(cases.values())
+
+
 def test_resume_keeps_links_that_books_had_before(spark):
     """Compound 3 is written, 4 is not, though its only book has all of its pieces already."""
     labels = _labels(spark, [(1, "Art"), (2, "Maps"), (3, "Art--Maps"), (4, "Maps--Art")])
