@@ -6,6 +6,7 @@ import argparse
 
 from shelfmend.plans.authors import run_author_merge
 from shelfmend.plans.cleanup import run_cleanup, run_subject_import
+from shelfmend.plans.delivery import run_delivery
 from shelfmend.plans.export import run_book_export
 from shelfmend.plans.subjects import run_subject_job
 from shelfmend.session import build_session
@@ -15,7 +16,7 @@ from shelfmend.sources.versions import latest_version
 def main(arguments: list[str] | None = None) -> None:
     """Run one job over ``source`` and publish its tables in ``target``."""
     parser = argparse.ArgumentParser(prog="shelfmend", description=main.__doc__)
-    parser.add_argument("job", choices=("authors", "subjects", "cleanup", "import", "export"))
+    parser.add_argument("job", choices=("authors", "subjects", "cleanup", "import", "deliver", "export"))
     parser.add_argument("source", help="folder of a catalog's Parquet tables, or one that a job published in")
     parser.add_argument("target", help="folder to publish the new tables in")
     parser.add_argument("--split-initials", action="store_true", help="key JRR like J R R")
@@ -32,6 +33,8 @@ def main(arguments: list[str] | None = None) -> None:
         run_cleanup(spark, source, options.target, options.split_initials, not options.allow_repeated_labels)
     elif options.job == "import":
         run_subject_import(spark, source, options.target)
+    elif options.job == "deliver":
+        run_delivery(spark, source, options.target)
     else:
         run_book_export(spark, source, options.target)
 

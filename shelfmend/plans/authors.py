@@ -334,10 +334,17 @@ def upsert_merge(
     catalog_links: DataFrame,
     batch_authors: DataFrame,
     batch_links: DataFrame,
+    earlier_map: DataFrame | None = None,
     split_initials: bool = False,
 ) -> UpsertResult:
     """Merge a new batch of authors and links into a catalog that was already merged.
 
+    A batch author whose id the catalog holds replaces that row, and is keyed by its
+    new name. ``earlier_map`` is the merge map of the catalog's own merge: batch links
+    to authors that it removed go to their survivors. If the batch brings such an author
+    again, it is an author of its own from then on and takes the batch's links to it;
+    its older links stay with the survivor.
+
     Only keys that the batch brings are regrouped: catalog authors holding one of
     them and the batch authors are ranked together by their links in the catalog
     plus the batch (a batch author may take over as survivor), the others merge
@@ -346,18 +353,20 @@ def upsert_merge(
     with the batch and the touched groups, plus one pass over the links.
     Stored keys in either table are kept; missing ones are computed.
     """
-    columns = catalog_authors.columns
-    keyed_catalog = K.backfill_match_key(catalog_authors, split_initials=split_initials)
-    keyed_batch = materialize(K.backfill_match_key(batch_authors.select(*columns), split_initials=split_initials))
+    batch_ids = batch_authors.select("id")
+    keyed_catalog = K.backfill_match_key(catalog_authors.join(batch_ids, "id", "left_anti"), split_initials=split_initials)
+    keyed_batch = K.backfill_match_key(batch_authors, split_initials=split_initials)
+    keyed_batch = materialize(keyed_batch.select(*keyed_catalog.columns))
     touched = keyed_batch.filter(F.col("normalized_name").isNotNull()).select("normalized_name").distinct()
     affected = keyed_catalog.join(touched, "normalized_name", "left_semi")
     candidates = materialize(affected.unionByName(keyed_batch))
+    if earlier_map is not None:
+        earlier_map = earlier_map.join(batch_ids, earlier_map["duplicate_id"] == batch_ids["id"], "left_anti")
+        batch_links = M.repoint_links(batch_links, earlier_map)
     links = catalog_links.unionByName(batch_links)
     result = M.merge_by_key(candidates, links)
-    remaining = catalog_authors.unionByName(batch_authors.select(*columns))
-    remaining = M.drop_merged(remaining, result.merge_map)
     return UpsertResult(
-        authors=remaining,
+        authors=M.drop_merged(keyed_catalog.unionByName(keyed_batch), result.merge_map),
         links=M.repoint_links(links, result.merge_map),
         merge_map=result.merge_map,
         survivors=result.survivors,

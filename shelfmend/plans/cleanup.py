@@ -84,6 +84,20 @@ def subject_import_job(spark: SparkSession, source: Source) -> DataFrame:
     return file_headings(read_table(spark, source, "new_books"), job.labels, store(job.links_out))
 
 
+def add_headings(labels: DataFrame, links: DataFrame, filed: DataFrame, mark: int = 0) -> tuple[DataFrame, DataFrame, int]:
+    """Labels and links with what ``filed`` (from ``file_headings``) adds, and the highest label id after it.
+
+    New names get ids above ``mark`` and above those of all labels.
+    """
+    names = filed.where("subject_id IS NULL").select("name").distinct()
+    mark = max(mark, highest_id(labels))
+    added, count = assign_sequential_ids(names, [F.col("name")], start=mark)
+    added = store(added)
+    new_links = filed.where("NOT is_linked").join(added.select("name", "id"), "name", "left")
+    new_links = new_links.select("book_id", F.coalesce("subject_id", "id").alias("subject_id"))
+    return labels.unionByName(added, allowMissingColumns=True), links.unionByName(new_links), mark + count
+
+
 def run_subject_import(spark: SparkSession, delivery: Source, target: str) -> Version:
     """File the ``new_books`` of ``delivery`` in the latest version of ``target``, which a subject job published.
 
@@ -95,14 +109,5 @@ def run_subject_import(spark: SparkSession, delivery: Source, target: str) -> Ve
         raise ValueError(f"{target} holds no published catalog")
     labels, links = read_table(spark, catalog.tables, "subjects"), read_table(spark, catalog.tables, "book_subject")
     filed = store(file_headings(read_table(spark, delivery, "new_books"), labels, links))
-    names = filed.where("subject_id IS NULL").select("name").distinct()
-    mark = max(catalog.highest_subject_id, highest_id(labels))
-    added, count = assign_sequential_ids(names, [F.col("name")], start=mark)
-    added = store(added)
-    new_links = filed.where("NOT is_linked").join(added.select("name", "id"), "name", "left")
-    new_links = new_links.select("book_id", F.coalesce("subject_id", "id").alias("subject_id"))
-    tables = {
-        "subjects": labels.unionByName(added, allowMissingColumns=True),
-        "book_subject": links.unionByName(new_links),
-    }
-    return publish(spark, tables, target, mark + count)
+    subjects, book_subject, mark = add_headings(labels, links, filed, catalog.highest_subject_id)
+    return publish(spark, {"subjects": subjects, "book_subject": book_subject}, target, mark)

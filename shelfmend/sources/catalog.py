@@ -54,6 +54,8 @@ NEW_BOOKS_SCHEMA = T.StructType(
     ]
 )
 
+NEW_AUTHORS_SCHEMA = T.StructType([f for f in AUTHORS_SCHEMA if f.name != "normalized_name"])
+
 CATALOG_SCHEMAS = {
     "authors": AUTHORS_SCHEMA,
     "author_book": AUTHOR_BOOK_SCHEMA,
@@ -61,7 +63,11 @@ CATALOG_SCHEMAS = {
     "book_subject": BOOK_SUBJECT_SCHEMA,
 }
 
-DELIVERY_SCHEMAS = {"new_books": NEW_BOOKS_SCHEMA}
+DELIVERY_SCHEMAS = {
+    "new_authors": NEW_AUTHORS_SCHEMA,
+    "new_author_book": AUTHOR_BOOK_SCHEMA,
+    "new_books": NEW_BOOKS_SCHEMA,
+}
 
 # Columns that a table may lack: they are read as NULL.
 OPTIONAL_COLUMNS = {"normalized_name"}
