@@ -4,8 +4,8 @@ The words of each source are packed, document after document, into blocks of a f
 length. The mix is a list of slots, each of which takes one block:
 
 1. ``source_targets`` gives every source its number of words.
-2. ``draw_slots`` splits the slots of each source over the output shards by a multinomial
-   draw, and sends each slot through a pseudorandom permutation of the source's block
+2. ``draw_slots`` splits the slots of each source over groups of output shards by a multinomial
+   draw, then over the shards of each group by another, and sends each slot through a pseudorandom permutation of the source's block
    numbers. A source is used up before any of its blocks comes again.
 3. ``mix_pieces`` joins slots and blocks by source and block number: which words of which
    document stand where. ``mix_documents`` cuts their text out and puts it in that order.
@@ -43,6 +43,8 @@ SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
+#: Shards whose slots are drawn together, after the number of slots of each such group.
+GROUP_SHARDS = 8
 SEED = 17
 
 #: Documents whose positions in a source are added up in one group.
@@ -141,15 +143,19 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = S
     total = sources.agg(F.sum("target")).first()[0] or 0
     shards = max(1, round(total / block_words / SHARD_SLOTS))
 
-    def shard_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    groups = -(-shards // GROUP_SHARDS)
+    # The last group may hold fewer shards.
+    sizes = np.minimum(GROUP_SHARDS, shards - GROUP_SHARDS * np.arange(groups))
+
+    def group_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for s in batch.itertuples():
                 blocks = -(-s.source_size // block_words)
                 uses, rest = divmod(round(s.target), max(s.source_size, 1))
                 slots = uses * blocks + -(-rest // block_words)
-                draw = np.random.default_rng([seed, s.source_no]).multinomial(slots, [1 / shards] * shards)
+                draw = np.random.default_rng([seed, s.source_no]).multinomial(slots, sizes / shards)
                 yield pd.DataFrame(
-                    {"source_no": s.source_no, "source_size": s.source_size, "wanted": round(s.target), "shard": range(shards),
+                    {"source_no": s.source_no, "source_size": s.source_size, "wanted": round(s.target), "grp": range(groups),
                      "slot": np.cumsum(draw) - draw, "slots": draw}
                 )
 
@@ -158,6 +164,9 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = S
             for s in batch.itertuples():
                 if not s.slots:
                     continue
+                members = min(GROUP_SHARDS, shards - GROUP_SHARDS * s.grp)
+                draw = np.random.default_rng([seed, s.source_no, s.grp]).multinomial(s.slots, [1 / members] * members)
+                shard = np.repeat(GROUP_SHARDS * s.grp + np.arange(members), draw)
                 full, blocks = s.source_size // block_words, -(-s.source_size // block_words)
                 use, k = np.divmod(np.arange(s.slot, s.slot + s.slots), blocks)
                 block = k.copy()
@@ -166,12 +175,14 @@ def draw_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = S
                     if mine.any():
                         block[mine] = permute(k[mine], full, zlib.crc32(b"%d %d %d" % (seed, s.source_no, u)))
                 take = np.minimum(block_words, s.wanted - use * s.source_size - k * block_words)
-                yield pd.DataFrame({"shard": s.shard, "source_no": s.source_no, "block": block, "take": take})
+                yield pd.DataFrame({"shard": shard, "source_no": s.source_no, "block": block, "take": take})
 
     counts = sources.select("source_no", "source_size", "target").mapInPandas(
-        shard_counts, "source_no long, source_size long, wanted long, shard long, slot long, slots long"
+        group_counts, "source_no long, source_size long, wanted long, grp long, slot long, slots long"
     )
-    drawn = counts.repartition("shard").mapInPandas(blocks_of, "shard long, source_no long, block long, take long")
+    # A given number of partitions: the few rows here become many, which adaptive execution can't foresee.
+    tasks = min(groups, int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    drawn = counts.repartition(tasks, "grp").mapInPandas(blocks_of, "shard long, source_no long, block long, take long")
     place = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64("source_no", "block", "take"), "source_no", "block", "take"))
     return drawn.select("shard", place.alias("place"), "source_no", "block", "take")
 
@@ -197,7 +208,7 @@ def mixing_report(documents: DataFrame) -> DataFrame:
     sizes = store(document_sizes(documents))
     sources = store(source_targets(sizes))
     packed = store(pack(sizes, sources))
-    taken = mix_pieces(packed, draw_slots(sources)).groupBy("source_no", "first").agg(F.sum("words").alias("taken"))
+    taken = mix_pieces(packed, store(draw_slots(sources))).groupBy("source_no", "first").agg(F.sum("words").alias("taken"))
     some = packed.where("size > 0").join(taken, ["source_no", "first"], "left")
     none = packed.where("size = 0").withColumn("taken", F.lit(0))
     return some.unionByName(none, allowMissingColumns=True).select(
@@ -214,7 +225,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     """
     sizes = store(document_sizes(documents))
     sources = store(source_targets(sizes))
-    pieces = mix_pieces(pack(sizes, sources), draw_slots(sources))
+    pieces = mix_pieces(pack(sizes, sources), store(draw_slots(sources)))
     wanted = pieces.groupBy("row_key").agg(F.collect_list(F.struct("shard", "place", "first", "begin", "words")).alias("pieces"))
     keyed = documents.select(_row_key(documents).alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
     parts = keyed.join(wanted, "row_key").select("row", "pieces", _words(F.col("row.text")).alias("parts"))
