@@ -234,6 +234,8 @@ def text_encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[li
         known.update(zip([m[1] for m in missing], range(len(counts), len(counts) + len(missing)), strict=True))
         ids = np.concatenate([ids, *[m[0] for m in merged]])
         counts = np.concatenate([counts, *[m[1] for m in merged]])
+        # Long pieces come last and are forgotten again below, with their ids.
+        kept = len(counts) - (len(missing) - few)
         starts = np.cumsum(counts) - counts
         number = np.fromiter(map(known.__getitem__, chain.from_iterable(pieces)), dtype=np.int64)
         sizes = counts[number]
@@ -242,6 +244,7 @@ def text_encoder(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[li
         bounds = ends[np.cumsum([0, *map(len, pieces)])]
         for _, p, _ in missing[few:]:
             del known[p]
+        ids, counts = ids[: len(ids) - counts[kept:].sum()], counts[:kept]
         return found, bounds
 
     return encode

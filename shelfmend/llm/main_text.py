@@ -1,15 +1,17 @@
 """The main text of web pages, found by a tree-structured graphical model over their elements.
 
-Every element of a page is a node whose label says whether it belongs to the main text. What the
-element looks like (its kind of tag, names in its class or id, how much of its text is links) speaks for one label or the other, and so does the label of its parent. Messages
-go up the tree and down again (sum-product), after which each node has its marginal probability of
-being main text. Text directly inside elements of more than one half is kept.
+Every block of a page is a node whose label says whether it belongs to the main text. What the
+block looks like (its kind of tag, names in its class or id, how much of its text is links) speaks for
+one label or the other, and so does the label of its parent. Messages go up the tree and down again
+(sum-product), after which each node has its marginal probability of being main text. Text in blocks
+of more than one half is kept. Links, emphasis and other elements within a line belong to their block.
 
 ``train`` counts looks and parent-child labels on labelled pages. ``semantic_labels`` labels pages that
 mark their own article: elements inside ``article`` or ``main`` are main text, unless they or what
 they stand in are named as something else (``nav``, ``footer``, class ``ad``, ``comments``, ...).
-The model then also reads pages that mark nothing. It is fitted to at most ``TRAINING_PAGES`` pages,
-chosen by a hash of their content, and is a table of a few hundred numbers.
+The model then also reads pages that mark nothing. It is fitted to at most ``TRAINING_PAGES`` different
+pages that mark their article, chosen by a hash of their content, and is a table of a few hundred
+numbers. Where no page marks its article, it is fitted to ``PLAIN_PAGE``.
 
 A block is the text of a paragraph, heading, list item or the like. Inside it, white space becomes one
 space; blocks are joined by an empty line.
@@ -41,6 +43,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TRAINING_PAGES = 2_000
 SMOOTHING = 0.5
+#: The least chance, under either label, of each share of links: articles may well link more than those trained on.
+LEAST_LINKS = 0.02
+#: What most pages look like, for want of pages to learn from; it counts as so many pages.
+PLAIN_PAGES = 100
+PLAIN_PAGE = (
+    "<body><header><a href=/>Site</a></header><nav><ul><li><a href=/>Home</a></ul></nav>"
+    "<main><h1>Title</h1><p>First.<p>Second.<ul><li>Third.</ul></main><footer>Owner</footer></body>"
+)
 #: Log likelihood of what the labels rule out by definition: main text named as something else, or below such.
 NEVER = -60.0
 
@@ -61,19 +71,23 @@ ASIDE_NAMES = frozenset(
     " pagination popup promo related replies reply responses search share sharing sidebar signup skip social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+#: First words of names that say what an element has or lacks, not what it is (``has-sidebar``, ``no-comments``).
+ABOUT = frozenset("has is no not with without".split())
 MAIN_TAGS = frozenset(("article", "main"))
 WHITE = " \t\n\r\f\v"
 
 
 class Node:
-    """An element: its tag, parent, class and id words, children, and the length of its text."""
+    """An element: its tag, parent, class and id words, the length of its text, whether it is named as
+    something else than main text, or stands in such an element, and the block that it belongs to."""
 
-    __slots__ = ("tag", "parent", "names", "kids", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "names", "chars", "link_chars", "aside", "in_aside", "in_main", "block")
 
     def __init__(self, tag: str, parent: Node | None, names: frozenset[str]) -> None:
         self.tag, self.parent, self.names = tag, parent, names
-        self.kids: list[Node] = []
         self.chars = self.link_chars = 0
+        self.aside = self.in_aside = self.in_main = False
+        self.block = self
 
 
 class PageReader(HTMLParser):
@@ -96,9 +110,8 @@ class PageReader(HTMLParser):
             return
         if tag in ("li", "dt", "dd", "tr", "td", "th", "option") and self.here.tag == tag:
             self.here = self.here.parent
-        names = frozenset(w for k, v in attrs if v and k in ("class", "id", "role") for w in re.findall("[a-z]+", v.lower()))
-        node = Node(tag, self.here, names)
-        self.here.kids.append(node)
+        given = [re.findall("[a-z]+", name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()]
+        node = Node(tag, self.here, frozenset(w for words in given if words and words[0] not in ABOUT for w in words))
         self.nodes.append(node)
         self.here = node
 
@@ -126,6 +139,7 @@ class PageReader(HTMLParser):
 
 
 def read_page(html: str) -> PageReader:
+    """The blocks of a page as ``nodes``, each below the block that it stands in, and its ``texts`` by block."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
@@ -137,20 +151,34 @@ def read_page(html: str) -> PageReader:
         if node.parent:
             node.parent.chars += node.chars
             node.parent.link_chars += node.link_chars
+    _find_asides(reader.nodes)
+    for node in reader.nodes:
+        if node.parent:
+            node.parent = node.parent.block
+            if node.tag not in BLOCKS and not node.aside:
+                node.block = node.parent
+    reader.nodes = [node for node in reader.nodes if node.block is node]
+    reader.texts = [(number, node.block, text) for number, node, text in reader.texts]
     return reader
 
 
-def _above(node: Node) -> Iterator[Node]:
-    while node.parent:
-        node = node.parent
-        yield node
+def _find_asides(nodes: list[Node]) -> None:
+    """Find the elements that are named as something else than main text.
 
-
-def is_aside(node: Node) -> bool:
-    """Whether an element is named as something else than main text; an article's own header is not."""
-    if node.tag == "header":
-        return not any(x.tag in MAIN_TAGS for x in _above(node))
-    return node.tag in HIDDEN or node.tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(node.names)
+    An article's own header is not, nor is whatever holds the page's article: the first element that
+    marks one and isn't itself named otherwise (reader comments, which may be marked so too, come later).
+    """
+    around = set()
+    node = next((x for x in nodes if x.tag in MAIN_TAGS and ASIDE_NAMES.isdisjoint(x.names)), None)
+    while node:
+        around.add(id(node))
+        node = node.parent
+    for node in nodes:
+        above = node.parent
+        node.in_main = node.tag in MAIN_TAGS or (above is not None and above.in_main)
+        named = node.tag in HIDDEN or node.tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(node.names)
+        node.aside = not node.in_main if node.tag == "header" else named and id(node) not in around and node.tag not in ("html", "body")
+        node.in_aside = node.aside or (above is not None and above.in_aside)
 
 
 def looks(node: Node) -> tuple[str, ...]:
@@ -158,7 +186,7 @@ def looks(node: Node) -> tuple[str, ...]:
     if node.tag in MAIN_TAGS:
         kind = "main"
     else:
-        kind = "aside" if is_aside(node) else node.tag if node.tag in ("p", "html", "body") else "other"
+        kind = "aside" if node.aside else node.tag if node.tag in ("p", "html", "body") else "other"
     links = round(3 * node.link_chars / node.chars) if node.chars else -1
     return f"kind {kind}", f"links {links}"
 
@@ -170,12 +198,12 @@ def semantic_labels(page: PageReader) -> list[bool] | None:
     inside: dict[int, bool] = {}
     for node in page.nodes:
         above = node.parent is not None and inside[id(node.parent)]
-        inside[id(node)] = (above or node.tag in MAIN_TAGS) and not is_aside(node) and not any(map(is_aside, _above(node)))
+        inside[id(node)] = (above or node.tag in MAIN_TAGS) and not node.in_aside
     return [inside[id(node)] for node in page.nodes]
 
 
 def _under(parent: Node, label: int) -> str:
-    return f"under {label} {'aside' if is_aside(parent) else 'plain'}"
+    return f"under {label} {'aside' if parent.aside else 'plain'}"
 
 
 def count_page(html: str) -> Counter:
@@ -189,26 +217,36 @@ def count_page(html: str) -> Counter:
     for node in page.nodes:
         label = int(of[id(node)])
         counts.update((look, label) for look in looks(node))
-        if node.parent and not is_aside(node):
+        if node.parent and not node.aside:
             counts[_under(node.parent, int(of[id(node.parent)])), label] += 1
     return counts
 
 
 def train(pages: DataFrame, html_col: str = "html", most_pages: int = TRAINING_PAGES) -> dict[str, tuple[float, float]]:
     """For each look, and each parent's label, its log likelihood under the labels aside and main text."""
-    sample = pages.select(F.col(html_col).alias("html")).orderBy(F.xxhash64("html")).limit(most_pages)
+    marked = pages.select(F.xxhash64(html_col).alias("hash"), F.col(html_col).alias("html")).where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
+    # Only hashes are sorted and sent around; pages are counted where they lie.
+    chosen = F.broadcast(marked.select("hash").distinct().orderBy("hash").limit(most_pages))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
+        seen = set()
         for batch in batches:
-            for html in batch.column(0):
-                total.update(count_page(html.as_py() or ""))
-        looks_, labels = zip(*total, strict=True) if total else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(looks_, pa.string()), pa.array(labels, pa.int32()), pa.array(list(total.values()), pa.int64())], ["look", "label", "n"]
-        )
-
-    counted = sample.mapInArrow(count, "look string, label int, n long").groupBy("look", "label").agg(F.sum("n")).collect()
+            for key, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if key in seen:
+                    continue
+                seen.add(key)
+                found = count_page(html.as_py())
+                looks_, labels = zip(*found, strict=True) if found else ((), ())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key] * len(found), pa.int64()), pa.array(looks_, pa.string()), pa.array(labels, pa.int32()),
+                     pa.array(list(found.values()), pa.int64())], ["hash", "look", "label", "n"]
+                )
+
+    per_page = marked.join(chosen, "hash", "left_semi").mapInArrow(count, "hash long, look string, label int, n long")
+    once = per_page.groupBy("hash", "look", "label").agg(F.max("n").alias("n"))
+    counted = once.groupBy("look", "label").agg(F.sum("n")).collect()
+    if not counted:
+        counted = [(look, label, n * PLAIN_PAGES) for (look, label), n in count_page(PLAIN_PAGE).items()]
     counts: dict[str, list[float]] = defaultdict(lambda: [SMOOTHING, SMOOTHING])
     for look, label, n in counted:
         counts[look][label] += n
@@ -221,7 +259,8 @@ def train(pages: DataFrame, html_col: str = "html", most_pages: int = TRAINING_P
         group = look.split()[0]
         # A parent's label is given, not seen: its row is the chance of each label below it.
         by = (sum(n), sum(n)) if group == "under" else totals[group]
-        model[look] = (math.log(n[0] / by[0]), math.log(n[1] / by[1]))
+        least = LEAST_LINKS if group == "links" else 0.0
+        model[look] = (math.log(max(least, n[0] / by[0])), math.log(max(least, n[1] / by[1])))
     return model | {"kind aside": (0.0, NEVER), "under 0 aside": (0.0, NEVER)}
 
 
@@ -245,7 +284,7 @@ def main_text_odds(page: PageReader, model: dict[str, tuple[float, float]]) -> d
             own = belief[id(node)]
             # An element that names itself says nothing about what it stands in.
             up = (0.0, 0.0)
-            if not is_aside(node):
+            if not node.aside:
                 up = tuple(_add(own[0] + row[0], own[1] + row[1]) for row in below[id(node.parent)])
             message[id(node)] = up
             above = belief[id(node.parent)]

@@ -175,6 +175,30 @@ def test_main_text_of_a_page_that_marks_nothing(spark):
     assert main_text.extract("", model) == ""
 
 
+def test_main_text_keeps_what_an_article_links(spark):
+    # Made-up pages, whose articles hold no links where the model learns.
+    story = "A long sentence of the story, which goes on for quite a while. "
+    marked = f"<body><nav><ul><li><a href=x>Home</a></ul></nav><article><h1>Title</h1><p>{story}<p>{story}</article><footer>us</footer>"
+    trained = main_text.train(spark.createDataFrame([(marked + f"<!--{i}-->",) for i in range(50)] + [(marked,)] * 50, "html string"))
+    untrained = main_text.train(spark.createDataFrame([(None,), ("",), ("<p>x",)], "html string"))
+    article = f"<article><h1><a href=x>Linked title</a></h1><p>See <a href=x>this longer report</a>.<p>{story}</article>"
+    comments = "<div id=comments><article class=comment><p>I disagree.</p></article></div>"
+    for model in (trained, untrained):
+        for body in ("<body>", "<body class='has-sidebar'>", "<body class=sidebar><form class='no-comments'>", "<my-page class='login modal'>"):
+            page = f"{body}<nav><a href=x>Home</a></nav>{article}{comments}<footer>us</footer>"
+            assert main_text.extract(page, model) == f"Linked title\n\nSee this longer report.\n\n{story.strip()}"
+
+
+def test_encoder_forgets_long_pieces():
+    # Invented text without spaces, whose pieces are long and never come again.
+    encode = bpe.text_encoder(bpe.read_rank_file())
+    held = dict(zip(encode.__code__.co_freevars, encode.__closure__, strict=True))
+    for at in range(3):
+        encode(["".join(chr(0x4E00 + (at * 7919 + i * i) % 20000) for i in range(3000)), "some words"])
+        assert len(held["counts"].cell_contents) == len(held["known"].cell_contents) == 2
+        assert len(held["ids"].cell_contents) == held["counts"].cell_contents.sum()
+
+
 def test_url_rules(spark):
     urls = ["http://A.org/x?q", "https://example.org/es/1", "http://b.com/de/2#t", "nothing", None, "http://c.net/es/4", "http://c.net/en/4"]
     urls += [f"http://h{i}.example.org/{'es' if i % 2 else 'en'}/2{i}" for i in range(200)]
