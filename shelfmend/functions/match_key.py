@@ -23,6 +23,7 @@ decomposed accent splits its word. Keying is therefore not idempotent.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 
@@ -36,10 +37,23 @@ from pyspark.sql import types as T
 # information separators U+001C-U+001F.
 WHITESPACE_CLASS = r"\p{IsWhite_Space}\x{1C}-\x{1F}"
 
+# Letters and numbers of Unicode 15.1 that \p{L} and \p{N} miss in Java 17, which knows an older version.
+NEWER_LETTERS = (
+    "0870-0887 0889-088E 08B5-08B5 08C8-08C9 0C5D-0C5D 0CDD-0CDD 170D-170D 171F-171F 1B4C-1B4C 2C2F-2C2F 2C5F-2C5F "
+    "9FFD-9FFF A7C0-A7C1 A7D0-A7D1 A7D3-A7D3 A7D5-A7D9 A7F2-A7F4 10570-1057A 1057C-1058A 1058C-10592 10594-10595 "
+    "10597-105A1 105A3-105B1 105B3-105B9 105BB-105BC 10780-10785 10787-107B0 107B2-107BA 10F70-10F81 11071-11072 "
+    "11075-11075 1123F-11240 11740-11746 11AB0-11ABF 11F02-11F02 11F04-11F10 11F12-11F33 11F50-11F59 12F90-12FF0 "
+    "1342F-1342F 13441-13446 16A70-16ABE 16AC0-16AC9 1AFF0-1AFF3 1AFF5-1AFFB 1AFFD-1AFFE 1B11F-1B122 1B132-1B132 "
+    "1B155-1B155 1D2C0-1D2D3 1DF00-1DF1E 1DF25-1DF2A 1E030-1E06D 1E290-1E2AD 1E4D0-1E4EB 1E4F0-1E4F9 1E7E0-1E7E6 "
+    "1E7E8-1E7EB 1E7ED-1E7EE 1E7F0-1E7FE 2A6DE-2A6DF 2B735-2B739 2EBF0-2EE5D 31350-323AF"
+)
+
 # Characters that survive step 3: letters, numbers, underscore, whitespace and the
 # Cyrillic (U+0400-U+04FF), Arabic (U+0600-U+06FF) and CJK (U+4E00-U+9FFF) blocks.
 KEPT_CLASS = (
     r"\p{L}\p{N}_" + WHITESPACE_CLASS + r"\x{0400}-\x{04FF}\x{0600}-\x{06FF}\x{4E00}-\x{9FFF}"
+    # Most characters lie below all of these and need no look at each range.
+    + r"[\x{0870}-\x{323AF}&&[" + re.sub(r"(\w+)-(\w+) ?", r"\\x{\1}-\\x{\2}", NEWER_LETTERS) + "]]"
 )
 
 # A position after an ASCII letter and before an ASCII capital (glued initials).

@@ -6,12 +6,15 @@ import os
 import subprocess
 import sys
 import textwrap
+import unicodedata
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shelfmend.functions.match_key import folded_words
 from shelfmend.operators.keys import backfill_match_key, with_match_key
 from tests import models
 
@@ -122,3 +125,13 @@ def test_keys_run_where_workers_lack_the_package(tmp_path):
     )
     assert done.returncode == 0, done.stderr[-3000:]
     assert done.stdout.strip().splitlines()[-1] == "zola emile|art fine"
+
+
+def test_every_assigned_letter_and_number_is_kept(spark):
+    codes = [c for c in range(0x110000) if unicodedata.category(chr(c)) not in ("Cn", "Cs", "Co")]
+    frame = spark.createDataFrame([(c, f"a{chr(c)}b") for c in codes], "code int, name string")
+    parted = {r.code for r in frame.where(folded_words(F.col("name")).contains(" ")).collect()}
+    blocks = [range(0x0400, 0x0500), range(0x0600, 0x0700), range(0x4E00, 0xA000)]  # kept whole
+    expected = {c for c in codes if unicodedata.category(chr(c))[0] not in "LN" and chr(c) != "_" and not any(c in b for b in blocks)}
+    # A dotted capital I is lower-cased to an i and a mark, which parts words.
+    assert parted == expected | {0x130}
