@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmend.functions.labels import CLEAN_STEPS, PROPOSALS
-from shelfmend.session import materialize
+from shelfmend.session import store
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ def clean_labels(labels: DataFrame, guard: bool = True) -> CleanResult:
     current = labels
     for step in CLEAN_STEPS:
         result = guarded_rename(current, PROPOSALS[step], step, guard)
-        current = materialize(result.labels)
+        current = store(result.labels)
         steps.append(RenameStep(step, current, result.applied, result.skipped))
     return CleanResult(current, steps)
 

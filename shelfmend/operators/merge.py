@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmend.operators.ranking import rank_within_groups
-from shelfmend.session import materialize, store
+from shelfmend.session import store
 
 NAMES_SEPARATOR = "|||"
 
@@ -181,7 +181,7 @@ def merge_by_key(keyed: DataFrame, links: DataFrame, cols: MergeColumns = AUTHOR
     instead of being shuffled on a key or id that may be hot. Larger ones use a
     shuffle join, which adaptive execution splits where one key is skewed.
     """
-    counted = materialize(link_counts(keyed, links, cols))
+    counted = store(link_counts(keyed, links, cols))
     choice = store(survivor_choice(counted, cols))
     mapping = store(merge_map(counted, choice, cols))
     remaining = drop_merged(counted, mapping, cols).drop(cols.count)

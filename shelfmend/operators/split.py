@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfmend.functions.labels import SEPARATORS, split_pieces
 from shelfmend.operators.ranking import assign_sequential_ids
-from shelfmend.session import materialize, store
+from shelfmend.session import store
 
 
 def compound_labels(labels: DataFrame, separator: str) -> DataFrame:
@@ -102,7 +102,7 @@ def split_pass(labels: DataFrame, separator: str, mark: int) -> SplitPass:
     resolved = store(resolve_pieces(explode_pieces(compounds, separator), labels))
     numbered, new_count = add_missing_labels(resolved, mark)
     lookup_new = numbered.select(F.col("name").alias("piece"), F.col("id").alias("_new_id"))
-    pieces = materialize(
+    pieces = store(
         resolved.join(lookup_new, "piece", "left").select(
             "compound_id",
             "position",
@@ -150,7 +150,7 @@ def compose_id_map(id_map: DataFrame | None, step: SplitPass, input_ids: DataFra
         )
         fresh = fresh.unionByName(stays).unionByName(moved)
     combined = fresh.withColumn("copies", F.when(F.col("new_id").isNull(), F.lit(0)).otherwise(F.col("copies")))
-    return materialize(combined.groupBy("old_id", "new_id").agg(F.sum("copies").cast("long").alias("copies")))
+    return store(combined.groupBy("old_id", "new_id").agg(F.sum("copies").cast("long").alias("copies")))
 
 
 def settle_id_map(id_map: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ def split_labels(labels: DataFrame, separators=SEPARATORS, mark: int | None = No
     current, passes, maps, id_map = labels, [], [], None
     for separator in separators:
         step = split_pass(current, separator, mark)
-        current = materialize(step.labels)
+        current = store(step.labels)
         mark = step.mark
         id_map = compose_id_map(id_map, step, input_ids)
         passes.append(step)
@@ -238,7 +238,7 @@ def resume_split(
             piece = F.when(F.col("_done").isNull(), F.col("piece_id")).alias("piece_id")
             relation = step.relation.join(done, "compound_id", "left").select("compound_id", piece).distinct()
             step = replace(step, relation=relation)
-        current = materialize(step.labels)
+        current = store(step.labels)
         mark = step.mark
         id_map = compose_id_map(id_map, step, input_ids)
         passes.append(step)

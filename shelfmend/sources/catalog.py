@@ -167,3 +167,9 @@ class Catalog:
 def read_catalog(spark: SparkSession, source: Source) -> Catalog:
     """Read all four catalog tables from ``source``."""
     return Catalog(**{name: read_table(spark, source, name) for name in CATALOG_SCHEMAS})
+
+
+def read_names(spark: SparkSession, source: Source) -> Catalog:
+    """All four catalog tables without the dates of authors and subjects, for reports that only need names."""
+    given, dates = read_catalog(spark, source), ("created_at", "updated_at")
+    return Catalog(given.authors.drop(*dates), given.author_book, given.subjects.drop(*dates), given.book_subject)
