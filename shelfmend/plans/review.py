@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from shelfmend.operators.merge import MergeResult
 from shelfmend.operators.similar_keys import count_shared, initials_pairs, single_edit_pairs
 from shelfmend.plans.authors import merge_authors
-from shelfmend.plans.subjects import normalize_labels
+from shelfmend.plans.subjects import final_labels, normalize_labels
 from shelfmend.session import store
-from shelfmend.sources.catalog import Source, read_table
+from shelfmend.sources.catalog import Source, read_names, read_table
 
 
 def _merged_by_name(spark: SparkSession, source: Source) -> tuple[MergeResult, DataFrame]:
@@ -49,28 +49,40 @@ def author_merge_evidence(spark: SparkSession, source: Source) -> DataFrame:
 
     A pair that shares none of them may be two people of one name.
     """
-    links = read_table(spark, source, "author_book")
-    merged = merge_authors(read_table(spark, source, "authors"), links)
-    labels = normalize_labels(read_table(spark, source, "subjects"), read_table(spark, source, "book_subject"))
+    given = read_names(spark, source)
+    merged = merge_authors(given.authors, given.author_book)
+    job = normalize_labels(given.subjects, given.book_subject)
     pairs = merged.merge_map
-    ends = pairs.select(F.col("duplicate_id").alias("author_id")).union(pairs.select("main_author_id")).distinct()
-    books = store(links.where("book_id IS NOT NULL").join(ends, "author_id", "left_semi").distinct())
-    of_duplicate = books.groupBy(F.col("author_id").alias("duplicate_id")).agg(F.count(F.lit(1)).alias("duplicate_books"))
-    evidence = pairs.join(of_duplicate, "duplicate_id", "left").withColumn("duplicate_books", F.coalesce("duplicate_books", F.lit(0)))
-    evidence = count_shared(evidence, books, "duplicate_id", "main_author_id", "author_id", "book_id", "shared_books")
-    coauthors = _linked(books, merged.links, merged.entities, "author_id")
+    main = F.col("main_author_id").alias("main")
+    owners = pairs.select(F.col("duplicate_id").alias("author_id"), main).union(pairs.select("main_author_id", main).distinct())
+    owned = given.author_book.where("book_id IS NOT NULL").join(owners, "author_id").select("main", F.col("author_id").alias("owner"), "book_id")
+    books = store(owned.distinct())
+    left = merged.entities.select(F.col("id").alias("author_id"))
+    authors = merged.links.join(left, "author_id", "left_semi").select("book_id", F.col("author_id").alias("item"))
     # A survivor is on all of its own books and on its duplicates', so it isn't a co-author of either.
-    survivors = pairs.select("duplicate_id", F.col("main_author_id").alias("item")).union(
-        pairs.select("main_author_id", F.col("main_author_id").alias("item"))
-    ).distinct().withColumnRenamed("duplicate_id", "owner")
-    coauthors = coauthors.join(survivors, ["owner", "item"], "left_anti")
-    subjects = _linked(books, labels.links_out, labels.labels, "subject_id")
-    for name, linked in (("shared_coauthors", coauthors), ("shared_subjects", subjects)):
-        evidence = count_shared(evidence, linked, "duplicate_id", "main_author_id", "owner", "item", name)
-    return evidence.select("duplicate_id", "main_author_id", "duplicate_books", "shared_books", "shared_coauthors", "shared_subjects")
-
-
-def _linked(books: DataFrame, links: DataFrame, known: DataFrame, link: str) -> DataFrame:
-    """The distinct authors or labels (``item``) that ``links`` gives to the books of each author (``owner``)."""
-    ends = links.join(known.select(F.col("id").alias(link)), link, "left_semi").select("book_id", F.col(link).alias("item")).distinct()
-    return store(books.select(F.col("author_id").alias("owner"), "book_id").join(ends, "book_id").select("owner", "item").distinct())
+    coauthors = books.join(authors, "book_id").where("item <> main")
+    labels = store(final_labels(given.subjects, job).groupBy("subject_id").agg(F.collect_set("id").alias("items")))
+    # Labels of a link are listed in one row until its book's authors are found.
+    subjects = books.join(given.book_subject.join(labels, "subject_id"), "book_id").select("main", "owner", F.explode("items").alias("item"))
+    counts = [
+        books.where("owner <> main").groupBy(F.col("owner").alias("duplicate_id")).agg(F.count(F.lit(1)).alias("duplicate_books")),
+        _shared_with_main(books.withColumnRenamed("book_id", "item"), "shared_books"),
+        _shared_with_main(coauthors, "shared_coauthors"),
+        _shared_with_main(subjects, "shared_subjects"),
+    ]
+    evidence = pairs
+    for count in counts:
+        evidence = evidence.join(count, "duplicate_id", "left")
+    names = ["duplicate_books", "shared_books", "shared_coauthors", "shared_subjects"]
+    return evidence.select("duplicate_id", "main_author_id", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in names])
+
+
+def _shared_with_main(items: DataFrame, name: str) -> DataFrame:
+    """Per ``duplicate_id``, how many distinct ``item`` values ``items`` (main, owner, item) gives to it and to its ``main``.
+
+    All that is compared for one item of one survivor meets in a single shuffle.
+    """
+    met = items.select("main", "owner", "item").repartition("main", "item").distinct()
+    has_main = F.max(F.col("owner") == F.col("main")).over(Window.partitionBy("main", "item"))
+    both = met.withColumn("has_main", has_main).where("has_main AND owner <> main")
+    return both.groupBy(F.col("owner").alias("duplicate_id")).agg(F.count(F.lit(1)).alias(name))

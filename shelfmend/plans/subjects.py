@@ -156,6 +156,16 @@ def normalize_labels(subjects: DataFrame, links: DataFrame, guard: bool = True,
     return SubjectJob(cleaned, cascade, links, S.relink(links, cascade.id_map))
 
 
+def final_labels(subjects: DataFrame, job: SubjectJob) -> DataFrame:
+    """``subject_id`` with ``id`` and ``name`` of each final label that its links end on, if there are any.
+
+    All links to one id end alike, so one for each id is relinked here instead of the whole link table.
+    """
+    ids = subjects.select("id").union(job.labels.select("id")).distinct()
+    ends = S.relink(ids.select(F.col("id").alias("subject_id"), F.col("id").alias("end")), job.cascade.id_map, "end")
+    return ends.distinct().join(job.labels.select(F.col("id").alias("end"), "name"), "end").select("subject_id", F.col("end").alias("id"), "name")
+
+
 def _job(spark: SparkSession, source: Source, guard: bool = True) -> SubjectJob:
     return normalize_labels(_subjects(spark, source), _links(spark, source), guard=guard)
 

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shelfmend.plans.authors import merge_authors, upsert_merge
 from shelfmend.plans.delivery import touched_books
+from shelfmend.plans.subjects import final_labels, normalize_labels
 
 AUTHORS = "id long, name string"
 AUTHOR_BOOK = "author_id long, book_id long"
 BOOK_SUBJECT = "book_id long, subject_id long"
 
 
+@pytest.fixture(scope="module")
+def subject_links(spark):
+    return spark.createDataFrame([(7, 1), (7, 1), (8, 2), (None, 1), (None, 1), (9, None)], BOOK_SUBJECT)
+
+
+def test_labels_are_named_once_for_each_id(spark, subject_links):
+    subjects = spark.createDataFrame([(1, "art--maps"), (2, "Maps"), (3, "Law"), (4, "--")], "id long, name string")
+    found = final_labels(subjects, normalize_labels(subjects, subject_links))
+    # Id 5 is new: a link that pointed at nothing under that id gets the new label, too.
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, "Maps"), (1, 5, "Art"), (2, 2, "Maps"), (3, 3, "Law"), (5, 5, "Art")]
+
+
 def test_delivery_looks_at_touched_books_only(spark):
     # Made-up catalog: author 3 is corrected, 20 takes over from 1, and nothing happens to 4.
     authors = spark.createDataFrame([(1, "Ann Lee", None), (3, "Bo Ray", None), (4, "Cy Dow", None)], f"{AUTHORS}, normalized_name string")
