@@ -6,35 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmend.plans.authors import merge_authors
-from shelfmend.plans.subjects import normalize_labels
+from shelfmend.plans.subjects import final_labels, normalize_labels
 from shelfmend.session import store
-from shelfmend.sources.catalog import CATALOG_SCHEMAS, Catalog, Source, read_catalog
+from shelfmend.sources.catalog import CATALOG_SCHEMAS, Catalog, Source, read_catalog, read_names
 from shelfmend.sources.versions import Version, publish
 
 
-def book_records(books: DataFrame, authors: DataFrame, author_book: DataFrame, subjects: DataFrame, book_subject: DataFrame) -> DataFrame:
-    """One row per non-null ``book_id`` of ``books`` and the links: its sorted distinct ``authors`` and ``subjects``.
+def book_records(authors: DataFrame, author_book: DataFrame, subject_names: DataFrame, book_subject: DataFrame) -> DataFrame:
+    """One row per non-null ``book_id`` of the links: its sorted distinct ``authors`` and ``subjects``.
 
-    Names, and books that have none, are stacked and meet in a single shuffle by book.
+    ``subject_names`` (subject_id, names) lists what each link of ``book_subject`` stands for. Links go to their
+    book's partition before they are grouped: few of them repeat, so combining them earlier would only cost memory.
     """
-    nothing = F.lit(None).cast("string")
-    writers = author_book.join(authors.select(F.col("id").alias("author_id"), "name"), "author_id", "left")
-    labels = book_subject.join(subjects.select(F.col("id").alias("subject_id"), "name"), "subject_id", "left")
-    rows = (
-        writers.select("book_id", F.col("name").alias("author"), nothing.alias("subject"))
-        .union(labels.select("book_id", nothing, "name"))
-        .union(books.select("book_id", nothing, nothing))
+    writers = author_book.where("book_id IS NOT NULL").join(authors.select(F.col("id").alias("author_id"), "name"), "author_id", "left")
+    labels = book_subject.where("book_id IS NOT NULL").join(subject_names, "subject_id", "left")
+    rows = writers.select("book_id", F.col("name").alias("author"), F.lit(None).cast("array<string>").alias("names")).union(
+        labels.select("book_id", F.lit(None).cast("string"), "names")
     )
-    lists = [F.sort_array(F.collect_set(part)).alias(name) for part, name in (("author", "authors"), ("subject", "subjects"))]
-    return rows.where("book_id IS NOT NULL").groupBy("book_id").agg(*lists)
+    subjects = F.array_distinct(F.flatten(F.collect_set("names")))
+    lists = [F.sort_array(F.collect_set("author")).alias("authors"), F.sort_array(subjects).alias("subjects")]
+    return rows.repartition("book_id").groupBy("book_id").agg(*lists)
 
 
 def book_catalog_export(spark: SparkSession, source: Source) -> DataFrame:
     """One record per book for a search index: the names of its merged authors and of its final subjects."""
-    given = read_catalog(spark, source)
-    cleaned = cleaned_catalog(given)
-    # Links of labels that split into nothing are gone, but their books still count.
-    return book_records(given.book_subject, cleaned.authors, cleaned.author_book, cleaned.subjects, cleaned.book_subject)
+    given = read_names(spark, source)
+    merged = merge_authors(given.authors, given.author_book)
+    job = normalize_labels(given.subjects, given.book_subject)
+    names = final_labels(given.subjects, job).groupBy("subject_id").agg(F.collect_set("name").alias("names"))
+    return book_records(merged.entities, merged.links, store(names), given.book_subject)
 
 
 def run_book_export(spark: SparkSession, source: Source, target: str) -> Version:

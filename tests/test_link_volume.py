@@ -6,6 +6,7 @@ import pytest
 
 from shelfmend.plans.authors import merge_authors, upsert_merge
 from shelfmend.plans.delivery import touched_books
+from shelfmend.plans.export import book_records
 from shelfmend.plans.subjects import final_labels, normalize_labels
 
 AUTHORS = "id long, name string"
@@ -25,6 +26,15 @@ def test_labels_are_named_once_for_each_id(spark, subject_links):
     assert sorted(tuple(r) for r in found.collect()) == [(1, 2, "Maps"), (1, 5, "Art"), (2, 2, "Maps"), (3, 3, "Law"), (5, 5, "Art")]
 
 
+def test_records_are_grouped_after_the_shuffle(spark, subject_links):
+    authors, links = spark.createDataFrame([(1, "Ann Lee")], AUTHORS), spark.createDataFrame([(1, 7), (1, 7), (5, 10)], AUTHOR_BOOK)
+    names = spark.createDataFrame([(1, ["Maps", "Art"]), (2, ["Art"])], "subject_id long, names array<string>")
+    records = book_records(authors, links, names, subject_links)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.split("Exchange hashpartitioning(book_id", 1)[1]
+    assert sorted(tuple(r) for r in records.collect()) == [(7, ["Ann Lee"], ["Art", "Maps"]), (8, [], ["Art"]), (9, [], []), (10, [], [])]
+
+
 def test_delivery_looks_at_touched_books_only(spark):
     # Made-up catalog: author 3 is corrected, 20 takes over from 1, and nothing happens to 4.
     authors = spark.createDataFrame([(1, "Ann Lee", None), (3, "Bo Ray", None), (4, "Cy Dow", None)], f"{AUTHORS}, normalized_name string")
