@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmend.operators.merge import repoint_links
+from shelfmend.operators.split import relink
 from shelfmend.plans.authors import merge_authors
 from shelfmend.plans.subjects import final_labels, normalize_labels
 from shelfmend.session import store
@@ -54,12 +58,28 @@ def row_changes(given: DataFrame, cleaned: DataFrame, table: str) -> DataFrame:
 def link_changes(given: DataFrame, cleaned: DataFrame, table: str, link: str) -> DataFrame:
     """Pairs that a link table holds more or less often than before. One grouping counts both tables."""
     both = cleaned.select(link, "book_id", F.lit(1).alias("n")).union(given.select(link, "book_id", F.lit(-1)))
-    counts = both.groupBy(link, "book_id").agg(F.sum("n").alias("n")).where("n <> 0")
-    return counts.selectExpr(
+    return _counted_changes(both.groupBy(link, "book_id").agg(F.sum("n").alias("n")), table, link)
+
+
+def _counted_changes(counts: DataFrame, table: str, link: str) -> DataFrame:
+    return counts.where("n <> 0").selectExpr(
         f"'{table}' AS table_name", "IF(n > 0, 'insert', 'delete') AS action", f"{link} AS id", "book_id", "CAST(NULL AS STRING) AS name", "abs(n) AS copies"
     )
 
 
+def moved_link_changes(given: DataFrame, ids: DataFrame, moved: Callable[[DataFrame], DataFrame], table: str, link: str) -> DataFrame:
+    """What ``link_changes`` finds between ``given`` and ``moved(given)``, where ``moved`` depends on the link's id alone.
+
+    One link for each of ``ids``, those that may change, shows what becomes of all links to that id. Links
+    to other ids stay and need no count. Changes are spread out only where the links of a book meet.
+    """
+    one = ids.select(F.col("id").alias(link), F.col("id").alias("book_id")).distinct()
+    signed = F.struct(F.col("id"), F.when(F.col("action") == "insert", F.col("copies")).otherwise(-F.col("copies")).alias("n"))
+    steps = link_changes(one, moved(one), table, link).groupBy(F.col("book_id").alias(link)).agg(F.collect_list(signed).alias("steps"))
+    rows = given.join(store(steps), link).select("book_id", "steps").repartition("book_id").select("book_id", F.inline("steps"))
+    return _counted_changes(rows.groupBy("id", "book_id").agg(F.sum("n").alias("n")), table, "id")
+
+
 def apply_row_changes(given: DataFrame, changes: DataFrame) -> DataFrame:
     """``given`` (id, name) after ``changes`` of its table."""
     changed = changes.select("id", "action", F.col("name").alias("new"))
@@ -93,8 +113,16 @@ def catalog_changes(given: Catalog, cleaned: Catalog) -> DataFrame:
 
 def catalog_write_back(spark: SparkSession, source: Source) -> DataFrame:
     """Every row change that turns the stored catalog into the cleaned one, to update a database in place."""
-    given = read_catalog(spark, source)
-    return catalog_changes(given, cleaned_catalog(given))
+    given = read_names(spark, source)
+    merged = merge_authors(given.authors, given.author_book)
+    job = normalize_labels(given.subjects, given.book_subject)
+    gone, split = merged.merge_map.select(F.col("duplicate_id").alias("id")), job.cascade.id_map.select(F.col("old_id").alias("id"))
+    return (
+        row_changes(given.authors, merged.entities, "authors")
+        .union(row_changes(given.subjects, job.labels, "subjects"))
+        .union(moved_link_changes(given.author_book, gone, lambda links: repoint_links(links, merged.merge_map), "author_book", "author_id"))
+        .union(moved_link_changes(given.book_subject, split, lambda links: relink(links, job.cascade.id_map), "book_subject", "subject_id"))
+    )
 
 
 class ChangesDifferError(RuntimeError):

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from shelfmend.operators.merge import repoint_links
 from shelfmend.plans.authors import merge_authors, upsert_merge
 from shelfmend.plans.delivery import touched_books
-from shelfmend.plans.export import book_records
+from shelfmend.plans.export import book_records, link_changes, moved_link_changes
 from shelfmend.plans.subjects import final_labels, normalize_labels
 
 AUTHORS = "id long, name string"
@@ -45,3 +46,16 @@ def test_delivery_looks_at_touched_books_only(spark):
     new_books = spark.createDataFrame([(14,), (None,)], "book_id long")
     touched = touched_books(merged.links, after, new_authors, new_links, new_books)
     assert sorted(r.book_id for r in touched.collect()) == [7, 8, 11, 12, 13, 14]
+
+
+def test_changes_follow_from_moved_ids(spark):
+    links = spark.createDataFrame([(1, 7), (2, 7), (2, 7), (2, None), (3, 8), (None, 8)], AUTHOR_BOOK)
+    merge_map = spark.createDataFrame([(2, 1)], "duplicate_id long, main_author_id long")
+
+    def moved(given):
+        return repoint_links(given, merge_map)
+
+    found = moved_link_changes(links, merge_map.selectExpr("duplicate_id AS id"), moved, "author_book", "author_id")
+    expected = link_changes(links, moved(links), "author_book", "author_id")
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert found.count() == 4
