@@ -5,8 +5,8 @@ entities. Every report here starts from one grouping of a link table by its
 (book, target) pair, with the row count of each pair and whether its target
 exists. Repeats, orphans, distinct books and distinct targets all derive from
 those pair counts, so each link table is scanned and shuffled once per report,
-partial aggregation combines repeated rows map-side, and no distinct aggregate
-(which would copy every row once per distinct column) is needed.
+and no distinct aggregate (which would copy every row once per distinct column)
+is needed.
 """
 
 from __future__ import annotations
@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 from shelfmend.functions.labels import SEPARATORS
 
 
+def by_pair(links: DataFrame, link_col: str) -> DataFrame:
+    """Links with the rows of each (book_id, target) pair in one partition.
+
+    Few links repeat. Grouped where they were read, they would fill a hash table with nearly every row of a
+    file slice; the partitions of a shuffle are smaller, and more of them can be had for a larger table.
+    """
+    return links.repartition("book_id", link_col)
+
+
+def distinct_pairs(links: DataFrame, link_col: str) -> DataFrame:
+    """Each (book_id, target) pair once, NULLs comparing equal."""
+    return by_pair(links, link_col).dropDuplicates(["book_id", link_col])
+
+
 def link_pairs(links: DataFrame, link_col: str, entities: DataFrame | None = None) -> DataFrame:
     """Each distinct (book_id, target) pair with its row count ``n`` (NULLs form pairs too).
 

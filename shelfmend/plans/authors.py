@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfmend.operators import keys as K
 from shelfmend.operators import merge as M
+from shelfmend.operators.profile import distinct_pairs
 from shelfmend.session import materialize
 from shelfmend.sources.catalog import Source, read_table
 from shelfmend.sources.sinks import write_table
@@ -151,7 +152,7 @@ def merged_author_links(spark: SparkSession, source: Source) -> DataFrame:
 
 def merged_author_links_distinct(spark: SparkSession, source: Source) -> DataFrame:
     """Repointed author links with each author-book pair kept once."""
-    return merged_author_links(spark, source).dropDuplicates(["author_id", "book_id"])
+    return distinct_pairs(merged_author_links(spark, source), "author_id")
 
 
 def author_merge_split_initials(spark: SparkSession, source: Source) -> DataFrame:

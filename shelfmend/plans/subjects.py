@@ -18,6 +18,7 @@ from shelfmend.operators import clean as C
 from shelfmend.operators import merge as M
 from shelfmend.operators import split as S
 from shelfmend.operators.keys import with_match_key
+from shelfmend.operators.profile import distinct_pairs
 from shelfmend.session import materialize
 from shelfmend.sources.catalog import Source, read_table
 from shelfmend.sources.versions import latest_version, publish
@@ -182,7 +183,7 @@ def subject_normalize_links(spark: SparkSession, source: Source) -> DataFrame:
 
 def normalized_subject_links_distinct(spark: SparkSession, source: Source) -> DataFrame:
     """Final book_subject with each book-subject pair kept once."""
-    return subject_normalize_links(spark, source).dropDuplicates(["book_id", "subject_id"])
+    return distinct_pairs(subject_normalize_links(spark, source), "subject_id")
 
 
 def subject_id_map(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfmend.operators.merge import repoint_links
+from shelfmend.operators.profile import distinct_pairs
 from shelfmend.plans.authors import merge_authors, upsert_merge
 from shelfmend.plans.delivery import touched_books
 from shelfmend.plans.export import book_records, link_changes, moved_link_changes
@@ -15,11 +16,23 @@ AUTHOR_BOOK = "author_id long, book_id long"
 BOOK_SUBJECT = "book_id long, subject_id long"
 
 
+def _grouped_where_read(df):
+    """Whether rows are grouped below the first shuffle, in the task that read them."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Aggregate" in plan.rsplit("Exchange", 1)[1]
+
+
 @pytest.fixture(scope="module")
 def subject_links(spark):
     return spark.createDataFrame([(7, 1), (7, 1), (8, 2), (None, 1), (None, 1), (9, None)], BOOK_SUBJECT)
 
 
+def test_distinct_pairs_are_grouped_after_the_shuffle(subject_links):
+    once = distinct_pairs(subject_links, "subject_id")
+    assert not _grouped_where_read(once)
+    assert sorted(once.collect(), key=str) == sorted(subject_links.distinct().collect(), key=str)
+
+
 def test_labels_are_named_once_for_each_id(spark, subject_links):
     subjects = spark.createDataFrame([(1, "art--maps"), (2, "Maps"), (3, "Law"), (4, "--")], "id long, name string")
     found = final_labels(subjects, normalize_labels(subjects, subject_links))
