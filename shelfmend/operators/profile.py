@@ -38,7 +38,7 @@ def link_pairs(links: DataFrame, link_col: str, entities: DataFrame | None = Non
     The pairs are fewer than the rows where rows repeat, and the existence check
     joins the pairs, not the raw rows.
     """
-    pairs = links.groupBy("book_id", link_col).agg(F.count(F.lit(1)).alias("n"))
+    pairs = by_pair(links, link_col).groupBy("book_id", link_col).agg(F.count(F.lit(1)).alias("n"))
     if entities is None:
         return pairs
     ids = entities.select(F.col("id").alias("_id")).withColumn("_hit", F.lit(True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfmend.operators.merge import repoint_links
-from shelfmend.operators.profile import distinct_pairs
+from shelfmend.operators.profile import distinct_pairs, link_pairs
 from shelfmend.plans.authors import merge_authors, upsert_merge
 from shelfmend.plans.delivery import touched_books
 from shelfmend.plans.export import book_records, link_changes, moved_link_changes
@@ -27,6 +27,12 @@ def subject_links(spark):
     return spark.createDataFrame([(7, 1), (7, 1), (8, 2), (None, 1), (None, 1), (9, None)], BOOK_SUBJECT)
 
 
+def test_pairs_are_grouped_after_the_shuffle(subject_links):
+    pairs = link_pairs(subject_links, "subject_id")
+    assert not _grouped_where_read(pairs)
+    assert {tuple(r) for r in pairs.collect()} == {(7, 1, 2), (8, 2, 1), (None, 1, 2), (9, None, 1)}
+
+
 def test_distinct_pairs_are_grouped_after_the_shuffle(subject_links):
     once = distinct_pairs(subject_links, "subject_id")
     assert not _grouped_where_read(once)
