@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfmend.operators.merge import repoint_links
-from shelfmend.operators.profile import distinct_pairs, link_pairs
+from shelfmend.operators.profile import book_link_profile, distinct_pairs, link_pairs
 from shelfmend.plans.authors import merge_authors, upsert_merge
 from shelfmend.plans.delivery import touched_books
 from shelfmend.plans.export import book_records, link_changes, moved_link_changes
@@ -78,3 +78,9 @@ def test_changes_follow_from_moved_ids(spark):
     expected = link_changes(links, moved(links), "author_book", "author_id")
     assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
     assert found.count() == 4
+
+
+def test_book_profile_groups_after_the_shuffle(spark, subject_links):
+    profile = book_link_profile(spark.createDataFrame([(1, 7), (1, 7), (None, 10)], AUTHOR_BOOK), subject_links)
+    assert not _grouped_where_read(profile)
+    assert sorted(tuple(r) for r in profile.collect()) == [(7, 2, 1, 2, 1), (8, 0, 0, 1, 1), (9, 0, 0, 1, 0), (10, 1, 0, 0, 0)]
