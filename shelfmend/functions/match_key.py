@@ -81,6 +81,10 @@ def _fold_udf(texts: pd.Series) -> pd.Series:
     return fold_compatibility_texts(texts) if texts.notna().any() else texts
 
 
+# Spark copies a deterministic function into every filter on its result, and each copy starts a Python worker of its own.
+_fold_udf = _fold_udf.asNondeterministic()
+
+
 def fold_compatibility(col: Column) -> Column:
     """Step 6 as a column: NFKD and combining-mark removal, Python only for non-ASCII."""
     return F.coalesce(_fold_udf(F.when(col.rlike(NON_ASCII), col)), col)

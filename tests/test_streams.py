@@ -114,3 +114,10 @@ def test_a_later_call_goes_on_with_new_files(spark, small_catalog, tmp_path):
     assert survivors == _bag(S.subject_merge_audit(spark, small_catalog).select("normalized_name", "main_subject_id"))
     epochs = [p for p in tmp_path.glob("streams/subject_survivors/*/out/epoch=*")]
     assert len(epochs) == 4
+
+
+def test_names_are_folded_once(spark):
+    authors = spark.createDataFrame([(1, "Élan", None), (2, "Elan", None), (3, None, None)], "id long, name string, normalized_name string")
+    groups = CS.grouped_names(authors)
+    assert groups._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.normalized_name, r.members) for r in groups.collect()] == [("elan", 2)]
