@@ -17,18 +17,24 @@ from pyspark.sql import functions as F
 from shelfmend.functions.labels import SEPARATORS
 
 
-def by_pair(links: DataFrame, link_col: str) -> DataFrame:
+#: Links that one task groups, on average.
+LINKS_PER_TASK = 250_000
+
+
+def by_pair(links: DataFrame, link_col: str, rows: int | None = None) -> DataFrame:
     """Links with the rows of each (book_id, target) pair in one partition.
 
     Few links repeat. Grouped where they were read, they would fill a hash table with nearly every row of a
-    file slice; the partitions of a shuffle are smaller, and more of them can be had for a larger table.
+    file slice. Here the number of partitions follows that of the links (about ``rows``; counted when not
+    given), so that a larger table makes more tasks, not larger ones.
     """
-    return links.repartition("book_id", link_col)
+    rows = links.count() if rows is None else rows
+    return links.repartition(rows // LINKS_PER_TASK + 1, "book_id", link_col)
 
 
-def distinct_pairs(links: DataFrame, link_col: str) -> DataFrame:
-    """Each (book_id, target) pair once, NULLs comparing equal."""
-    return by_pair(links, link_col).dropDuplicates(["book_id", link_col])
+def distinct_pairs(links: DataFrame, link_col: str, rows: int | None = None) -> DataFrame:
+    """Each (book_id, target) pair once, NULLs comparing equal. ``rows``: about how many links there are, if known."""
+    return by_pair(links, link_col, rows).dropDuplicates(["book_id", link_col])
 
 
 def link_pairs(links: DataFrame, link_col: str, entities: DataFrame | None = None) -> DataFrame:

@@ -152,7 +152,7 @@ def merged_author_links(spark: SparkSession, source: Source) -> DataFrame:
 
 def merged_author_links_distinct(spark: SparkSession, source: Source) -> DataFrame:
     """Repointed author links with each author-book pair kept once."""
-    return distinct_pairs(merged_author_links(spark, source), "author_id")
+    return distinct_pairs(merged_author_links(spark, source), "author_id", _links(spark, source).count())
 
 
 def author_merge_split_initials(spark: SparkSession, source: Source) -> DataFrame:

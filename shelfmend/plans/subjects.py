@@ -183,7 +183,7 @@ def subject_normalize_links(spark: SparkSession, source: Source) -> DataFrame:
 
 def normalized_subject_links_distinct(spark: SparkSession, source: Source) -> DataFrame:
     """Final book_subject with each book-subject pair kept once."""
-    return distinct_pairs(subject_normalize_links(spark, source), "subject_id")
+    return distinct_pairs(subject_normalize_links(spark, source), "subject_id", _links(spark, source).count())
 
 
 def subject_id_map(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfmend.operators import profile as P
 from shelfmend.operators.merge import repoint_links
 from shelfmend.operators.profile import book_link_profile, distinct_pairs, link_pairs
 from shelfmend.plans.authors import merge_authors, upsert_merge
@@ -84,3 +85,9 @@ def test_book_profile_groups_after_the_shuffle(spark, subject_links):
     profile = book_link_profile(spark.createDataFrame([(1, 7), (1, 7), (None, 10)], AUTHOR_BOOK), subject_links)
     assert not _grouped_where_read(profile)
     assert sorted(tuple(r) for r in profile.collect()) == [(7, 2, 1, 2, 1), (8, 0, 0, 1, 1), (9, 0, 0, 1, 0), (10, 1, 0, 0, 0)]
+
+
+def test_more_links_make_more_tasks(spark, subject_links, monkeypatch):
+    monkeypatch.setattr(P, "LINKS_PER_TASK", 2)
+    assert link_pairs(subject_links, "subject_id").rdd.getNumPartitions() == 4
+    assert distinct_pairs(subject_links, "subject_id", rows=40).rdd.getNumPartitions() == 21
