@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmend.functions.match_key import add_match_key
+from shelfmend.session import store
 
 
 def with_match_key(
@@ -39,6 +40,27 @@ def backfill_match_key(
     return keyed.withColumn(key_col, F.coalesce(stored, F.col(computed))).drop(computed)
 
 
+def unify_keys(entities: DataFrame, collation: str, key_col: str = "normalized_name") -> DataFrame:
+    """Give keys that are equal under ``collation`` one spelling, so that later steps compare plain strings.
+
+    Sorting by a collation compares slowly. Under the ``UNICODE`` collations, keys of small ASCII letters,
+    digits and inner spaces only equal each other when they are identical, so only other keys are sorted.
+    Each group of these then looks for the one such key that may equal it, in a join that sorts nothing.
+    """
+    entities = store(entities)
+    keys = entities.select(F.col(key_col).alias("_key")).where("_key IS NOT NULL").distinct()
+    special = F.col("_key").rlike(r"[^a-z0-9 ]| \z") if collation.startswith("UNICODE") else F.lit(True)
+    group = Window.partitionBy(F.collate("_key", collation))
+    grouped = store(keys.where(special).select("_key", F.min("_key").over(group).alias("_first")))
+    firsts = grouped.select("_first").distinct().hint("shuffle_hash")
+    plain = keys.where(~special).withColumnRenamed("_key", "_plain")
+    equal = firsts.join(plain, F.collate("_first", collation) == F.collate("_plain", collation))
+    spelling = F.coalesce("_plain", "_first").alias("_spelling")
+    respelled = store(grouped.join(equal, "_first", "left").select("_key", spelling).where("_key <> _spelling"))
+    joined = entities.join(respelled, F.col(key_col) == F.col("_key"), "left")
+    return joined.withColumn(key_col, F.coalesce("_spelling", key_col)).select(*entities.columns)
+
+
 def unkeyed(entities: DataFrame, key_col: str = "normalized_name") -> DataFrame:
     """Rows a restarted key run still has to process: those with no stored key."""
     return entities.filter(F.col(key_col).isNull())

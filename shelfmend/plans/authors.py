@@ -81,7 +81,7 @@ def keyed_authors(
 
     ``key_source``: ``backfill`` keeps stored keys and computes missing ones,
     ``stored`` uses stored keys only, ``computed`` recomputes every key.
-    ``collation`` (e.g. ``UNICODE_CI_AI``) makes keys compare under that collation.
+    ``collation`` (e.g. ``UNICODE_CI_AI``) gives keys that are equal under it one spelling.
     """
     if key_source == "backfill":
         keyed = K.backfill_match_key(authors, split_initials=split_initials)
@@ -91,9 +91,7 @@ def keyed_authors(
         keyed = K.with_match_key(authors, key_col="normalized_name", split_initials=split_initials)
     else:
         raise ValueError(f"unknown key source {key_source!r}")
-    if collation:
-        keyed = keyed.withColumn("normalized_name", F.collate(F.col("normalized_name"), collation))
-    return keyed
+    return K.unify_keys(keyed, collation) if collation else keyed
 
 
 def merge_authors(
@@ -177,7 +175,8 @@ def author_merge_ci(spark: SparkSession, source: Source) -> DataFrame:
 
 def author_merge_ci_links(spark: SparkSession, source: Source) -> DataFrame:
     """author_book after the case- and accent-insensitive merge."""
-    return _merged(spark, source, collation="UNICODE_CI_AI").links.select("author_id", "book_id")
+    authors = _authors(spark, source).select("id", "name", "normalized_name")
+    return merge_authors(authors, _links(spark, source), collation="UNICODE_CI_AI").links.select("author_id", "book_id")
 
 
 # ---------------------------------------------------------------- reports

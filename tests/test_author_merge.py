@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase, digits
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfmend.plans import authors as A
 from shelfmend.sources.catalog import read_table
@@ -149,3 +152,18 @@ def test_until_stable_leaves_no_shared_keys(spark, catalog):
     non_null = [k for k in keys if k is not None]
     assert len(non_null) == len(set(non_null))
     assert len({r["rounds"] for r in rows}) == 1 and rows[0]["rounds"] >= 2
+
+
+def test_keys_equal_under_a_collation_get_one_spelling(spark):
+    keys = ["strasse", "straße", "STRASSE", "дым", "ДЫМ", "дым", "a b", "ab", "", "\u00ad", "É", "è", None, None, "lee ann"]
+    authors = spark.createDataFrame([(i, "x", k) for i, k in enumerate(keys)], "id long, name string, normalized_name string")
+    links = spark.createDataFrame([(1, 7)], "author_id long, book_id long")
+    merged = A.merge_authors(authors, links, key_source="stored", collation="UNICODE_CI_AI")
+    assert merged.counted.schema["normalized_name"].dataType == T.StringType()
+    assert sorted(map(tuple, merged.merge_map.collect())) == [(0, 1), (2, 1), (4, 3), (5, 3), (9, 8), (11, 10)]
+
+
+def test_plain_keys_differ_under_the_collation(spark):
+    texts = ["".join(p) for p in product(ascii_lowercase + digits + " ", repeat=2)]
+    folded = spark.createDataFrame([(t,) for t in texts], "key string").select(F.collate("key", "UNICODE_CI_AI").alias("key"))
+    assert folded.distinct().count() == len(texts)
