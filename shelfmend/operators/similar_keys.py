@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmend.session import store
@@ -103,16 +103,18 @@ def initials_pairs(keyed: DataFrame) -> DataFrame:
     words = F.sort_array(F.filter(F.split("key", " "), lambda w: w != ""))
     split = keyed.where(F.col("key").isNotNull()).select("id", words.alias("words"))
     begins = F.array_join(F.sort_array(F.transform("words", lambda w: F.substring(w, 1, 1))), "")
-    known = store(split.select("id", begins.alias("begins"), _numbered(F.col("words")).alias("numbered"), "words"))
     has_initial = F.exists("words", lambda w: w.rlike(r"^\p{L}$")).alias("has_initial")
-    whole = F.explode(F.filter(F.array_distinct("words"), lambda w: F.length(w) > 1)).alias("word")
-    names = store(known.select("id", "begins", has_initial, whole))
-    short = names.where("has_initial").select("begins", "word", F.col("id").alias("short_id"))
-    full = names.select("begins", "word", F.col("id").alias("full_id"))
-    # Long keys share many words: the pair is what counts, and words are compared once for each.
-    pairs = short.join(full, ["begins", "word"]).where("short_id <> full_id").select("short_id", "full_id").distinct()
-    for end, words_of in (("short_id", "s"), ("full_id", "f")):
-        pairs = pairs.join(known.select(F.col("id").alias(end), F.col("numbered").alias(words_of)), end)
+    whole = F.filter(F.array_distinct("words"), lambda w: F.length(w) > 1).alias("whole")
+    known = store(split.select("id", begins.alias("begins"), has_initial, whole, _numbered(F.col("words")).alias("numbered")))
+    # One bit for each whole word. The full key holds all those of the short one, so any of them finds the pair: the
+    # longest one does, once. Bits rule out most others before the words of both keys are brought together.
+    bits = F.expr("aggregate(whole, 0L, (bits, w) -> bits | shiftleft(1L, CAST(xxhash64(w) & 63 AS INT)))")
+    longest = F.array_max(F.transform("whole", lambda w: F.struct(F.length(w).alias("size"), w.alias("word"))))["word"]
+    short = known.where(F.col("has_initial") & (F.size("whole") > 0))
+    short = short.select("begins", longest.alias("word"), F.col("id").alias("short_id"), bits.alias("needs"), F.col("numbered").alias("s"))
+    full = known.select("begins", F.explode("whole").alias("word"), F.col("id").alias("full_id"), bits.alias("has"))
+    pairs = short.join(full, ["begins", "word"]).where("short_id <> full_id AND needs & has = needs")
+    pairs = pairs.select("short_id", "full_id", "s").join(known.select(F.col("id").alias("full_id"), F.col("numbered").alias("f")), "full_id")
     rest = pairs.select("short_id", "full_id", F.array_except("s", "f").alias("s"), F.array_except("f", "s").alias("f"))
     fits = (
         (F.size("s") > 0)
@@ -126,8 +128,11 @@ def initials_pairs(keyed: DataFrame) -> DataFrame:
 def count_shared(pairs: DataFrame, members: DataFrame, a: str, b: str, owner: str, item: str, name: str) -> DataFrame:
     """``pairs`` with ``name``: how many distinct non-null ``item`` values ``members`` gives to both ``a`` and ``b``."""
     ends = pairs.select(F.col(a).alias(owner)).union(pairs.select(F.col(b).alias(owner))).distinct()
-    items = members.where(F.col(item).isNotNull()).join(ends, owner, "left_semi").select(owner, item).distinct()
+    items = store(members.where(F.col(item).isNotNull()).join(ends, owner, "left_semi").select(owner, item).distinct())
+    # An item of one owner is shared by no pair. The few others, and then the counts, are looked up where the pairs lie.
+    several = items.groupBy(item).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    items = store(items.join(several, item, "left_semi").select(owner, item))
     of_a = items.select(F.col(owner).alias(a), item)
     of_b = items.select(F.col(owner).alias(b), item)
-    shared = pairs.select(a, b).join(of_a, a).join(of_b, [b, item]).groupBy(a, b).agg(F.count(F.lit(1)).alias(name))
+    shared = store(pairs.select(a, b).join(of_a, a).join(of_b, [b, item]).groupBy(a, b).agg(F.count(F.lit(1)).alias(name)))
     return pairs.join(shared, [a, b], "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("long"))

@@ -5,12 +5,14 @@ Each public function takes ``(spark, catalog)`` and returns a DataFrame. Nothing
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmend.operators.merge import MergeResult
+from shelfmend.operators.merge import AUTHOR_COLUMNS, MergeResult, merge_by_key
 from shelfmend.operators.similar_keys import count_shared, initials_pairs, single_edit_pairs
-from shelfmend.plans.authors import merge_authors
+from shelfmend.plans.authors import keyed_authors, merge_authors
 from shelfmend.plans.subjects import final_labels, normalize_labels
 from shelfmend.session import store
 from shelfmend.sources.catalog import Source, read_names, read_table
@@ -18,8 +20,10 @@ from shelfmend.sources.catalog import Source, read_names, read_table
 
 def _merged_by_name(spark: SparkSession, source: Source) -> tuple[MergeResult, DataFrame]:
     """The author merge with every key computed from its name, and the remaining ids with their keys."""
-    authors = read_table(spark, source, "authors")
-    result = merge_authors(authors, read_table(spark, source, "author_book"), key_source="computed")
+    keyed = keyed_authors(read_table(spark, source, "authors").select("id", "name"), key_source="computed").drop("name")
+    # Nothing here lists names, so keys stand in for them.
+    columns = replace(AUTHOR_COLUMNS, name=AUTHOR_COLUMNS.key)
+    result = merge_by_key(keyed, read_table(spark, source, "author_book"), columns)
     return result, store(result.entities.select("id", F.col("normalized_name").alias("key")))
 
 

@@ -42,6 +42,13 @@ def test_pairs_of_made_up_keys(spark):
     assert len(got) > 3
 
 
+def test_initials_find_each_pair_once(spark):
+    keys = ["anderson brown j", "anderson brown john", "anderson barry john", "brown j j", "brown jack john"]
+    pairs = initials_pairs(spark.createDataFrame([*enumerate(keys)], "id long, key string"))
+    assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, pairs.collect())) == [(0, 1), (3, 4)]
+
+
 @pytest.fixture(scope="module")
 def catalog(small_catalog):
     return small_catalog
