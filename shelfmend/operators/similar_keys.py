@@ -8,7 +8,10 @@ the two keys of a pair must have in common, and check the pairs found that way e
   itself and one for each character left out. These come from running sums over the characters, so
   a key of thousands of characters costs no more per character than a short one.
 * Initials: a key and the fuller one that it abbreviates have as many words, beginning with the same
-  characters, and share a whole word.
+  characters, and the fuller one holds every whole word of the other, its longest among them.
+
+Pairs may grow faster than keys do. So pairs are moved as seldom as possible, and what they are
+looked up in is cut down first to what can matter.
 """
 
 from __future__ import annotations
@@ -56,7 +59,8 @@ def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.ones(len(text), dtype=bool)
         first[1:] = (text[1:] != text[:-1]) | (at[1:] == 0)
         places = np.concatenate([np.full(len(sizes), -1), at]).astype(np.int32)
-        hashes = np.concatenate([whole, before + after * np.uint64(_INVERSE)]).view(np.int64)
+        # 48 bits tell nearly all texts apart, and take less room: pairs are compared by their keys in the end.
+        hashes = (np.concatenate([whole, before + after * np.uint64(_INVERSE)]) >> np.uint64(16)).view(np.int64)
         ids = batch["id"].take(pa.array(np.concatenate([np.arange(len(sizes)), key])))
         firsts = np.concatenate([np.ones(len(sizes), dtype=bool), first])
         yield pa.RecordBatch.from_arrays([ids, pa.array(places), pa.array(hashes), pa.array(firsts)], ["id", "at", "h", "first"])
@@ -68,7 +72,9 @@ def single_edit_pairs(keyed: DataFrame) -> DataFrame:
     An edit inserts, removes or replaces one code point. Null keys pair with nothing.
     """
     keys = keyed.select("id", "key").where(F.col("key").isNotNull())
-    hashes = store(keys.mapInArrow(_shortened, "id long, at int, h long, first boolean"))
+    hashes = keys.mapInArrow(_shortened, "id long, at int, h long, first boolean")
+    # Most hashes occur once and pair with nothing: one shuffle finds them, and only the others are kept.
+    hashes = store(hashes.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("h"))).where("n > 1").drop("n"))
     one = hashes.select(F.col("id").alias("a"), "at", "h", "first")
     other = hashes.select(F.col("id").alias("b"), "at", "h")
     replaced = one.where("at >= 0").join(other.where("at >= 0"), ["h", "at"]).where("a < b").select("a", "b")

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from shelfmend.operators import similar_keys
 from shelfmend.operators.similar_keys import initials_pairs, single_edit_pairs
 from shelfmend.plans import authors as A
 from shelfmend.plans import review as R
@@ -42,6 +43,19 @@ def test_pairs_of_made_up_keys(spark):
     assert len(got) > 3
 
 
+def test_only_shared_hashes_are_kept(spark, monkeypatch):
+    kept = []
+
+    def store(df):
+        kept.append(df.count())
+        return df
+
+    monkeypatch.setattr(similar_keys, "store", store)
+    table = spark.createDataFrame([(1, "ana le"), (2, "bo ray"), (3, "cy dow")], "id long, key string")
+    assert single_edit_pairs(table).collect() == []
+    assert kept == [0, 0]
+
+
 def test_initials_find_each_pair_once(spark):
     keys = ["anderson brown j", "anderson brown john", "anderson barry john", "brown j j", "brown jack john"]
     pairs = initials_pairs(spark.createDataFrame([*enumerate(keys)], "id long, key string"))
