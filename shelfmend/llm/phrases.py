@@ -9,10 +9,11 @@ Counting goes by prefix-free parsing, so that text which occurs many times is lo
 3. N-grams are counted in the dictionary, weighted by frequency. One that begins in the last window
    of a chunk belongs to the next chunk and is counted there only.
 
-A phrase occurs ``min_count`` times only if all its words, pairs and triples do. Their hashes are counted
-first, one length after the other, and set bits in filters of fixed size; phrases that pass them are then
-counted by their text. A filter may let rarer ones through, which their exact count removes. It never holds
-a frequent one back, whatever the size of the corpus.
+A phrase occurs ``min_count`` times only if all its words, pairs and triples do. So words are counted first,
+then pairs of frequent words, then triples of frequent pairs, then what frequent triples make up. Each length
+is counted once, by its text. What was frequent sets bits in a filter of fixed size for the next step. A filter
+may let rarer phrases through, which their exact count removes. It never holds a frequent one back, whatever
+the size of the corpus.
 
 Defined results for odd input: a null text holds nothing; a null language is ``und``; rows that repeat
 count each time; other columns do not matter; an empty table gives no phrases.
@@ -23,6 +24,7 @@ from __future__ import annotations
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import pairwise
 from zlib import crc32
 
@@ -100,6 +102,15 @@ def parse_chunks(documents: DataFrame) -> DataFrame:
     return parsed.groupBy("lang", "chunk", "words").agg(F.sum("n").alias("n"))
 
 
+def _codes(values: pa.Array) -> np.ndarray:
+    return np.fromiter(map(crc32, values.cast(pa.binary()).to_pylist()), np.uint32, len(values))
+
+
+def _place(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number in a filter, and the bit in it, that belong to each hash."""
+    return (hashes >> np.uint64(20)).astype(np.int64), hashes >> np.uint64(14) & np.uint64(63)
+
+
 class _Symbols:
     """The symbols of a batch of chunks as numbers, with the starts that count and their weights."""
 
@@ -117,10 +128,7 @@ class _Symbols:
         self.own = np.arange(len(self.ids)) < (ends - _OVERLAP)[self.chunk]
         self.word = self.ids != self.vocabulary.index("\n").as_py()
 
-        def codes(values: pa.Array) -> np.ndarray:
-            return np.fromiter(map(crc32, values.cast(pa.binary()).to_pylist()), np.uint32, len(values))
-
-        self.code, self.lang_code = codes(self.vocabulary)[self.ids], codes(self.langs)[self.lang]
+        self.code, self.lang_code = _codes(self.vocabulary)[self.ids], _codes(self.langs)[self.lang]
 
     def hashes(self, length: int) -> np.ndarray:
         """The hash of the ``length`` words that begin at each place, with their language."""
@@ -134,9 +142,8 @@ class _Symbols:
 
     def passing(self, length: int, known: np.ndarray) -> np.ndarray:
         """Whether the ``length`` words that begin at each place may be frequent."""
-        h = self.hashes(length)
-        bits = known[(h >> np.uint64(20)).astype(np.int64)] >> (h >> np.uint64(14) & np.uint64(63))
-        return self.whole(length) & (bits & np.uint64(1)).astype(bool)
+        slots, bits = _place(self.hashes(length))
+        return self.whole(length) & (known[slots] >> bits & np.uint64(1)).astype(bool)
 
 
 def _sum_by(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,63 +153,63 @@ def _sum_by(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[firsts], np.add.reduceat(weights[order], firsts) if len(firsts) else weights[:0]
 
 
-def _count_hashes(length: int, shorter: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_phrases(lengths: range, shorter: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the phrases of these lengths, given the filter for one word less than the first of them."""
+    known = lengths[0] - 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             symbols = _Symbols(batch)
-            n = len(symbols.ids) - length + 1
-            fits = symbols.whole(length) & symbols.own[:n]
-            if shorter is not None:
-                frequent = symbols.passing(length - 1, shorter.value)
-                fits &= frequent[:-1] & frequent[1:]
-            hashes = symbols.hashes(length)[fits].view(np.int64)
-            firsts, sums = _sum_by(hashes, symbols.weight[:n][fits])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[firsts]), pa.array(sums)], ["h", "n"])
+            size = len(symbols.vocabulary)
+            frequent = symbols.word if shorter is None else symbols.passing(known, shorter.value)
+            starts = np.flatnonzero(frequent & symbols.own[: len(frequent)])
+            if known:
+                starts = starts[frequent[starts + 1]]
+            keys = symbols.lang[starts]
+            for length in range(1, lengths[-1] + 1):
+                if length > lengths[0]:
+                    longer = frequent[starts + length - known]
+                    keys, starts = keys[longer], starts[longer]
+                if length > 2:  # the numbers of a language and two words fit 64 bits
+                    keys = np.unique(keys, return_inverse=True)[1]
+                keys = keys * size + symbols.ids[starts + length - 1]
+                if length in lengths:
+                    firsts, sums = _sum_by(keys, symbols.weight[starts])
+                    at = starts[firsts]
+                    parts = [symbols.vocabulary.take(pa.array(symbols.ids[at + i])) for i in range(length)]
+                    phrase = pc.binary_join_element_wise(*parts, " ")
+                    lang = symbols.langs.take(pa.array(symbols.lang[at]))
+                    yield pa.RecordBatch.from_arrays([lang, phrase, pa.array(sums)], ["lang", "phrase", "n"])
 
     return count
 
 
-def _frequent(chunks: DataFrame, length: int, min_count: int, shorter: Broadcast | None) -> Broadcast:
-    """The filter that each run of ``length`` words with ``min_count`` occurrences passes, given that for one word less."""
-    counts = chunks.select("lang", "chunk", "n").mapInArrow(_count_hashes(length, shorter), "h long, n long")
-    frequent = counts.groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    bit = F.expr("shiftleft(1L, CAST(shiftright(h, 14) & 63 AS INT))")
-    slots = frequent.groupBy(F.shiftright("h", 20).alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    known = np.zeros(FILTER_SLOTS, dtype=np.uint64)
-    known[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
-    return chunks.sparkSession.sparkContext.broadcast(known)
+def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place in a filter of each phrase; all have the same length."""
+    for batch in filter(len, batches):
+        words = _codes(pc.split_pattern(batch["phrase"], " ").flatten()).reshape(len(batch), -1)
+        slots, bits = _place(_mix(_codes(batch["lang"]), *words.T))
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array((np.uint64(1) << bits).view(np.int64))], ["slot", "bits"])
 
 
-def _count_phrases(words: Broadcast, pairs: Broadcast, triples: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            symbols = _Symbols(batch)
-            size = len(symbols.vocabulary)
-            starts = np.flatnonzero(symbols.passing(1, words.value) & symbols.own)
-            pair, triple = symbols.passing(2, pairs.value), symbols.passing(3, triples.value)
-            keys = symbols.lang[starts] * size + symbols.ids[starts]
-            for length in range(1, LONGEST + 1):
-                firsts, sums = _sum_by(keys, symbols.weight[starts])
-                at = starts[firsts]
-                parts = [symbols.vocabulary.take(pa.array(symbols.ids[at + i])) for i in range(length)]
-                phrase = pc.binary_join_element_wise(*parts, " ")
-                lang = symbols.langs.take(pa.array(symbols.lang[at]))
-                yield pa.RecordBatch.from_arrays([lang, phrase, pa.array(sums)], ["lang", "phrase", "n"])
-                if length < LONGEST:
-                    longer = pair[starts] if length == 1 else triple[starts + length - 2]
-                    keys, starts = np.unique(keys[longer], return_inverse=True)[1], starts[longer]
-                    keys = keys * size + symbols.ids[starts + length]
-
-    return count
+def _filter(phrases: DataFrame) -> Broadcast:
+    """The filter that these phrases pass, all of one length."""
+    bits = phrases.select("lang", "phrase").mapInArrow(_set_bits, "slot long, bits long")
+    slots = bits.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    known = np.zeros(FILTER_SLOTS, dtype=np.uint64)
+    known[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
+    return phrases.sparkSession.sparkContext.broadcast(known)
 
 
 def phrase_counts(chunks: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``phrase`` and ``f`` of all phrases of 1 to ``LONGEST`` words that occur ``min_count`` times."""
-    words = _frequent(chunks, 1, min_count, None)
-    pairs = _frequent(chunks, 2, min_count, words)
-    count = _count_phrases(words, pairs, _frequent(chunks, 3, min_count, pairs))
-    counted = chunks.select("lang", "chunk", "n").mapInArrow(count, "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+    found, shorter = [], None
+    for lengths in (range(1, 2), range(2, 3), range(3, 4), range(4, LONGEST + 1)):
+        if found:
+            shorter = _filter(found[-1])
+        counted = chunks.select("lang", "chunk", "n").mapInArrow(_count_phrases(lengths, shorter), "lang string, phrase string, n long")
+        found.append(store(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)))
+    return reduce(DataFrame.union, found)
 
 
 def collocations(

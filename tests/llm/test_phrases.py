@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from shelfmend.llm.phrases import collocations
+from shelfmend.llm.phrases import collocations, parse_chunks, phrase_counts
 
 
 def _plain(rows, min_count, covered, top):
@@ -61,3 +61,17 @@ def test_equals_plain_count(spark):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
+
+
+def test_each_phrase_is_counted_in_one_step(spark, monkeypatch):
+    documents = spark.createDataFrame([("one two three four five", "en")] * 20, "text string, lang string")
+    chunks = parse_chunks(documents).coalesce(1)
+    steps, run = [], type(chunks).mapInArrow
+
+    def watched(*args, **kwargs):
+        steps.append(run(*args, **kwargs))
+        return steps[-1]
+
+    monkeypatch.setattr(type(chunks), "mapInArrow", watched)
+    assert phrase_counts(chunks, 20).count() == 15
+    assert sum(step.count() for step in steps if "n" in step.columns) == 15
